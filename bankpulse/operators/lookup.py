@@ -94,6 +94,10 @@ class Lookups:
             self._sides = {k: bounded_side(v, counts[k], self.max_rows) for k, v in raw.items()}
         return self._sides[name]
 
+    def is_broadcast(self, name: str) -> bool:
+        self.side(name)
+        return self._counts[name] <= self.max_rows
+
     def key_set(self, name: str, key: str) -> DataFrame:
         """Distinct non-null keys of one side as column ``_k`` (broadcast when the side is)."""
         keys = self.side(name).select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()

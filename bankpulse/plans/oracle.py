@@ -75,22 +75,35 @@ valid AS (
   WHERE ok_id AND ok_acc AND ok_br AND ok_ch AND ok_ts AND ok_amt
 )"""
 
-ENRICHED_CTE = MESSAGES_CTE + r""",
-enriched AS (
+def enrichment_ctes(source: str = "valid", prefix: str = "") -> str:
+    """CTEs ``<prefix>enriched`` and ``<prefix>timed`` over the valid transactions in ``source``."""
+    return rf""",
+{prefix}enriched AS (
   SELECT t."partition", t."offset", t.transaction_id, t.account_id, t.branch_id, t.channel_id,
          t.transaction_timestamp, t.transaction_amount,
          a.customer_id, a.account_type, a.account_open_date, b.branch_name, b.branch_city,
          ch.channel_name, c.customer_name, c.customer_email
-  FROM valid t
+  FROM {source} t
   JOIN account_dimension a ON a.account_id = t.account_id
   JOIN branch_dimension b ON b.branch_id = t.branch_id
   JOIN channel_dimension ch ON ch.channel_id = t.channel_id
   JOIN customer_dimension c ON c.customer_id = a.customer_id
 ),
-timed AS (
+{prefix}timed AS (
   SELECT *, date_trunc('day', transaction_timestamp) AS day_start,
          CAST(transaction_amount AS DECIMAL(28,6)) AS amount
-  FROM enriched WHERE transaction_timestamp IS NOT NULL
+  FROM {prefix}enriched WHERE transaction_timestamp IS NOT NULL
+)"""
+
+
+ENRICHED_CTE = MESSAGES_CTE + enrichment_ctes()
+
+# One row per enriched record position (repeats from repeated dimension keys removed).
+POSITIONS_CTE = r""",
+positions AS (
+  SELECT DISTINCT "partition", "offset", transaction_id, account_id, branch_id, channel_id,
+         transaction_timestamp, transaction_amount
+  FROM enriched
 )"""
 
 
