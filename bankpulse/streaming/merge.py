@@ -1,0 +1,68 @@
+"""A keyed table kept current by upserting the rows each micro-batch changed.
+
+Each batch produces a new version: the previous version without the changed
+keys, plus the changed rows stamped with the batch number.  Versions live in
+``v=<batch>`` folders and a commit log records finished ones, so readers
+always see a complete version, and a batch retried after a failure rebuilds
+the same version from the same predecessor.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = "version bigint, committed_at timestamp"
+
+
+@dataclass
+class VersionedTable:
+    spark: SparkSession
+    base: str
+    keys: list[str]
+    schema: T.StructType
+
+    def version_path(self, version: int) -> str:
+        return f"{self.base}/versions/v={version:012d}"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.base}/commits"
+
+    def ensure(self) -> None:
+        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
+
+    def committed_before(self, version: int) -> int | None:
+        """Newest committed version older than ``version``."""
+        return (
+            self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+            .where(F.col("version") < version).agg(F.max("version")).first()[0]
+        )
+
+    def latest(self) -> int | None:
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).agg(
+            F.max("version")).first()[0]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        v = self.latest() if version is None else version
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.version_path(v))
+
+    def _same_key(self, left: DataFrame, right: DataFrame) -> Column:
+        return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in self.keys])
+
+    def upsert(self, changed: DataFrame, version: int) -> None:
+        """Replace the rows of ``changed`` keys (null-safe key match) and commit ``version``."""
+        prev = self.committed_before(version)
+        current = self.read(prev) if prev is not None else self.spark.createDataFrame([], self.schema)
+        kept = current.join(changed, self._same_key(current, changed), "left_anti")
+        new = kept.unionByName(changed.select(*self.schema.fieldNames()))
+        new.write.mode("overwrite").parquet(self.version_path(version))
+        self.spark.createDataFrame([(int(version),)], "version bigint").select(
+            "version", F.current_timestamp().alias("committed_at")
+        ).write.mode("append").parquet(self.commits_path)
