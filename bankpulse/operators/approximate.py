@@ -64,7 +64,7 @@ def heavy_hitters(transactions: DataFrame, key: str = "account_id", share: float
 def uniform_hash(seed: int, *cols: str) -> Column:
     """A number in [0, 1) fixed by ``seed`` and the row's ``cols``, whatever the layout."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
 
 
 def stratified_sample(rows: DataFrame, stratum: str, fractions: dict[str, float], seed: int,

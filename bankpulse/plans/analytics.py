@@ -422,3 +422,23 @@ APPROX_HEAVY_HITTER_ACCOUNTS_SQL = with_messages("""
 n AS (SELECT count(*) AS total FROM k)
 SELECT account_id, count(*) AS est_count, count(*) / (SELECT total FROM n) AS est_share
 FROM k GROUP BY account_id HAVING count(*) >= CAST(0.01 AS DOUBLE) * (SELECT total FROM n)""")
+
+
+def customer_spending_segments(spark: SparkSession, folder: str, k: int = 4, seed: int = 42) -> DataFrame:
+    """Customers clustered into ``k`` spending segments (k-means on their profiles)."""
+    from bankpulse.operators import models
+    return models.spending_segments(Inputs(spark, folder).enriched(), k=k, seed=seed)
+
+
+def branch_volume_forecast(spark: SparkSession, folder: str, horizon: int = 14) -> DataFrame:
+    """Daily count and total per branch for the next ``horizon`` days."""
+    from bankpulse.operators import models
+    i = Inputs(spark, folder)
+    newest_append = i.messages.select(F.max("timestamp")).scalar()
+    return models.branch_forecast(i.enriched(), horizon=horizon, as_of=newest_append)
+
+
+def account_activity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account-day scored against the account's own trailing behaviour."""
+    from bankpulse.operators import models
+    return models.activity_anomalies(_enrichable(Inputs(spark, folder)), "account_id")

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from bankpulse.operators import kpis
+from bankpulse.plans.oracle import MESSAGES_CTE
 from bankpulse.operators.lookup import Lookups
 from bankpulse.plans.exports import export_report
 from bankpulse.schemas import ACCOUNT, BRANCH, CHANNEL, CUSTOMER, GRAINS, Grain
@@ -166,3 +167,17 @@ def late_data_watermark_kpis(spark: SparkSession, folder: str, topic_folder: str
                                 f"{base}/checkpoint", BRANCH, delay)
     table.start(topic_stream(spark, folder, topic_folder)).awaitTermination()
     return table.read()
+
+
+# Every record, unchanged, in its position.
+TRANSACTION_STREAM_SOURCE_SQL = """SELECT value, "partition", "offset", "timestamp"
+FROM transaction_messages"""
+
+# The valid transactions among the records that can be written as one text line.
+TRANSACTION_FILE_REPLAY_SQL = "WITH " + MESSAGES_CTE.replace(
+    "FROM transaction_messages",
+    r"FROM transaction_messages WHERE value IS NOT NULL AND NOT regexp_matches(decode(value), '[\r\n]')",
+) + """
+SELECT "partition", "offset", transaction_id, account_id, branch_id, channel_id,
+       transaction_timestamp, transaction_amount
+FROM valid"""
