@@ -22,6 +22,9 @@ ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 # Largest epoch-second count whose microsecond value fits in a signed 64-bit integer.
 MAX_EPOCH_SECONDS = 9_223_372_036_854
 
+# Characters JSON allows around values.
+JSON_BLANKS = " \t\n\r"
+
 QUARANTINE_REASONS = ("null_value", "not_json_object", "bad_field")
 
 
@@ -59,7 +62,9 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     ts_text = F.variant_get(v, "$.transaction_timestamp", "string")
     typed = with_variant.select(
         *carried,
-        (v.isNotNull() & F.col("raw_text").rlike(r"^\s*\{") & F.col("raw_text").rlike(r"\}\s*$"))
+        (v.isNotNull()
+         & F.ltrim(F.col("raw_text"), F.lit(JSON_BLANKS)).startswith("{")
+         & F.rtrim(F.col("raw_text"), F.lit(JSON_BLANKS)).endswith("}"))
         .alias("_is_object"),
         *[F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")).alias(t)
           for name, t in _TYPE_COLUMNS.items()],

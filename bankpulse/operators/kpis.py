@@ -26,8 +26,10 @@ def timed(enriched: DataFrame) -> DataFrame:
 
 def report_tail(bucket: Column, micros: int = tc.MICROS_PER_DAY) -> list[Column]:
     """time_window, the measures and the printed bounds, in report order."""
-    start = tc.bucket_start_text(bucket, micros)
-    end = tc.bucket_end_text(bucket, micros)
+    if micros == tc.MICROS_PER_DAY:
+        start, end = tc.day_start_text(bucket), tc.day_end_text(bucket)
+    else:
+        start, end = tc.bucket_start_text(bucket, micros), tc.bucket_end_text(bucket, micros)
     return [
         tc.window_label(start, end).alias("time_window"),
         F.col("total_transactions"),

@@ -11,10 +11,28 @@ from bankpulse.sources.tables import Tables
 
 
 class Inputs:
-    """Lazily built DataFrames over one tables folder."""
+    """Lazily built DataFrames over one tables folder.
 
-    def __init__(self, spark: SparkSession, folder: str,
-                 broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
+    ``Inputs(spark, folder)`` returns the instance already prepared for that
+    session and folder, so jobs run one after another share the loaded
+    lookups and their size checks instead of repeating them; the folder's
+    tables are treated as fixed while the session lives.
+    """
+
+    _prepared: dict[tuple[int, str, int], "Inputs"] = {}
+
+    def __new__(cls, spark: SparkSession, folder: str,
+                broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
+        key = (id(spark), folder.rstrip("/"), broadcast_max_rows)
+        found = cls._prepared.get(key)
+        if found is not None and found.spark is spark:
+            return found
+        obj = super().__new__(cls)
+        obj._init(spark, folder, broadcast_max_rows)
+        cls._prepared[key] = obj
+        return obj
+
+    def _init(self, spark: SparkSession, folder: str, broadcast_max_rows: int) -> None:
         self.spark = spark
         self.tables = Tables(spark, folder)
         self.broadcast_max_rows = broadcast_max_rows
@@ -32,7 +50,16 @@ class Inputs:
         return Lookups(self.tables.dims, self.broadcast_max_rows)
 
     def transactions(self, keep: list[str] | None = None) -> DataFrame:
-        return self.tables.transactions(keep=keep)
+        """Valid transactions (plans are immutable, so one is built per column set)."""
+        key = tuple(keep or ())
+        cache = self.__dict__.setdefault("_transactions", {})
+        if key not in cache:
+            cache[key] = self.tables.transactions(keep=list(key) or None)
+        return cache[key]
 
-    def enriched(self) -> DataFrame:
+    @cached_property
+    def _enriched(self) -> DataFrame:
         return enrich(self.transactions(), self.lookups)
+
+    def enriched(self) -> DataFrame:
+        return self._enriched
