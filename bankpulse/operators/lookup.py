@@ -60,12 +60,27 @@ def bounded_side(df: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= max_rows else df
 
 
+DEFAULT_SALT_BUCKETS = 32
+
+
 class Lookups:
-    """The dimension tables prepared once for joining, with their sizes checked."""
+    """The dimension tables prepared once for joining, with their sizes checked.
+
+    ``hot_accounts`` (a DataFrame with an ``account_id`` column, such as the
+    output of a heavy-hitter pass) names accounts that carry an outsized share
+    of the records.  When the account lookup is too large to broadcast, those
+    accounts are joined with salting: their records are spread over
+    ``salt_buckets`` tasks and their lookup rows copied to each, so one hot
+    account never lands in a single task.  Adaptive execution does the same
+    for batch jobs; streaming micro-batches need the explicit form.
+    """
 
-    def __init__(self, dims: Dimensions, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
+    def __init__(self, dims: Dimensions, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                 hot_accounts: DataFrame | None = None, salt_buckets: int = DEFAULT_SALT_BUCKETS):
         self.dims = dims
         self.max_rows = broadcast_max_rows
+        self.hot_accounts = hot_accounts
+        self.salt_buckets = salt_buckets
         self._sides: dict[str, DataFrame] | None = None
 
     def _raw_sides(self) -> dict[str, DataFrame]:
@@ -161,9 +176,39 @@ def join_customer(with_accounts: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def salted_key_join(facts: DataFrame, side: DataFrame, key: str, hot_keys: DataFrame,
+                    buckets: int) -> DataFrame:
+    """Inner equi-join on ``key`` with the ``hot_keys`` spread over ``buckets`` salts.
+
+    A hot key's fact rows get a salt from a hash of their topic position; its
+    lookup rows are copied once per salt.  Other keys keep salt 0, so only the
+    hot keys' lookup rows are copied.  ``hot_keys`` must be small (a
+    heavy-hitter list holds at most 1/share keys) and is broadcast.
+    """
+    hot = F.broadcast(hot_keys.select(F.col(key).cast("bigint").alias("_hk")).distinct()
+                      .withColumn("_hot", F.lit(True)))
+    f = facts.join(hot, facts[key].cast("bigint") == hot["_hk"], "left").drop("_hk")
+    f = f.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("partition", "offset"),
+                                                          F.lit(buckets))).otherwise(F.lit(0)))
+    s = side.join(hot, side[key] == hot["_hk"], "left").drop("_hk")
+    s = s.withColumn("_salt", F.explode(
+        F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    )).drop("_hot").withColumnRenamed(key, "_k")
+    joined = f.drop("_hot").join(s, (f[key].cast("bigint") == s["_k"]) & (f["_salt"] == s["_salt"]))
+    return joined.drop("_k", "_salt")
+
+
+def _account_join(transactions: DataFrame, lookups: Lookups) -> DataFrame:
+    side = lookups.account_owner
+    if lookups.hot_accounts is not None and not lookups.is_broadcast("account_owner"):
+        return salted_key_join(transactions, side, "account_id", lookups.hot_accounts,
+                               lookups.salt_buckets)
+    return _key_join(transactions, side, "account_id")
+
+
 def enrich(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     """All four lookups; a transaction failing any of them is dropped."""
-    out = _key_join(transactions, lookups.account_owner, "account_id")
+    out = _account_join(transactions, lookups)
     out = _key_join(out, lookups.branch, "branch_id")
     out = _key_join(out, lookups.channel, "channel_id")
     return out.select(*ENRICHED_COLUMNS)

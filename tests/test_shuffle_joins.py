@@ -45,3 +45,15 @@ def test_plan_uses_shuffle_join(spark, no_broadcast):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
+
+
+def test_salted_account_join_same(spark, odd):
+    from bankpulse.operators.approximate import heavy_hitters
+    from bankpulse.sources.dimensions import load_dimensions
+
+    base = Inputs(spark, odd)
+    hot = heavy_hitters(base.transactions(), "account_id", 0.01)
+    assert hot.count() >= 1
+    lk = lookup.Lookups(load_dimensions(spark, odd), broadcast_max_rows=0, hot_accounts=hot, salt_buckets=8)
+    got = lookup.enrich(base.transactions(), lk)
+    assert_same_rows(got, odd, reports.ENRICH_TRANSACTIONS_SQL)
