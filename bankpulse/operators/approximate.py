@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
+from bankpulse.operators.materialize import materialize
 
 TS = "transaction_timestamp"
 DEFAULT_CHANNEL_FRACTIONS = {"ATM": 0.01, "Online": 0.01, "Mobile": 0.01, "In-Person": 0.01}
@@ -52,11 +53,12 @@ def heavy_hitters(transactions: DataFrame, key: str = "account_id", share: float
 
     Counts are exact: a grouped count combines on every task before the
     shuffle, so even a key holding a third of the records costs one row per
-    task.  The total is a scalar subquery over the same input.
+    task.  The per-key counts are materialised once and the total is summed
+    from them, so the input is read a single time.
     """
-    keyed = transactions.where(F.col(key).isNotNull())
-    total = keyed.select(F.count(F.lit(1))).scalar()
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("est_count"))
+    counts = materialize(transactions.where(F.col(key).isNotNull())
+                         .groupBy(key).agg(F.count(F.lit(1)).alias("est_count")))
+    total = counts.select(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= F.lit(share) * total).select(
         key, F.col("est_count").cast("long"), (F.col("est_count") / total).alias("est_share"))
 

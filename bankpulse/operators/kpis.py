@@ -91,14 +91,19 @@ def _tag(grains: tuple[Grain, ...]) -> tuple[Column, Column, Column, Column]:
     return report, entity, a1, a2
 
 
-def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS) -> DataFrame:
+TOTAL_REPORT = "total"
+
+
+def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS,
+                        with_total: bool = False) -> DataFrame:
     """Additive KPI parts of all grains in one pass, tagged by report.
 
     One ``GROUPING SETS`` aggregate (an Expand feeding a single partial
     aggregation): the enriched rows are produced once and each report keeps its
     own groups; ``grouping()`` tells the sets apart even when attribute texts
     are null.  Output columns: report, entity_id, attribute_1, attribute_2,
-    _bucket, n_rows, sum_amount, n_amounts.
+    _bucket, n_rows, sum_amount, n_amounts.  ``with_total`` adds a bank-wide
+    set per day, tagged ``total``.
     """
     cols = []
     for g in grains:
@@ -108,10 +113,14 @@ def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS)
     bucket = tc.day_number(F.col(TS)).alias("_bucket")
     base = timed(enriched).select(*cols, bucket, AMOUNT)
     sets = [[*g.group_columns, "_bucket"] for g in grains]
+    if with_total:
+        sets.append(["_bucket"])
     agg = base.groupingSets(sets, *cols, "_bucket").agg(
         *partial_measures(F.col(AMOUNT)), *_grain_flags(grains)
     )
     report, entity, a1, a2 = _tag(grains)
+    if with_total:
+        report = report.otherwise(F.lit(TOTAL_REPORT))
     return agg.select(
         report.alias("report"), entity.alias("entity_id"), a1.alias("attribute_1"),
         a2.alias("attribute_2"), "_bucket", "n_rows", "sum_amount", "n_amounts",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankpulse.operators.materialize import materialize
+
 
 def mad_outliers(rows: DataFrame, key: str = "account_id", threshold: float = 5.0,
                  min_rows: int = 10) -> DataFrame:
@@ -16,7 +18,7 @@ def mad_outliers(rows: DataFrame, key: str = "account_id", threshold: float = 5.
     amounts, or a zero MAD, flag nothing.
     """
     amt = F.col("transaction_amount")
-    r = rows.where(amt.isNotNull())
+    r = materialize(rows.where(amt.isNotNull()).select("partition", "offset", key, "transaction_amount"))
     centre = (
         r.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.median(amt).alias("account_median"))
         .where(F.col("_n") >= min_rows).drop("_n")

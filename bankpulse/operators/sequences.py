@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
 from bankpulse.functions.measures import exact_amount
+from bankpulse.operators.materialize import materialize
 
 TS = "transaction_timestamp"
 ORDER = [TS, "partition", "offset"]
@@ -41,7 +42,9 @@ def running_totals(rows: DataFrame, key: str = "account_id",
     ``running_total`` sums the non-null amounts up to and including the row
     (0 while all are null); ``running_count`` counts the rows.
     """
-    b = _bucketed(rows.where(F.col(TS).isNotNull()), bucket_micros)
+    b = materialize(_bucketed(
+        rows.where(F.col(TS).isNotNull()).select(key, "partition", "offset", TS, "transaction_amount"),
+        bucket_micros))
     amount = exact_amount(F.col("transaction_amount"))
     w_in = Window.partitionBy(key, "_b").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
     local = b.select("*", F.sum(amount).over(w_in).alias("_lsum"),
@@ -71,8 +74,9 @@ def sessions(rows: DataFrame, key: str = "account_id", gap_seconds: int = 1800,
     sum of non-null amounts.
     """
     gap = gap_seconds * tc.MICROS_PER_SECOND
-    b = _bucketed(rows.where(F.col(TS).isNotNull()), bucket_micros).withColumn(
-        "_us", F.unix_micros(F.col(TS)))
+    b = materialize(_bucketed(
+        rows.where(F.col(TS).isNotNull()).select(key, "partition", "offset", TS, "transaction_amount"),
+        bucket_micros).withColumn("_us", F.unix_micros(F.col(TS))))
     w_in = Window.partitionBy(key, "_b").orderBy(*ORDER)
     local = b.withColumn("_prev", F.lag("_us").over(w_in))
     # Last time of the nearest earlier non-empty bucket of the same key.
@@ -129,7 +133,7 @@ def daily_counts_zscore(rows: DataFrame, key: str = "account_id", baseline_days:
     out; it is null with fewer than ``min_days`` such days.  Variance is
     computed from integer sums, so a flat history gives exactly zero spread.
     """
-    daily = (
+    daily = materialize(
         rows.where(F.col(TS).isNotNull())
         .select(key, tc.day_number(F.col(TS)).alias("_d"))
         .groupBy(key, "_d").agg(F.count(F.lit(1)).alias("n_transactions"))

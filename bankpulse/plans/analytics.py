@@ -172,16 +172,21 @@ def transaction_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_by_id(transactions: DataFrame) -> DataFrame:
     """Valid records with each non-null transaction_id kept once (earliest broker copy).
 
-    The earliest copy is picked by ``min_by`` in an aggregate, which combines on
-    every task before the shuffle; records without an id are all kept.
+    One aggregation does it: records group by their id, or by their own topic
+    position when the id is null (so those are all kept).  ``min_by`` picks the
+    earliest copy and combines on every task before the shuffle.
     """
-    fields = [c for c in transactions.columns]
-    keyed = transactions.where(F.col("transaction_id").isNotNull())
-    first = keyed.groupBy("transaction_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in fields]),
-                 F.struct("timestamp", "partition", "offset")).alias("_r"))
-    return first.select("_r.*").unionByName(
-        transactions.where(F.col("transaction_id").isNull()))
+    tid = F.col("transaction_id")
+    no_id = tid.isNull()
+    fields = list(transactions.columns)
+    return (
+        transactions.groupBy(tid.alias("_id"),
+                             F.when(no_id, F.col("partition")).alias("_p"),
+                             F.when(no_id, F.col("offset")).alias("_o"))
+        .agg(F.min_by(F.struct(*[F.col(c) for c in fields]),
+                      F.struct("timestamp", "partition", "offset")).alias("_r"))
+        .select("_r.*")
+    )
 
 
 def deduplicated_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,16 +196,25 @@ def deduplicated_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per report and day, the report's totals against the bank-wide daily totals."""
+    """Per report and day, the report's totals against the bank-wide daily totals.
+
+    The four reports and the bank-wide totals are separate grouping sets of one
+    aggregation, so the enriched rows are produced once.
+    """
     e = Inputs(spark, folder).enriched()
-    parts = kpis.grouping_sets_parts(e, GRAINS)
+    parts = kpis.grouping_sets_parts(e, GRAINS, with_total=True)
     per_report = parts.groupBy("report", "_bucket").agg(
         F.sum("n_rows").alias("n_transactions"),
         F.sum(F.col("sum_amount").cast("double")).alias("amount"))
-    totals = kpis.timed(e).groupBy(tc.day_number(F.col(TS)).alias("_bucket")).agg(
-        F.count(F.lit(1)).alias("expected_transactions"),
-        F.sum(exact_amount(F.col("transaction_amount"))).cast("double").alias("expected_amount"))
-    j = per_report.join(totals, "_bucket", "left")
+    # Each day has five rows here (four reports and the total): a window over
+    # the day hands the total to every report row without a second pass.
+    day = Window.partitionBy("_bucket")
+    is_total = F.col("report") == kpis.TOTAL_REPORT
+    j = per_report.select(
+        "*",
+        F.max(F.when(is_total, F.col("n_transactions"))).over(day).alias("expected_transactions"),
+        F.max(F.when(is_total, F.col("amount"))).over(day).alias("expected_amount"),
+    ).where(~is_total)
     a, b = F.col("amount"), F.col("expected_amount")
     close = (a.isNull() & b.isNull()) | (
         a.isNotNull() & b.isNotNull()
