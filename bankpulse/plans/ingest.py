@@ -9,6 +9,7 @@ from bankpulse.functions.parsing import decode_payload, parse_transactions, quar
 from bankpulse.plans.oracle import with_messages
 from bankpulse.schemas import DIMENSION_TABLES, POSITION
 from bankpulse.sources.tables import Tables
+from bankpulse.workspace import run_folder
 
 
 def payload_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,9 +23,15 @@ def transaction_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parse_transactions(Tables(spark, folder).messages)
 
 
-def malformed_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected record with its reason, the mistyped fields and its text."""
-    return quarantine(Tables(spark, folder).messages)
+def malformed_message_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every rejected record with its reason, the mistyped fields and its text.
+
+    The records are written to the quarantine table ``out`` (replacing earlier
+    output; a fresh folder under the shared folder by default) and read back.
+    """
+    path = out or f"{run_folder(spark, 'malformed_message_quarantine')}/quarantine"
+    quarantine(Tables(spark, folder).messages).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def dimension_csv_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankpulse.operators import quality
 from bankpulse.plans.context import Inputs
 from bankpulse.plans.oracle import with_messages
+from bankpulse.workspace import run_folder
 
 
 def unmatched_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +24,15 @@ def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.key_conflicts(Inputs(spark, folder).dims)
 
 
-def dimension_load_validate(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.key_issues(Inputs(spark, folder).dims)
+def dimension_load_validate(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Key problems of the four lookups, written as an issue report and read back.
+
+    The lookups themselves pass on unchanged: issues are reported, never used
+    to drop rows.
+    """
+    path = out or f"{run_folder(spark, 'dimension_load_validate')}/issues"
+    quality.key_issues(Inputs(spark, folder).dims).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def dormant_accounts(spark: SparkSession, folder: str) -> DataFrame:
