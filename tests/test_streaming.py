@@ -98,3 +98,21 @@ def test_replay_files_read_once(spark, scratch):
     q.awaitTermination()
     landed = landing.read_landed(spark, f"{base}/landed")
     assert sorted(r.offset for r in landed.collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_watermark_drops_only_records_later_than_delay(spark, scratch):
+    from bankpulse.schemas import BRANCH
+    from bankpulse.streaming.reports import WatermarkedKpiTable
+    from tests.test_golden import msg
+
+    base = os.path.join(scratch, f"wm-{uuid.uuid4().hex}")
+    topic = f"{base}/topic"
+    lookups = Lookups(dims(spark))
+    table = WatermarkedKpiTable(spark, lookups, base, f"{base}/checkpoint", BRANCH, "1 hour")
+    _add_batch(spark, topic, [msg("a", 1, 1, 1, "2024-01-05 12:00:00", "1.0")], 0)
+    table.start(read_topic_stream(spark, topic, 1)).awaitTermination()
+    _add_batch(spark, topic, [msg("b", 1, 1, 1, "2024-01-05 11:30:00", "2.0"),   # 30 min late: kept
+                              msg("c", 1, 1, 1, "2024-01-01 12:00:00", "4.0")], 1)  # days late: dropped
+    table.start(read_topic_stream(spark, topic, 1)).awaitTermination()
+    got = {(r.start_time[:10], r.total_transactions, r.total_amount) for r in table.read().collect()}
+    assert got == {("2024-01-05", 2, 3.0)}
