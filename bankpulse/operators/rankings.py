@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
 from bankpulse.functions.measures import exact_amount
+from bankpulse.operators.materialize import materialize
 
 TS = "transaction_timestamp"
 
@@ -102,3 +103,65 @@ def customer_lifetime(enriched: DataFrame) -> DataFrame:
         F.min(ts).alias("first_time"),
         F.max(ts).alias("last_time"),
     )
+
+
+def _iso_weekday(day: Column) -> Column:
+    """ISO weekday (1 = Monday) of a day number; 1970-01-01 was a Thursday."""
+    return (F.pmod(day + 3, F.lit(7)) + 1).cast("int")
+
+
+def branch_weekday_profile(enriched: DataFrame, as_of=None) -> DataFrame:
+    """Average daily count and money per branch and weekday over the active date range.
+
+    The range runs from the first to the last UTC day with any enriched record
+    (ignoring records dated after ``as_of``); idle days count as zero, so the
+    averages divide by the number of such weekdays in the range.
+    """
+    timed = enriched.where(F.col(TS).isNotNull())
+    if as_of is not None:
+        timed = timed.where(F.col(TS) <= as_of)
+    d = materialize(timed.select("branch_id", "transaction_amount", tc.day_number(F.col(TS)).alias("_d")))
+    per = d.groupBy("branch_id", _iso_weekday(F.col("_d")).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.sum(exact_amount(F.col("transaction_amount"))), F.lit(0)).cast("double").alias("_amt"))
+    # One row per day of the range (bounded by the calendar, not by the data volume).
+    days = d.agg(F.min("_d").alias("_lo"), F.max("_d").alias("_hi")).select(
+        F.explode(F.sequence("_lo", "_hi")).alias("_d"))
+    weekdays = days.groupBy(_iso_weekday(F.col("_d")).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("n_days"))
+    return per.join(F.broadcast(weekdays), "weekday").select(
+        "branch_id", "weekday", F.col("n_days").cast("long"),
+        (F.col("_n") / F.col("n_days")).alias("avg_transactions"),
+        (F.col("_amt") / F.col("n_days")).alias("avg_amount"),
+    )
+
+
+def activity_drop(enriched: DataFrame, key: str = "customer_id", period_days: int = 28,
+                  history_periods: int = 3, min_prior: float = 5.0, ratio: float = 0.5,
+                  as_of=None) -> DataFrame:
+    """Entities whose last ``period_days`` fell to ``ratio`` or less of their earlier rate.
+
+    The last period ends at the last active UTC day of the input (ignoring
+    records dated after ``as_of``).  The earlier rate is the count over up to
+    ``history_periods`` periods before it, scaled to one period by the number of
+    those days the data covers.  Entities below ``min_prior`` earlier activity
+    are left out as too quiet to judge.
+    """
+    timed = enriched.where(F.col(TS).isNotNull())
+    if as_of is not None:
+        timed = timed.where(F.col(TS) <= as_of)
+    d = materialize(timed.select(key, tc.day_number(F.col(TS)).alias("_d")))
+    bounds = d.agg(F.min("_d").alias("_first"), F.max("_d").alias("_last"))
+    last = bounds.select("_last").scalar()
+    first = bounds.select("_first").scalar()
+    recent_start = last - (period_days - 1)
+    prior_start = F.greatest(first, recent_start - history_periods * period_days)
+    prior_days = recent_start - prior_start
+    counts = d.groupBy(key).agg(
+        F.count_if(F.col("_d") >= recent_start).alias("recent"),
+        F.count_if((F.col("_d") < recent_start) & (F.col("_d") >= prior_start)).alias("_prior"))
+    rate = F.when(prior_days > 0, F.col("_prior") * F.lit(float(period_days)) / prior_days)
+    return counts.select(key, rate.alias("prior_rate"), F.col("recent").cast("long").alias("recent_count")).where(
+        (F.col("prior_rate") >= min_prior) & (F.col("recent_count") <= F.lit(ratio) * F.col("prior_rate"))
+    ).select(key, "prior_rate", "recent_count",
+             (F.col("recent_count") / F.col("prior_rate")).alias("drop_ratio"))

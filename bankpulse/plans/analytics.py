@@ -456,3 +456,47 @@ def account_activity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Each account-day scored against the account's own trailing behaviour."""
     from bankpulse.operators import models
     return models.activity_anomalies(_enrichable(Inputs(spark, folder)), "account_id")
+
+
+def _newest_append(i: Inputs):
+    """Newest broker append time: events dated later cannot have happened yet."""
+    return i.messages.select(F.max("timestamp")).scalar()
+
+
+def branch_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily transactions and money per branch and weekday."""
+    i = Inputs(spark, folder)
+    return rankings.branch_weekday_profile(i.enriched(), as_of=_newest_append(i))
+
+
+def customer_activity_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose last 28 days fell to half or less of their earlier rate."""
+    i = Inputs(spark, folder)
+    return rankings.activity_drop(i.enriched(), "customer_id", as_of=_newest_append(i))
+
+
+_PLAUSIBLE = """, plausible AS (
+  SELECT * FROM timed WHERE transaction_timestamp <= (SELECT max("timestamp") FROM transaction_messages)
+)"""
+
+BRANCH_WEEKDAY_PROFILE_SQL = with_enriched(_PLAUSIBLE + """,
+days AS (SELECT unnest(generate_series(min(day_start), max(day_start), INTERVAL 1 DAY)) AS d FROM plausible),
+weekdays AS (SELECT CAST(isodow(d) AS INTEGER) AS weekday, count(*) AS n_days FROM days GROUP BY 1),
+per AS (SELECT branch_id, CAST(isodow(day_start) AS INTEGER) AS weekday, count(*) AS n,
+               coalesce(CAST(sum(amount) AS DOUBLE), 0) AS amt FROM plausible GROUP BY 1, 2)
+SELECT branch_id, weekday, n_days, n / n_days AS avg_transactions, amt / n_days AS avg_amount
+FROM per JOIN weekdays USING (weekday)""")
+
+CUSTOMER_ACTIVITY_DROP_SQL = with_enriched(_PLAUSIBLE + """,
+b AS (SELECT CAST(min(day_start) AS DATE) AS first_day, CAST(max(day_start) AS DATE) AS last_day FROM plausible),
+w AS (SELECT last_day - 27 AS recent_start, greatest(first_day, last_day - 27 - 84) AS prior_start FROM b),
+c AS (SELECT customer_id,
+             count(*) FILTER (WHERE CAST(day_start AS DATE) >= (SELECT recent_start FROM w)) AS recent_count,
+             count(*) FILTER (WHERE CAST(day_start AS DATE) < (SELECT recent_start FROM w)
+                              AND CAST(day_start AS DATE) >= (SELECT prior_start FROM w)) AS prior
+      FROM plausible GROUP BY customer_id),
+r AS (SELECT customer_id, recent_count,
+             CASE WHEN (SELECT recent_start - prior_start FROM w) > 0
+                  THEN prior * 28.0 / (SELECT recent_start - prior_start FROM w) END AS prior_rate FROM c)
+SELECT customer_id, prior_rate, recent_count, recent_count / prior_rate AS drop_ratio
+FROM r WHERE prior_rate >= 5 AND recent_count <= 0.5 * prior_rate""")
