@@ -25,8 +25,6 @@ MAX_EPOCH_SECONDS = 9_223_372_036_854
 # Characters JSON allows around values.
 JSON_BLANKS = " \t\n\r"
 
-QUARANTINE_REASONS = ("null_value", "not_json_object", "bad_field")
-
 
 def decode_payload(value: Column) -> Column:
     """Record value bytes as UTF-8 text; null stays null, empty bytes give ''."""

@@ -67,7 +67,3 @@ def day_end_text(day: Column) -> Column:
 def window_label(start_text: Column, end_text: Column) -> Column:
     """Bracketed window label, e.g. '[2025-03-01 00:00:00, 2025-03-02 00:00:00]'."""
     return F.concat(F.lit("["), start_text, F.lit(", "), end_text, F.lit("]"))
-
-
-def micros_to_timestamp(micros: Column) -> Column:
-    return F.timestamp_micros(micros)

@@ -161,14 +161,3 @@ def daily_counts_zscore(rows: DataFrame, key: str = "account_id", baseline_days:
         std.alias("baseline_std"),
         z.alias("zscore"),
     )
-
-
-def previous_active_day(daily: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
-    """Each row with the ``values`` of the previous row of the same ``key`` (lag by one)."""
-    w = Window.partitionBy(key).orderBy(order)
-    return daily.select("*", F.lag(order).over(w).alias(f"prev_{order}"),
-                        *[F.lag(v).over(w).alias(f"_prev_{v}") for v in values])
-
-
-def amount_column() -> Column:
-    return exact_amount(F.col("transaction_amount"))

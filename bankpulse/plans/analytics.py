@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
-from bankpulse.functions.measures import exact_amount
+from bankpulse.functions.measures import exact_amount, kpi_measures
 from bankpulse.operators import approximate, kpis, lookup, rankings, robust, sequences
 from bankpulse.plans.context import Inputs
 from bankpulse.plans.oracle import (
-    ENRICHED_CTE,
     POSITIONS_CTE,
     MESSAGES_CTE,
     enrichment_ctes,
@@ -112,7 +111,7 @@ def branch_sliding_week_kpis(spark: SparkSession, folder: str, days: int = 7) ->
     d = tc.day_number(F.col(TS))
     spread = e.select(*BRANCH.group_columns, "transaction_amount",
                       F.explode(F.sequence(d - (days - 1), d)).alias("_w"))
-    agg = spread.groupBy(*BRANCH.group_columns, "_w").agg(*_measures())
+    agg = spread.groupBy(*BRANCH.group_columns, "_w").agg(*kpi_measures(F.col("transaction_amount")))
     return agg.select(
         *BRANCH.group_columns,
         tc.day_start_text(F.col("_w")).alias("start_time"),
@@ -121,11 +120,6 @@ def branch_sliding_week_kpis(spark: SparkSession, folder: str, days: int = 7) ->
     )
 
 
-def _measures():
-    from bankpulse.functions.measures import kpi_measures
-    return kpi_measures(F.col("transaction_amount"))
-
-
 def channel_hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.hourly_kpis(Inputs(spark, folder).enriched(), CHANNEL)
 

@@ -13,7 +13,7 @@ from bankpulse.functions.measures import kpi_measures
 from bankpulse.functions.parsing import parse_transactions
 from bankpulse.operators import kpis
 from bankpulse.operators.lookup import Lookups, enrich
-from bankpulse.schemas import GRAINS, UNIFIED_REPORT_COLUMNS, Grain
+from bankpulse.schemas import GRAINS, REPORT_TAIL, UNIFIED_REPORT_COLUMNS, Grain
 from bankpulse.streaming.consumer import UNIFIED_SCHEMA, running_report_parts
 from bankpulse.streaming.merge import VersionedTable
 
@@ -96,7 +96,7 @@ class WatermarkedKpiTable:
         id_type = T.LongType() if self.grain.id_column == "customer_id" else T.IntegerType()
         fields = [T.StructField(self.grain.id_column, id_type)]
         fields += [T.StructField(a, T.StringType()) for a in self.grain.attributes]
-        fields += [f for f in UNIFIED_SCHEMA.fields if f.name in kpis_tail()]
+        fields += [f for f in UNIFIED_SCHEMA.fields if f.name in REPORT_TAIL]
         fields.append(T.StructField("updated_batch", T.LongType()))
         return T.StructType(fields)
 
@@ -118,7 +118,3 @@ class WatermarkedKpiTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-
-def kpis_tail() -> list[str]:
-    return ["time_window", "total_transactions", "total_amount", "avg_transaction_amount",
-            "start_time", "end_time"]

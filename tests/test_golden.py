@@ -1,8 +1,5 @@
 """The hand-worked case: late rows, null amounts, edge times, lost lookups (made-up data)."""
 
-import os
-
-import pytest
 from pyspark.sql import functions as F
 
 from bankpulse.operators import kpis

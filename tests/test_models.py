@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
-from bankpulse.operators import models
 from bankpulse.operators.lookup import enrichable
 from bankpulse.plans import analytics
 from bankpulse.plans.context import Inputs
