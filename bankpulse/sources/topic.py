@@ -65,6 +65,7 @@ def kafka_topic_stream(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     extra_options: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The live topic through Spark's Kafka source, from the earliest offset by default.
 
@@ -73,7 +74,8 @@ def kafka_topic_stream(
     """
     reader = (
         spark.readStream.format("kafka")
-        .options(**kafka_options(bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger))
+        .options(**kafka_options(bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger,
+                                 min_partitions))
     )
     if extra_options:
         reader = reader.options(**extra_options)
@@ -85,8 +87,14 @@ def kafka_options(
     topic: str = DEFAULT_TOPIC,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
-    """Source options for the Kafka reader."""
+    """Source options for the Kafka reader.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch; ``min_partitions`` splits
+    large topic partitions into more tasks, so parsing is spread over the
+    cluster without shuffling the raw records.
+    """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
@@ -95,4 +103,6 @@ def kafka_options(
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    if min_partitions:
+        options["minPartitions"] = str(int(min_partitions))
     return options
