@@ -198,11 +198,18 @@ def salted_key_join(facts: DataFrame, side: DataFrame, key: str, hot_keys: DataF
     return joined.drop("_k", "_salt")
 
 
+# A hot-key list is broadcast; longer lists are refused rather than broadcast blindly.
+MAX_HOT_KEYS = 10_000
+
+
 def _account_join(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     side = lookups.account_owner
     if lookups.hot_accounts is not None and not lookups.is_broadcast("account_owner"):
-        return salted_key_join(transactions, side, "account_id", lookups.hot_accounts,
-                               lookups.salt_buckets)
+        hot = lookups.hot_accounts.select("account_id")
+        n_hot = bounded_counts({"hot_accounts": hot}, MAX_HOT_KEYS)["hot_accounts"]
+        if n_hot > MAX_HOT_KEYS:
+            raise ValueError(f"hot_accounts holds more than {MAX_HOT_KEYS} keys; pass heavy hitters only")
+        return salted_key_join(transactions, side, "account_id", hot, lookups.salt_buckets)
     return _key_join(transactions, side, "account_id")
 
 
