@@ -116,3 +116,22 @@ def test_watermark_drops_only_records_later_than_delay(spark, scratch):
     table.start(read_topic_stream(spark, topic, 1)).awaitTermination()
     got = {(r.start_time[:10], r.total_transactions, r.total_amount) for r in table.read().collect()}
     assert got == {("2024-01-05", 2, 3.0)}
+
+
+def test_retried_upsert_changes_nothing(spark, scratch):
+    from pyspark.sql import types as T
+
+    from bankpulse.streaming.merge import VersionedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
+                           T.StructField("updated_batch", T.LongType())])
+    table = VersionedTable(spark, os.path.join(scratch, f"vt-{uuid.uuid4().hex}"), ["k"], schema)
+    table.ensure()
+    table.upsert(spark.createDataFrame([("a", 1, 0), (None, 2, 0)], schema), 0)
+    changed = spark.createDataFrame([("a", 5, 1), ("b", 7, 1)], schema)
+    table.upsert(changed, 1)
+    first = sorted(table.read().collect(), key=str)
+    table.upsert(changed, 1)  # the same batch again, as after a failure
+    assert sorted(table.read().collect(), key=str) == first
+    assert sorted(tuple(r) for r in first if r.k) == [("a", 5, 1), ("b", 7, 1)]
+    assert [tuple(r) for r in first if r.k is None] == [(None, 2, 0)]
