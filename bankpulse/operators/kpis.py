@@ -95,7 +95,7 @@ TOTAL_REPORT = "total"
 
 
 def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS,
-                        with_total: bool = False) -> DataFrame:
+                        with_total: bool = False, micros: int = tc.MICROS_PER_DAY) -> DataFrame:
     """Additive KPI parts of all grains in one pass, tagged by report.
 
     One ``GROUPING SETS`` aggregate (an Expand feeding a single partial
@@ -103,14 +103,15 @@ def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS,
     own groups; ``grouping()`` tells the sets apart even when attribute texts
     are null.  Output columns: report, entity_id, attribute_1, attribute_2,
     _bucket, n_rows, sum_amount, n_amounts.  ``with_total`` adds a bank-wide
-    set per day, tagged ``total``.
+    set per bucket, tagged ``total``.  Buckets are UTC days unless ``micros``
+    gives another width.
     """
     cols = []
     for g in grains:
         for c in g.group_columns:
             if c not in cols:
                 cols.append(c)
-    bucket = tc.day_number(F.col(TS)).alias("_bucket")
+    bucket = tc.bucket_number(F.col(TS), micros).alias("_bucket")
     base = timed(enriched).select(*cols, bucket, AMOUNT)
     sets = [[*g.group_columns, "_bucket"] for g in grains]
     if with_total:
@@ -127,14 +128,14 @@ def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS,
     )
 
 
-def finish_unified(parts: DataFrame) -> DataFrame:
+def finish_unified(parts: DataFrame, micros: int = tc.MICROS_PER_DAY) -> DataFrame:
     """Stacked report rows from additive parts (report, entity_id, attributes, _bucket)."""
     measured = parts.select(
         "report", "entity_id", "attribute_1", "attribute_2", "_bucket",
         *finish_measures(F.col("n_rows"), F.col("sum_amount"), F.col("n_amounts")),
     )
     return measured.select(
-        "report", "entity_id", "attribute_1", "attribute_2", *report_tail(F.col("_bucket"))
+        "report", "entity_id", "attribute_1", "attribute_2", *report_tail(F.col("_bucket"), micros)
     ).select(*UNIFIED_REPORT_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankpulse.functions import timecols as tc
 from bankpulse.operators import kpis
 from bankpulse.plans.oracle import MESSAGES_CTE
 from bankpulse.operators.lookup import Lookups
@@ -90,6 +91,17 @@ def _published(spark: SparkSession, grain: Grain) -> DataFrame:
     return spark.sql(f"SELECT * FROM {grain.table_name}")
 
 
+def channel_hourly_kpis_stream(spark: SparkSession, folder: str, topic_folder: str | None = None,
+                               base: str | None = None) -> DataFrame:
+    """Hourly channel KPIs kept by the stream (for the operations dashboard)."""
+    base = base or run_folder(spark, "channel_hourly_kpis")
+    consumer = KpiConsumer(spark, Lookups(load_dimensions(spark, folder)), f"{base}/reports",
+                           f"{base}/checkpoint", (CHANNEL,), bucket_micros=tc.MICROS_PER_HOUR,
+                           publish_views=False)
+    consumer.run_bounded(topic_stream(spark, folder, topic_folder))
+    return kpis.split_report(consumer.reports(), CHANNEL)
+
+
 def stream_result_table(spark: SparkSession, folder: str, topic_folder: str | None = None) -> DataFrame:
     """The branch report kept live under the name ``branchStats``."""
     consume(spark, folder, topic_folder, (BRANCH,))

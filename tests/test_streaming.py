@@ -135,3 +135,13 @@ def test_retried_upsert_changes_nothing(spark, scratch):
     assert sorted(table.read().collect(), key=str) == first
     assert sorted(tuple(r) for r in first if r.k) == [("a", 5, 1), ("b", 7, 1)]
     assert [tuple(r) for r in first if r.k is None] == [(None, 2, 0)]
+
+
+def test_hourly_stream_equals_batch(spark, scratch, odd):
+    from bankpulse.plans import analytics, streams
+    from tests.compare import spark_rows
+
+    base = os.path.join(scratch, f"hourly-{uuid.uuid4().hex}")
+    got = streams.channel_hourly_kpis_stream(spark, odd, base=base)
+    want = analytics.channel_hourly_kpis(spark, odd)
+    assert sorted(map(tuple, spark_rows(got))) == sorted(map(tuple, spark_rows(want)))
