@@ -2,8 +2,10 @@
 
 Jobs that must write (reports, snapshots, streaming checkpoints) take an
 explicit path; when none is given they use a fresh folder under the shared
-folder named by ``spark.checkpoint.dir``, never a machine-local temporary
-directory.
+folder named by ``spark.checkpoint.dir``.  A session without that setting
+falls back to its table warehouse (``spark.sql.warehouse.dir``), which a
+cluster keeps on shared storage; jobs never pick a machine-local temporary
+directory themselves.
 """
 
 from __future__ import annotations
@@ -14,14 +16,17 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (session or context setting)."""
+    """The shared folder named by ``spark.checkpoint.dir``, else the table warehouse."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; give the job an explicit output path")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; give the job an explicit output path")
+        base = f"{warehouse.rstrip('/')}/_bankpulse"
     return base.rstrip("/")
 
 
