@@ -23,30 +23,31 @@ def daily_rows(spark, odd):
 def test_anomalies_match_brute_force(spark, odd, daily_rows):
     got = analytics.account_activity_anomalies(spark, odd).select(
         "account_id", F.unix_date("day").alias("d"), "n_transactions", "volume", "count_zscore",
-        "volume_zscore", "is_anomaly").toPandas().set_index(["account_id", "d"]).sort_index()
-    df = daily_rows.assign(v=daily_rows.transaction_amount.abs())
+        "volume_zscore").toPandas()
+    df = daily_rows.assign(v=daily_rows.transaction_amount.abs().fillna(0.0))
     daily = df.groupby(["account_id", "d"]).agg(c=("d", "size"), v=("v", "sum")).reset_index()
     first = daily.d.min()
-    sample = daily.account_id.drop_duplicates().sample(40, random_state=1)
-    for acc in sample:
-        series = daily[daily.account_id == acc].set_index("d")
-        for d, row in series.iterrows():
-            n = min(28, d - first)
-            window = series[(series.index >= d - 28) & (series.index <= d - 1)]
-            g = got.loc[(acc, d)]
-            assert g.n_transactions == row.c
-            assert abs(g.volume - row.v) < 1e-6
-            for col, zcol in (("c", "count_zscore"), ("v", "volume_zscore")):
-                if n < 7:
-                    assert pd.isna(g[zcol])
-                    continue
-                s, s2 = window[col].sum(), (window[col] ** 2).sum()
-                mean = s / n
-                var = max(s2 / n - mean * mean, 0.0)
-                if var <= 1e-12:
-                    assert pd.isna(g[zcol])
-                else:
-                    assert abs(g[zcol] - (row[col] - mean) / np.sqrt(var)) < 1e-6
+    # Brute force: every pair of active days of an account, kept when the
+    # second lies in the 28 days before the first (idle days add nothing).
+    pairs = daily.merge(daily, on="account_id", suffixes=("", "_p"))
+    pairs = pairs[(pairs.d_p >= pairs.d - 28) & (pairs.d_p <= pairs.d - 1)]
+    sums = pairs.assign(c_s=pairs.c_p, c_s2=pairs.c_p ** 2, v_s=pairs.v_p, v_s2=pairs.v_p ** 2) \
+        .groupby(["account_id", "d"])[["c_s", "c_s2", "v_s", "v_s2"]].sum().reset_index()
+    want = daily.merge(sums, on=["account_id", "d"], how="left").fillna(
+        {"c_s": 0, "c_s2": 0, "v_s": 0, "v_s2": 0})
+    want["n"] = np.minimum(28, want.d - first)
+    merged = want.merge(got, on=["account_id", "d"], how="outer", indicator=True)
+    assert (merged._merge == "both").all()
+    assert (merged.n_transactions == merged.c).all()
+    assert np.allclose(merged.volume, merged.v, atol=1e-6)
+    for col, zcol in (("c", "count_zscore"), ("v", "volume_zscore")):
+        mean = merged[f"{col}_s"] / merged.n
+        var = np.maximum(merged[f"{col}_s2"] / merged.n - mean ** 2, 0.0)
+        expect = np.where((merged.n >= 7) & (var > 1e-12), (merged[col] - mean) / np.sqrt(var), np.nan)
+        have = merged[zcol].astype(float).values
+        assert np.array_equal(np.isnan(expect), np.isnan(have))
+        ok = ~np.isnan(expect)
+        assert np.allclose(have[ok], expect[ok], rtol=1e-6, atol=1e-6)
 
 
 def test_forecast_is_weekday_mean_of_last_four_weeks(spark, odd):
