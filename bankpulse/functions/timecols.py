@@ -48,10 +48,12 @@ def micros_text(micros: Column) -> Column:
 
 
 def bucket_start_text(bucket: Column, micros: int) -> Column:
+    """Printed start (UTC) of a bucket number of ``micros`` width."""
     return micros_text(bucket * F.lit(micros))
 
 
 def bucket_end_text(bucket: Column, micros: int) -> Column:
+    """Printed end (UTC) of a bucket number of ``micros`` width."""
     return micros_text((bucket + 1) * F.lit(micros))
 
 
@@ -61,6 +63,7 @@ def day_start_text(day: Column) -> Column:
 
 
 def day_end_text(day: Column) -> Column:
+    """Printed end of a UTC day number: the next day's start."""
     return day_start_text(day + 1)
 
 

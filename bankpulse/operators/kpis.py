@@ -58,6 +58,7 @@ def daily_kpis(enriched: DataFrame, grain: Grain) -> DataFrame:
 
 
 def hourly_kpis(enriched: DataFrame, grain: Grain) -> DataFrame:
+    """One grain's report over one-hour UTC windows."""
     return bucketed_kpis(enriched, grain.group_columns, tc.MICROS_PER_HOUR)
 
 

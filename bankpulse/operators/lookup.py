@@ -156,12 +156,14 @@ def join_account(transactions: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def join_branch(transactions: DataFrame, lookups: Lookups) -> DataFrame:
+    """Transactions with the name and city of every matching branch row."""
     return _key_join(transactions, lookups.branch, "branch_id").select(
         *POSITION, *TRANSACTION_FIELDS, "branch_name", "branch_city"
     )
 
 
 def join_channel(transactions: DataFrame, lookups: Lookups) -> DataFrame:
+    """Transactions with the name of their channel."""
     return _key_join(transactions, lookups.channel, "channel_id").select(
         *POSITION, *TRANSACTION_FIELDS, "channel_name"
     )

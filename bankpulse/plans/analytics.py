@@ -27,22 +27,27 @@ def _enrichable(i: Inputs) -> DataFrame:
 
 
 def top_accounts_daily(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per UTC day, the ``k`` accounts that moved the most money, for review."""
     return rankings.top_accounts_daily(Inputs(spark, folder).enriched(), k=k)
 
 
 def account_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count and net amount per account in event-time order, like a statement."""
     return sequences.running_totals(_enrichable(Inputs(spark, folder)), "account_id")
 
 
 def account_activity_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each account's bursts of activity, split by ``gap_seconds`` of quiet."""
     return sequences.sessions(_enrichable(Inputs(spark, folder)), "account_id", gap_seconds)
 
 
 def customer_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive active days per customer: habitual versus occasional use."""
     return sequences.activity_streaks(Inputs(spark, folder).enriched(), "customer_id")
 
 
 def account_daily_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account-day's count against the account's trailing 28-day mean and spread."""
     return sequences.daily_counts_zscore(_enrichable(Inputs(spark, folder)), "account_id")
 
 
@@ -66,18 +71,22 @@ def branch_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_share_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's share of the day's transactions and of the money moved."""
     return rankings.channel_share_daily(Inputs(spark, folder).enriched())
 
 
 def channel_mix_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch and day, transaction counts by channel as columns."""
     return rankings.channel_mix_by_branch(Inputs(spark, folder).enriched())
 
 
 def distinct_active_accounts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct accounts and customers active per branch and day."""
     return rankings.distinct_active(Inputs(spark, folder).enriched())
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary per customer: span of activity, accounts used, totals."""
     return rankings.customer_lifetime(Inputs(spark, folder).enriched())
 
 
@@ -87,11 +96,13 @@ def _normalised_kpis(spark: SparkSession, folder: str, name: str, expr) -> DataF
 
 
 def account_type_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPIs for Savings versus Checking, type text trimmed and lower-cased."""
     return _normalised_kpis(spark, folder, "account_type_norm",
                             F.lower(F.trim(F.col("account_type"))))
 
 
 def branch_city_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPIs per branch city (trimmed, lower-cased), rolling branches up to places."""
     return _normalised_kpis(spark, folder, "city", F.lower(F.trim(F.col("branch_city"))))
 
 
@@ -102,6 +113,7 @@ def open_year(text):
 
 
 def account_open_cohort_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPIs by the year accounts were opened, comparing old and new customers."""
     return _normalised_kpis(spark, folder, "open_year", open_year(F.col("account_open_date")))
 
 
@@ -121,6 +133,7 @@ def branch_sliding_week_kpis(spark: SparkSession, folder: str, days: int = 7) ->
 
 
 def channel_hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly KPIs per channel for an operations dashboard."""
     return kpis.hourly_kpis(Inputs(spark, folder).enriched(), CHANNEL)
 
 
@@ -140,6 +153,7 @@ def hourly_account_alerts(rows: DataFrame, threshold: int = 20) -> DataFrame:
 
 
 def high_frequency_account_alerts(spark: SparkSession, folder: str, threshold: int = 20) -> DataFrame:
+    """Accounts with at least ``threshold`` transactions in one UTC hour."""
     return hourly_account_alerts(_enrichable(Inputs(spark, folder)), threshold)
 
 
@@ -160,6 +174,7 @@ def large_transaction_alerts(spark: SparkSession, folder: str, limit: float = 10
 
 
 def transaction_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions far from their account's median amount, scored in MADs."""
     return robust.mad_outliers(_enrichable(Inputs(spark, folder)), "account_id")
 
 
@@ -184,6 +199,7 @@ def deduplicate_by_id(transactions: DataFrame) -> DataFrame:
 
 
 def deduplicated_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily branch KPIs counting each transaction id once (re-sent copies ignored)."""
     i = Inputs(spark, folder)
     unique = deduplicate_by_id(i.transactions(keep=["timestamp"])).drop("timestamp")
     return kpis.daily_kpis(lookup.enrich(unique, i.lookups), BRANCH)
@@ -222,14 +238,17 @@ def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_accounts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct accounts per branch and day, cheap enough for live dashboards."""
     return approximate.approx_distinct_accounts(Inputs(spark, folder).enriched())
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 of amounts per channel and day."""
     return approximate.approx_amount_quantiles(Inputs(spark, folder).enriched())
 
 
 def approx_heavy_hitter_accounts(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Accounts carrying at least ``share`` of all transactions: the keys that skew tasks."""
     return approximate.heavy_hitters(Inputs(spark, folder).transactions(), "account_id", share)
 
 

@@ -18,21 +18,25 @@ def _template(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def generate_accounts(spark: SparkSession, folder: str, n: int = 200, n_customers: int = 100,
                       seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    """Invented accounts 1..n shaped like the stored account table."""
     return synthetic.generate_accounts(spark, n, n_customers, seed,
                                        _template(spark, folder, "account_dimension"))
 
 
 def generate_customers(spark: SparkSession, folder: str, n: int = 100,
                        seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    """Invented customers 1..n shaped like the stored customer table."""
     return synthetic.generate_customers(spark, n, seed, _template(spark, folder, "customer_dimension"))
 
 
 def generate_branches(spark: SparkSession, folder: str, n: int = 20,
                       seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    """Invented branches 1..n shaped like the stored branch table."""
     return synthetic.generate_branches(spark, n, seed, _template(spark, folder, "branch_dimension"))
 
 
 def generate_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """The four fixed channels shaped like the stored channel table."""
     return synthetic.generate_channels(spark, _template(spark, folder, "channel_dimension"))
 
 

@@ -113,6 +113,7 @@ def with_enriched(select_sql: str) -> str:
 
 
 def with_messages(select_sql: str) -> str:
+    """A full statement: the parsing prefix, then ``select_sql`` over its CTEs."""
     return "WITH " + MESSAGES_CTE + "\n" + select_sql
 
 

@@ -11,16 +11,19 @@ from bankpulse.workspace import run_folder
 
 
 def unmatched_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid transactions the enrichment drops, with every lookup they fail."""
     i = Inputs(spark, folder)
     return quality.unmatched_transactions(i.transactions(), i.lookups)
 
 
 def orphan_account_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts without a known owner, whose transactions vanish from every report."""
     i = Inputs(spark, folder)
     return quality.orphan_accounts(i.transactions(), i.dims, i.lookups)
 
 
 def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Account and customer ids stored on several differing rows."""
     return quality.key_conflicts(Inputs(spark, folder).dims)
 
 
@@ -36,24 +39,29 @@ def dimension_load_validate(spark: SparkSession, folder: str, out: str | None =
 
 
 def dormant_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that no valid transaction names."""
     i = Inputs(spark, folder)
     return quality.dormant_accounts(i.transactions(), i.dims)
 
 
 def customers_sharing_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails (trimmed, lower-cased) held by two or more customer ids."""
     return quality.shared_emails(Inputs(spark, folder).dims)
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids sent more than once, which the reports count once per copy."""
     i = Inputs(spark, folder)
     return quality.duplicate_messages(i.transactions(keep=["value", "timestamp"]))
 
 
 def message_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: offset range, record count, gaps, broker times, null keys."""
     return quality.offset_audit(Inputs(spark, folder).messages)
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event day, how many records arrived within a minute, an hour, a day, or later."""
     i = Inputs(spark, folder)
     return quality.late_arrival(i.transactions(keep=["timestamp"]))
 

@@ -18,21 +18,25 @@ def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid transactions with owner, type and opening date of each matching account row."""
     i = Inputs(spark, folder)
     return lookup.join_account(i.transactions(), i.lookups)
 
 
 def join_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid transactions with name and city of their branch."""
     i = Inputs(spark, folder)
     return lookup.join_branch(i.transactions(), i.lookups)
 
 
 def join_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid transactions with the name of their channel."""
     i = Inputs(spark, folder)
     return lookup.join_channel(i.transactions(), i.lookups)
 
 
 def join_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Account-joined transactions with name and email of each owner row."""
     i = Inputs(spark, folder)
     return lookup.join_customer(lookup.join_account(i.transactions(), i.lookups), i.lookups)
 
@@ -42,22 +46,27 @@ def _daily(spark: SparkSession, folder: str, grain: Grain) -> DataFrame:
 
 
 def account_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily count, total and average amount per account."""
     return _daily(spark, folder, ACCOUNT)
 
 
 def branch_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily count, total and average amount per branch."""
     return _daily(spark, folder, BRANCH)
 
 
 def channel_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily count, total and average amount per channel."""
     return _daily(spark, folder, CHANNEL)
 
 
 def customer_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily count, total and average amount per customer, over all their accounts."""
     return _daily(spark, folder, CUSTOMER)
 
 
 def daily_bank_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank-wide daily count, total and average amount."""
     return kpis.daily_totals(Inputs(spark, folder).enriched())
 
 
@@ -82,18 +91,21 @@ def _active_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Printed start and end of every active UTC day."""
     d = _active_days(spark, folder)
     return d.select(tc.day_start_text(F.col("_day")).alias("start_time"),
                     tc.day_end_text(F.col("_day")).alias("end_time"))
 
 
 def window_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The bracketed window label of every active UTC day."""
     d = _active_days(spark, folder)
     start, end = tc.day_start_text(F.col("_day")), tc.day_end_text(F.col("_day"))
     return d.select(start.alias("start_time"), tc.window_label(start, end).alias("time_window"))
 
 
 def grain_sql(grain: Grain) -> str:
+    """DuckDB statement of one grain's daily report."""
     cols = ", ".join(grain.group_columns)
     return with_enriched(kpi_select(cols))
 

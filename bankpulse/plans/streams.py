@@ -32,12 +32,14 @@ from bankpulse.workspace import run_folder
 
 def topic_stream(spark: SparkSession, folder: str, topic_folder: str | None = None,
                  max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The topic as a stream: segment files of ``topic_folder``, or the archive file itself."""
     if topic_folder:
         return read_topic_stream(spark, topic_folder, max_files_per_trigger)
     return read_topic_stream(spark, folder, max_files_per_trigger, glob=f"{TOPIC_TABLE}.parquet")
 
 
 def report_schema(grain: Grain) -> str:
+    """Schema of one grain's report as exported to CSV."""
     id_type = "bigint" if grain.id_column == "customer_id" else "int"
     attrs = ", ".join(f"{a} string" for a in grain.attributes)
     return (f"{grain.id_column} {id_type}, {attrs}, time_window string, total_transactions bigint, "

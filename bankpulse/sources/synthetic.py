@@ -38,6 +38,7 @@ def draw(seed: int, tag: str, id_col: Column) -> Column:
 
 
 def pick(values: tuple[str, ...], seed: int, tag: str, id_col: Column) -> Column:
+    """One of ``values``, drawn uniformly by (seed, tag, id)."""
     arr = F.array(*[F.lit(v) for v in values])
     return F.element_at(arr, (draw(seed, tag, id_col) % len(values) + 1).cast("int"))
 
@@ -49,6 +50,7 @@ def word(seed: int, tag: str, id_col: Column, syllables: int) -> Column:
 
 
 def city(seed: int, tag: str, id_col: Column) -> Column:
+    """An invented city name: two syllables and an ending."""
     return F.concat(word(seed, tag, id_col, 2), pick(CITY_ENDINGS, seed, f"{tag}.end", id_col))
 
 

@@ -68,8 +68,10 @@ def land_transactions(messages: DataFrame, landed: str, quarantine: str, checkpo
 
 
 def read_landed(spark: SparkSession, landed: str) -> DataFrame:
+    """The landed transactions, every committed batch."""
     return spark.read.schema(LANDED_SCHEMA).parquet(landed).drop("batch")
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The quarantined records, every committed batch."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).drop("batch")
