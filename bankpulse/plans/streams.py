@@ -31,8 +31,12 @@ from bankpulse.workspace import run_folder
 
 
 def topic_stream(spark: SparkSession, folder: str, topic_folder: str | None = None,
-                 max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The topic as a stream: segment files of ``topic_folder``, or the archive file itself."""
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic as a stream: segment files of ``topic_folder``, or the archive file itself.
+
+    By default a micro-batch takes every file available, so a consumer catching
+    up reads the backlog with all cores; ``max_files_per_trigger`` bounds it.
+    """
     if topic_folder:
         return read_topic_stream(spark, topic_folder, max_files_per_trigger)
     return read_topic_stream(spark, folder, max_files_per_trigger, glob=f"{TOPIC_TABLE}.parquet")
@@ -165,21 +169,26 @@ def transaction_file_replay(spark: SparkSession, folder: str, base: str | None =
 
 
 def kpi_incremental_merge(spark: SparkSession, folder: str, topic_folder: str | None = None,
-                          base: str | None = None) -> DataFrame:
+                          base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored KPI table after upserting the changed rows of every batch."""
     base = base or run_folder(spark, "kpi_incremental_merge")
     table = IncrementalKpiTable(spark, Lookups(load_dimensions(spark, folder)), base, f"{base}/checkpoint")
-    table.start(topic_stream(spark, folder, topic_folder)).awaitTermination()
+    table.start(topic_stream(spark, folder, topic_folder, max_files_per_trigger)).awaitTermination()
     return table.read()
 
 
 def late_data_watermark_kpis(spark: SparkSession, folder: str, topic_folder: str | None = None,
-                             base: str | None = None, delay: str = "1 hour") -> DataFrame:
-    """Branch daily KPIs with bounded state: records later than ``delay`` are dropped."""
+                             base: str | None = None, delay: str = "1 hour",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Branch daily KPIs with bounded state: records later than ``delay`` are dropped.
+
+    The watermark advances between micro-batches, so what counts as late
+    depends on how the records are batched.
+    """
     base = base or run_folder(spark, "late_data_watermark_kpis")
     table = WatermarkedKpiTable(spark, Lookups(load_dimensions(spark, folder)), base,
                                 f"{base}/checkpoint", BRANCH, delay)
-    table.start(topic_stream(spark, folder, topic_folder)).awaitTermination()
+    table.start(topic_stream(spark, folder, topic_folder, max_files_per_trigger)).awaitTermination()
     return table.read()
 
 
