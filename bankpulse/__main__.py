@@ -1,6 +1,6 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit -m bankpulse reports.branch_daily_kpis /data/bank /out/branch_daily
+    python -m bankpulse reports.branch_daily_kpis /data/bank /out/branch_daily
 
 The job is named as ``<module>.<function>`` of :mod:`bankpulse.plans`; it gets the
 session and the tables folder, and its DataFrame is written to the output path
