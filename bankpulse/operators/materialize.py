@@ -3,8 +3,9 @@
 A plan that joins a result back to its own summary (running totals, sessions,
 medians) would otherwise re-read and re-parse the topic in every branch.
 ``materialize`` checkpoints the narrow intermediate rows into the cluster's
-shared checkpoint folder: they are computed once, survive the loss of an
-executor, and the plan's lineage is cut there.
+shared checkpoint folder: an eager checkpoint computes them once while writing
+them, they survive the loss of an executor, and the plan's lineage is cut
+there.
 """
 
 from __future__ import annotations
