@@ -53,11 +53,16 @@ def report_schema(grain: Grain) -> str:
 def consume(spark: SparkSession, folder: str, topic_folder: str | None = None,
             grains: tuple[Grain, ...] = GRAINS, base: str | None = None,
             time_limit_seconds: float = DEFAULT_TIME_LIMIT_SECONDS,
-            watermark: str | None = "1 second") -> KpiConsumer:
-    """Run the consumer until caught up or the time limit; the reports stay published."""
+            watermark: str | None = "1 second",
+            hot_accounts: DataFrame | None = None) -> KpiConsumer:
+    """Run the consumer until caught up or the time limit; the reports stay published.
+
+    ``hot_accounts`` (for example the heavy-hitter report over earlier records)
+    salts those accounts in the account lookup when it is too large to broadcast.
+    """
     base = base or run_folder(spark, "kpi_consumer")
-    consumer = KpiConsumer(spark, Lookups(load_dimensions(spark, folder)), f"{base}/reports",
-                           f"{base}/checkpoint", grains, watermark)
+    lookups = Lookups(load_dimensions(spark, folder), hot_accounts=hot_accounts)
+    consumer = KpiConsumer(spark, lookups, f"{base}/reports", f"{base}/checkpoint", grains, watermark)
     consumer.run_bounded(topic_stream(spark, folder, topic_folder), time_limit_seconds)
     return consumer
 

@@ -145,3 +145,19 @@ def test_hourly_stream_equals_batch(spark, scratch, odd):
     got = streams.channel_hourly_kpis_stream(spark, odd, base=base)
     want = analytics.channel_hourly_kpis(spark, odd)
     assert sorted(map(tuple, spark_rows(got))) == sorted(map(tuple, spark_rows(want)))
+
+
+def test_consumer_with_salted_accounts(spark, scratch, odd):
+    from bankpulse.operators.approximate import heavy_hitters
+    from bankpulse.operators.lookup import Lookups as L
+    from bankpulse.plans.context import Inputs
+    from bankpulse.sources.dimensions import load_dimensions
+    from bankpulse.plans import reports
+    from tests.compare import assert_same_rows
+
+    base = os.path.join(scratch, f"salted-{uuid.uuid4().hex}")
+    hot = heavy_hitters(Inputs(spark, odd).transactions(), "account_id", 0.01)
+    lookups = L(load_dimensions(spark, odd), broadcast_max_rows=0, hot_accounts=hot, salt_buckets=4)
+    consumer = KpiConsumer(spark, lookups, f"{base}/reports", f"{base}/checkpoint")
+    assert consumer.run_bounded(read_topic_stream(spark, odd, None, glob="transaction_messages.parquet"), 300)
+    assert_same_rows(consumer.reports(), odd, reports.KPI_GROUPING_SETS_SQL)
