@@ -30,17 +30,18 @@ _measured: dict[tuple[int, int], int] = {}
 
 
 def bounded_counts(sides: dict[str, DataFrame], max_rows: int) -> dict[str, int]:
-    """Row count of each side, capped at ``max_rows + 1``, measured in one job.
+    """Row count of each side, measured in one job.
 
-    Each side is read through ``limit(max_rows + 1)``, so checking a large table
-    stays cheap.  Counts are remembered per plan for the life of the process.
+    A plain grouped count: every task counts its own rows and only one number
+    per task is shuffled, so measuring a large table never funnels its rows
+    into one task (a ``limit`` before the count would).  Counts are remembered
+    per plan for the life of the process.
     """
     keys = {name: (df.semanticHash(), max_rows) for name, df in sides.items()}
     todo = {name: df for name, df in sides.items() if keys[name] not in _measured}
     if todo:
         parts = [
-            df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(name).alias("side"), "n")
+            df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("side"), "n")
             for name, df in todo.items()
         ]
         union = parts[0]
