@@ -161,3 +161,19 @@ def test_consumer_with_salted_accounts(spark, scratch, odd):
     consumer = KpiConsumer(spark, lookups, f"{base}/reports", f"{base}/checkpoint")
     assert consumer.run_bounded(read_topic_stream(spark, odd, None, glob="transaction_messages.parquet"), 300)
     assert_same_rows(consumer.reports(), odd, reports.KPI_GROUPING_SETS_SQL)
+
+
+def test_bounded_run_reports_cover_same_records(spark, scratch, odd):
+    from pyspark.sql import functions as F
+
+    base = os.path.join(scratch, f"bounded-{uuid.uuid4().hex}")
+    topic = f"{base}/topic"
+    m = spark.read.parquet(os.path.join(odd, "transaction_messages.parquet"))
+    for p in range(4):  # four files, one micro-batch each
+        m.where(F.pmod(F.col("partition"), F.lit(4)) == p).repartition(1).write.mode("append").parquet(topic)
+    from bankpulse.sources.dimensions import load_dimensions
+    consumer = KpiConsumer(spark, Lookups(load_dimensions(spark, odd)), f"{base}/reports", f"{base}/checkpoint")
+    consumer.run_bounded(read_topic_stream(spark, topic, 1), time_limit_seconds=3)
+    per_day = consumer.reports().groupBy("report", "start_time").agg(F.sum("total_transactions").alias("n"))
+    spread = per_day.groupBy("start_time").agg(F.count_distinct("n").alias("k"), F.count("*").alias("r"))
+    assert spread.where((F.col("k") != 1) | (F.col("r") != 4)).count() == 0
