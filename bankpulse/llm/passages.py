@@ -134,29 +134,40 @@ def _repeated_long(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids[np.r_[0, edges].astype(int)] if len(ids) else ids, "starts": pa.array([x.tobytes() for x in runs], pa.binary())})
 
 
-def _keep(width: int):
-    """Each text's words that no repeated window covers, joined by one space."""
+def _cover(width: int):
+    """The words that a document's repeated windows cover, as the first word and end of every stretch."""
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch["text"]):
-                rows = batch[part]
-                words = split_words(rows["text"])
-                change = np.zeros(len(words.hashes) + 1, np.int32)
-                for text, found in enumerate(rows["starts"].to_pylist()):
-                    for starts in found or ():
-                        own = np.frombuffer(starts, np.int32) + words.offsets[text]
-                        change[own] += 1
-                        change[own + width] -= 1
-                kept = np.cumsum(change[:-1]) == 0
-                text = np.repeat(np.arange(len(rows)), words.counts)
-                left = np.bincount(text[kept], minlength=len(rows))
-                values, offsets = _joined(words, kept, text, len(rows))
-                strings = pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(offsets), pa.py_buffer(values))
-                columns = [rows["id"], pa.array(words.counts), pa.array(words.counts - left), strings.cast(pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_removed", "kept"])
-
-    return keep
+            covered = []
+            for packed in batch["starts"].to_pylist():
+                starts = np.sort(np.concatenate([np.frombuffer(x, np.int32) for x in packed]))
+                gap = np.flatnonzero(np.diff(starts) > width)
+                covered.append(np.stack([starts[np.r_[0, gap + 1]], starts[np.r_[gap, -1]] + width], axis=1).astype(np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(covered, pa.binary())], ["id", "covered"])
+
+    return cover
+
+
+def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's words that no repeated window covers, joined by one space."""
+    for batch in batches:
+        for part in blocks(batch["text"]):
+            rows = batch[part]
+            words = split_words(rows["text"])
+            change = np.zeros(len(words.hashes) + 1, np.int32)
+            for text, found in enumerate(rows["covered"].to_pylist()):
+                if found:
+                    first, end = np.frombuffer(found, np.int32).reshape(-1, 2).T + words.offsets[text]
+                    change[first] += 1
+                    change[end] -= 1
+            kept = np.cumsum(change[:-1]) == 0
+            text = np.repeat(np.arange(len(rows)), words.counts)
+            left = np.bincount(text[kept], minlength=len(rows))
+            values, offsets = _joined(words, kept, text, len(rows))
+            strings = pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(offsets), pa.py_buffer(values))
+            columns = [rows["id"], pa.array(words.counts), pa.array(words.counts - left), strings.cast(pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_removed", "kept"])
 
 
 def _joined(words: Words, kept: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +208,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         _deal_long(width, parts), "block int, windows binary, checks binary, starts binary, places binary, ids binary"
     )
     repeated = dealt.groupBy("block").applyInArrow(_repeated_long, "id long, starts binary")
-    repeated = materialize(repeated.groupBy("id").agg(F.collect_list("starts").alias("starts")))
-    kept = texts.join(broadcast_if_small(repeated), "id", "left").mapInArrow(_keep(width), "id long, n_words long, n_removed long, kept string")
+    repeated = repeated.groupBy("id").agg(F.collect_list("starts").alias("starts"))
+    repeated = materialize(repeated.mapInArrow(_cover(width), "id long, covered binary"))
+    kept = texts.join(broadcast_if_small(repeated), "id", "left").mapInArrow(_keep, "id long, n_words long, n_removed long, kept string")
     return kept.withColumnRenamed("id", id_col)
 
