@@ -37,10 +37,10 @@ from bankpulse.operators.materialize import materialize
 WORDS, LEAST_PERCENT = 5, 75
 
 #: Counters of the n-gram table, and the parts it is summed in.
-COUNTERS, COUNTER_PARTS = 1 << 20, 16
+COUNTERS, COUNTER_PARTS = 1 << 23, 16
 
 #: Column entries in a block, and documents of a candidate group that are multiplied together.
-BLOCK_ENTRIES, GROUP_DOCUMENTS = 2_000_000, 1_000
+BLOCK_ENTRIES, GROUP_DOCUMENTS = 2_000_000, 2_000
 
 
 def ngram_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
@@ -61,7 +61,7 @@ def ngram_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
 
 
 def _slot(ngrams: np.ndarray) -> np.ndarray:
-    return (ngrams >> np.uint64(44)).astype(np.int64)
+    return (ngrams >> np.uint64(41)).astype(np.int64)
 
 
 def _profile(words: int):
@@ -69,12 +69,12 @@ def _profile(words: int):
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("one", pa.int64()), ("two", pa.int64()), ("part", pa.int32()), ("counts", pa.binary())])
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             for part in blocks(batch["text"]):
                 rows = batch[part]
                 sets = ngram_sets(rows["text"], words)
-                counts += np.bincount(_slot(np.concatenate(sets)), minlength=COUNTERS)
+                np.add.at(counts, _slot(np.concatenate(sets)), 1)
                 sums = np.array([(mix(s).sum(dtype=np.uint64), mix(~s).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64).reshape(-1, 2)
                 sizes = np.fromiter(map(len, sets), np.int64, len(sets))
                 none = [pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
@@ -95,15 +95,15 @@ def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for row in batch.to_pylist():
-            sums[row["part"]] = sums.get(row["part"], 0) + np.frombuffer(zlib.decompress(row["counts"]), np.int64)
+            sums[row["part"]] = sums.get(row["part"], 0) + np.frombuffer(zlib.decompress(row["counts"]), np.int32)
     yield from _packed_counts(sums, sums, pa.schema([("part", pa.int32()), ("counts", pa.binary())]))
 
 
-def _deal_columns(words: int, percent: int, counts, parts: int):
+def _deal_columns(words: int, percent: int, counters, parts: int):
     """Each document's rarest n-grams, dealt to blocks by n-gram; many entries to a row."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity = counts.value
+        rarity = counters.value
         for batch in batches:
             for part in blocks(batch["text"]):
                 rows = batch[part]
@@ -214,10 +214,11 @@ def near_copies(
     profiles = materialize(texts.mapInArrow(_profile(words), "id long, n long, one long, two long, part int, counts binary"))
     sizes = profiles.where("part is null").drop("part", "counts")
     counters = profiles.where("part is not null").select("part", "counts").repartition(COUNTER_PARTS, "part")
-    counts = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.int64)
-    for row in counters.mapInArrow(_sum_counts, "part int, counts binary").collect():
-        counts[row["part"]] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(counts.ravel())
+    # Eight steps for every doubling of a count are enough to order by.
+    rarity = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.uint8)
+    for row in counters.mapInArrow(_sum_counts, "part int, counts binary").toLocalIterator():
+        rarity[row["part"]] = 8 * np.log2(1 + np.frombuffer(zlib.decompress(row["counts"]), np.int32).astype(np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(rarity.ravel())
 
     entries = sizes.agg(F.sum(F.col("n") * (100 - percent) / 100 + 1)).first()[0] or 0
     parts = int(entries // BLOCK_ENTRIES) + docs.sparkSession.sparkContext.defaultParallelism
