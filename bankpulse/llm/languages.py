@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from bankpulse.llm.batches import bound_batches
 from bankpulse.llm.words import blocks, mix
 
 #: Letters of a sequence, places of the table (a power of two) and places read per sequence.
@@ -100,6 +101,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     All labels are counted. About sample documents per language, chosen by a
     hash of their id, give the sequences; their whole texts are used.
     """
+    bound_batches(docs.sparkSession)
     counts = docs.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("_lang")).count().orderBy("_lang").limit(MOST_LANGUAGES + 1).collect()
     if len(counts) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages")
@@ -135,6 +137,7 @@ def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def language_of(spark: SparkSession, filters: LanguageFilters, text: Column) -> Column:
     """A struct of lang and score (0 to 1) for whole texts; lang is UNDECIDED and score 0 where there is no letter."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(filters)
 
     @arrow_udf("lang string, score double")

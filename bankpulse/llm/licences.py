@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankpulse.llm.batches import bound_batches
 from bankpulse.llm.shingles import WORDS
 from bankpulse.llm.words import blocks, mix, split_words
 
@@ -135,6 +136,7 @@ def scan_notices(
     columns are not read. The notices must fit in memory; they are sent to all
     tasks.
     """
+    bound_batches(docs.sparkSession)
     index = NoticeIndex(NOTICES if notices is None else notices)
     kind = docs.schema[id_col].dataType.simpleString()
 

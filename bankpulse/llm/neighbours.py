@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankpulse.llm.batches import bound_batches
 from bankpulse.operators.materialize import materialize
 
 #: Vectors in a block, and queries in a block.
@@ -105,6 +106,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_i
     without an id, without an array or with a null in it take no part. Rows
     that repeat an id count once each.
     """
+    bound_batches(vectors.sparkSession)
     candidates, wanted = (
         materialize(
             rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))

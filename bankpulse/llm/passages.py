@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankpulse.llm.batches import bound_batches
 from bankpulse.llm.joins import broadcast_if_small
 from bankpulse.llm.words import Words, blocks, mix, split_words
 from bankpulse.operators.materialize import materialize
@@ -194,6 +195,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     the texts as given. Null text has no words. ids are long and not null; rows
     that repeat an id must repeat its text. Other columns are not read.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     least = docs.sparkSession.sparkContext.defaultParallelism
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

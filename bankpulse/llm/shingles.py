@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankpulse.llm.batches import bound_batches
 from bankpulse.llm.components import components
 from bankpulse.llm.copies import merge_groups
 from bankpulse.llm.joins import broadcast_if_small
@@ -210,6 +211,7 @@ def near_copies(
     link to nothing and are their own component. ids are long and not null;
     rows that repeat an id must repeat its text. Other columns are not read.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     profiles = materialize(texts.mapInArrow(_profile(words), "id long, n long, one long, two long, part int, counts binary"))
     sizes = profiles.where("part is null").drop("part", "counts")

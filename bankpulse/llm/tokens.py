@@ -20,6 +20,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from bankpulse.llm.batches import bound_batches
+
 #: How text is split before byte pairs are merged; belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -96,6 +98,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None):
+        bound_batches(spark)
         shared = spark.sparkContext.broadcast(_read(rank_file or default_rank_file()))
 
         @arrow_udf("array<int>")
