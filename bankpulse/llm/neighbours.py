@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,20 +31,24 @@ _PACKED = "ids binary, vectors binary, width int"
 
 
 def _pack(rows: int):
-    """Blocks of up to so many vectors, as packed 64-bit numbers."""
+    """Blocks of up to so many vectors of one length, as packed 64-bit numbers."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = [np.zeros(0, np.int64)], []
+        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            width = len(batch["vector"][0]) if len(batch) else 0
-            ids.append(batch["id"].to_numpy())
-            vectors.append(batch["vector"].flatten().to_numpy().reshape(-1, width) if width else np.zeros((len(batch), 0), np.int64))
-            while sum(map(len, ids)) >= rows:
-                some, values = np.concatenate(ids), np.concatenate(vectors)
-                yield _block(some[:rows], values[:rows])
-                ids, vectors = [some[rows:]], [values[rows:]]
-        if sum(map(len, ids)):
-            yield _block(np.concatenate(ids), np.concatenate(vectors))
+            widths = pc.list_value_length(batch["vector"])
+            for width in pc.unique(widths).to_pylist():
+                own = batch.filter(pc.equal(widths, width))
+                ids, vectors = own["id"].to_numpy(), own["vector"].flatten().to_numpy().reshape(len(own), width)
+                if width in held:
+                    ids, vectors = np.concatenate([held[width][0], ids]), np.concatenate([held[width][1], vectors])
+                while len(ids) >= rows:
+                    yield _block(ids[:rows], vectors[:rows])
+                    ids, vectors = ids[rows:], vectors[rows:]
+                held[width] = ids, vectors
+        for ids, vectors in held.values():
+            if len(ids):
+                yield _block(ids, vectors)
 
     return pack
 
