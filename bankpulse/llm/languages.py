@@ -28,6 +28,9 @@ SEQUENCE, PLACES, HASHES = 4, 1 << 20, 2
 #: Languages that fit in a mask.
 MOST_LANGUAGES = 64
 
+#: Bytes of text that are looked up together.
+BLOCK_BYTES = 1 << 20
+
 #: Labelled documents per language that filters are built from at most, in order of a hash of their id.
 SAMPLE_PER_LANGUAGE = 2_000
 
@@ -78,7 +81,7 @@ class LanguageFilters:
         """The language of every text and the part of its sequences that the language has."""
         chance = np.array([np.mean((self.masks >> np.uint64(bit)) & np.uint64(1)) for bit in range(len(self.languages))]) ** HASHES
         names, scores = [], [np.zeros(0)]
-        for part in blocks(texts):
+        for part in blocks(texts, BLOCK_BYTES):
             numbers, text, known = sequences(texts[part])
             found = self.masks[numbers & np.uint64(PLACES - 1)] & self.masks[(numbers >> np.uint64(32)) & np.uint64(PLACES - 1)]
             total = np.maximum(np.bincount(text, minlength=len(known)), 1)
@@ -126,7 +129,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in blocks(batch["text"]):
+        for part in blocks(batch["text"], BLOCK_BYTES):
             rows = batch[part]
             numbers, text, _ = sequences(rows["text"])
             of = rows["bit"].to_numpy(zero_copy_only=False)[text]

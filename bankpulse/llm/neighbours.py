@@ -77,7 +77,7 @@ class SortedLists:
         count, used = len(self.ids), np.flatnonzero(query)
         from_top = query[used] > 0
         seen = self.ids == own_id
-        depth, step = 0, max(1, count // 256)
+        depth, step = 0, max(1, count // 64)
         while depth < count and not seen.all():
             tops = np.where(from_top, self.values[count - 1 - depth, used], self.values[depth, used])
             if len(best) == k and -best[-1][0] > query[used] @ tops:
@@ -88,7 +88,8 @@ class SortedLists:
             met[self.order[depth:end, used[~from_top]]] = True
             new = np.flatnonzero(met & ~seen if len(used) else ~seen)
             seen[new] = True
-            scores = self.vectors[new] @ query
+            # Reading the whole block in order is faster than picking out most of it.
+            scores = (self.vectors @ query)[new] if 8 * len(new) > count else self.vectors[new] @ query
             if len(best) == k:
                 fits = scores >= -best[-1][0]
                 new, scores = new[fits], scores[fits]
