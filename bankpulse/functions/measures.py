@@ -4,7 +4,8 @@ Amounts are summed as DECIMAL so a total never depends on row order or on the
 partitioning: the same records give bit-identical reports in batch, in any
 number of micro-batches and on any cluster.  Averages divide the exact sum, as a
 double, by the number of non-null amounts (a null amount is counted as a transaction but
-neither summed nor averaged).
+neither summed nor averaged).  Amounts that the decimal type cannot hold exactly (very large
+or with more fraction digits) are summed beside them as doubles, so none is rounded or lost.
 """
 
 from __future__ import annotations
@@ -23,22 +24,41 @@ def exact_amount(amount: Column) -> Column:
     return amount.try_cast(AMOUNT_TYPE)
 
 
+def _sums(amount: Column) -> tuple[Column, Column]:
+    """The sum of the amounts that the decimal type holds exactly, and of all others."""
+    held = exact_amount(amount)
+    exact = held.cast("double") == amount
+    return F.sum(F.when(exact, held)), F.sum(F.when(~F.coalesce(exact, F.lit(False)), amount))
+
+
+def _together(held: Column, other: Column) -> Column:
+    held = held.cast("double")
+    return F.coalesce(held + other, held, other)
+
+
+def total_amount(amount: Column) -> Column:
+    """Sum of the non-null amounts as given; null if there are none."""
+    return _together(*_sums(amount))
+
+
 def partial_measures(amount: Column) -> list[Column]:
-    """Additive parts of the KPIs: row count, exact sum, count of non-null amounts.
+    """Additive parts of the KPIs: row count, exact sum, sum of other amounts, count of non-null amounts.
 
     Parts of disjoint record sets add up, which is what incremental merging and
     streaming state rely on.
     """
+    held, other = _sums(amount)
     return [
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(exact_amount(amount)).cast(SUM_TYPE).alias("sum_amount"),
+        held.cast(SUM_TYPE).alias("sum_amount"),
+        other.alias("other_amount"),
         F.count(amount).alias("n_amounts"),
     ]
 
 
-def finish_measures(n_rows: Column, sum_amount: Column, n_amounts: Column) -> list[Column]:
+def finish_measures(n_rows: Column, sum_amount: Column, other_amount: Column, n_amounts: Column) -> list[Column]:
     """total_transactions, total_amount and avg_transaction_amount from the parts."""
-    total = sum_amount.cast("double")
+    total = _together(sum_amount, other_amount)
     return [
         n_rows.cast("long").alias("total_transactions"),
         total.alias("total_amount"),
@@ -48,10 +68,9 @@ def finish_measures(n_rows: Column, sum_amount: Column, n_amounts: Column) -> li
 
 def kpi_measures(amount: Column) -> list[Column]:
     """Aggregate expressions for the three KPI columns in one pass."""
-    s = F.sum(exact_amount(amount))
-    n = F.count(amount)
+    total = total_amount(amount)
     return [
         F.count(F.lit(1)).alias("total_transactions"),
-        s.cast("double").alias("total_amount"),
-        (s.cast("double") / F.nullif(n, F.lit(0))).alias("avg_transaction_amount"),
+        total.alias("total_amount"),
+        (total / F.nullif(F.count(amount), F.lit(0))).alias("avg_transaction_amount"),
     ]

@@ -17,11 +17,14 @@ from bankpulse.schemas import POSITION, TRANSACTION_FIELDS
 
 # An event time given as text: date, 'T' or space, time, up to six fraction
 # digits, then an optional zone ('Z' or +hh:mm / -hh:mm).  No zone means UTC.
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 # Largest epoch-second count whose microsecond value fits in a signed 64-bit integer.
 MAX_EPOCH_SECONDS = 9_223_372_036_854
 
+# Follows the message's text where it is checked to be a single JSON value.
+END_MARKER = "~end~"
+
 # Characters JSON allows around values.
 JSON_BLANKS = " \t\n\r"
 
@@ -54,7 +57,15 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     extra = [c for c in (keep or []) if c not in POSITION]
     carried = [*POSITION, *extra, "raw_text"]
     text = messages.select(*POSITION, *extra, decode_payload(F.col("value")).alias("raw_text"))
-    with_variant = text.select(*carried, F.try_parse_json(F.col("raw_text")).alias("_v"))
+    # The parser stops at the end of the first value.  As the first of two array elements the
+    # text must be exactly one value, or the end marker is not the second.
+    listed = text.select(*carried, F.try_parse_json(
+        F.concat(F.lit("["), F.col("raw_text"), F.lit(f',"{END_MARKER}"]'))).alias("_list"))
+    with_variant = listed.select(
+        *carried,
+        F.when((F.try_variant_get("_list", "$[1]", "string") == END_MARKER)
+               & F.try_variant_get("_list", "$[2]", "variant").isNull(),
+               F.try_variant_get("_list", "$[0]", "variant")).alias("_v"))
 
     v = F.col("_v")
     ts_text = F.variant_get(v, "$.transaction_timestamp", "string")

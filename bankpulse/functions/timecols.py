@@ -15,9 +15,14 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def whole_division(value: Column, by: int) -> Column:
+    """``value / by`` rounded down, in integer arithmetic (a double would be off in far years)."""
+    return F.call_function("div", value - F.pmod(value, F.lit(by)), F.lit(by)).cast("long")
+
+
 def bucket_number(ts: Column, micros: int) -> Column:
     """Index of the half-open UTC bucket of ``micros`` length holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(micros)).cast("long")
+    return whole_division(F.unix_micros(ts), micros)
 
 
 def day_number(ts: Column) -> Column:
@@ -37,7 +42,7 @@ def date_text(date: Column) -> Column:
 
 def micros_text(micros: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' (UTC) of an instant given in epoch microseconds."""
-    days = F.floor(micros / F.lit(MICROS_PER_DAY))
+    days = whole_division(micros, MICROS_PER_DAY)
     rest = micros - days * F.lit(MICROS_PER_DAY)
     seconds = F.floor(rest / F.lit(MICROS_PER_SECOND)).cast("long")
     hh = F.lpad((seconds / 3600).cast("long").cast("string"), 2, "0")

@@ -103,7 +103,7 @@ def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS,
     aggregation): the enriched rows are produced once and each report keeps its
     own groups; ``grouping()`` tells the sets apart even when attribute texts
     are null.  Output columns: report, entity_id, attribute_1, attribute_2,
-    _bucket, n_rows, sum_amount, n_amounts.  ``with_total`` adds a bank-wide
+    _bucket, n_rows, sum_amount, other_amount, n_amounts.  ``with_total`` adds a bank-wide
     set per bucket, tagged ``total``.  Buckets are UTC days unless ``micros``
     gives another width.
     """
@@ -125,7 +125,7 @@ def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS,
         report = report.otherwise(F.lit(TOTAL_REPORT))
     return agg.select(
         report.alias("report"), entity.alias("entity_id"), a1.alias("attribute_1"),
-        a2.alias("attribute_2"), "_bucket", "n_rows", "sum_amount", "n_amounts",
+        a2.alias("attribute_2"), "_bucket", "n_rows", "sum_amount", "other_amount", "n_amounts",
     )
 
 
@@ -133,7 +133,7 @@ def finish_unified(parts: DataFrame, micros: int = tc.MICROS_PER_DAY) -> DataFra
     """Stacked report rows from additive parts (report, entity_id, attributes, _bucket)."""
     measured = parts.select(
         "report", "entity_id", "attribute_1", "attribute_2", "_bucket",
-        *finish_measures(F.col("n_rows"), F.col("sum_amount"), F.col("n_amounts")),
+        *finish_measures(F.col("n_rows"), F.col("sum_amount"), F.col("other_amount"), F.col("n_amounts")),
     )
     return measured.select(
         "report", "entity_id", "attribute_1", "attribute_2", *report_tail(F.col("_bucket"), micros)

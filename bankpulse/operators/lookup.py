@@ -14,6 +14,8 @@ transaction once per row (the reports then count it once per row).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,31 +27,18 @@ from bankpulse.sources.dimensions import Dimensions
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
-# Row counts already measured in this process, by plan identity and bound.
-_measured: dict[tuple[int, int], int] = {}
-
-
 def bounded_counts(sides: dict[str, DataFrame], max_rows: int) -> dict[str, int]:
     """Row count of each side, measured in one job.
 
     A plain grouped count: every task counts its own rows and only one number
     per task is shuffled, so measuring a large table never funnels its rows
-    into one task (a ``limit`` before the count would).  Counts are remembered
-    per plan for the life of the process.
+    into one task (a ``limit`` before the count would).
     """
-    keys = {name: (df.semanticHash(), max_rows) for name, df in sides.items()}
-    todo = {name: df for name, df in sides.items() if keys[name] not in _measured}
-    if todo:
-        parts = [
-            df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("side"), "n")
-            for name, df in todo.items()
-        ]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        for row in union.collect():
-            _measured[keys[row["side"]]] = row["n"]
-    return {name: _measured[keys[name]] for name in sides}
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("side"), "n")
+        for name, df in sides.items()
+    ]
+    return {row["side"]: row["n"] for row in reduce(DataFrame.unionByName, parts).collect()}
 
 
 def bounded_side(df: DataFrame, n_rows: int, max_rows: int) -> DataFrame:

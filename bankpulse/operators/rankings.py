@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
-from bankpulse.functions.measures import exact_amount
+from bankpulse.functions.measures import exact_amount, total_amount
 from bankpulse.operators.materialize import materialize
 
 TS = "transaction_timestamp"
@@ -97,7 +97,7 @@ def customer_lifetime(enriched: DataFrame) -> DataFrame:
     ts = F.col(TS)
     return enriched.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_transactions"),
-        F.sum(exact_amount(F.col("transaction_amount"))).cast("double").alias("total_amount"),
+        total_amount(F.col("transaction_amount")).alias("total_amount"),
         F.count_distinct("account_id").alias("n_accounts"),
         F.count_distinct(tc.day_number(ts)).alias("n_active_days"),
         F.min(ts).alias("first_time"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
-from bankpulse.functions.measures import exact_amount, kpi_measures
+from bankpulse.functions.measures import kpi_measures, total_amount
 from bankpulse.operators import approximate, kpis, lookup, rankings, robust, sequences
 from bankpulse.plans.context import Inputs
 from bankpulse.plans.oracle import (
@@ -56,7 +56,7 @@ def branch_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
     e = kpis.timed(Inputs(spark, folder).enriched())
     daily = e.groupBy("branch_id", tc.day_number(F.col(TS)).alias("_d")).agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(exact_amount(F.col("transaction_amount"))).cast("double").alias("total_amount"),
+        total_amount(F.col("transaction_amount")).alias("total_amount"),
     )
     w = Window.partitionBy("branch_id").orderBy("_d")
     return daily.select(
@@ -144,7 +144,7 @@ def hourly_account_alerts(rows: DataFrame, threshold: int = 20) -> DataFrame:
         rows.where(F.col(TS).isNotNull())
         .groupBy("account_id", hour.alias("_h"))
         .agg(F.count(F.lit(1)).alias("n_transactions"),
-             F.sum(exact_amount(F.col("transaction_amount"))).cast("double").alias("total_amount"))
+             total_amount(F.col("transaction_amount")).alias("total_amount"))
         .where(F.col("n_transactions") >= threshold)
     )
     return agg.select("account_id",
@@ -215,7 +215,7 @@ def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     parts = kpis.grouping_sets_parts(e, GRAINS, with_total=True)
     per_report = parts.groupBy("report", "_bucket").agg(
         F.sum("n_rows").alias("n_transactions"),
-        F.sum(F.col("sum_amount").cast("double")).alias("amount"))
+        F.sum(F.coalesce(F.col("sum_amount").cast("double") + F.col("other_amount"), F.col("sum_amount").cast("double"), F.col("other_amount"))).alias("amount"))
     # Each day has five rows here (four reports and the total): a window over
     # the day hands the total to every report row without a second pass.
     day = Window.partitionBy("_bucket")

@@ -11,28 +11,10 @@ from bankpulse.sources.tables import Tables
 
 
 class Inputs:
-    """Lazily built DataFrames over one tables folder.
+    """Lazily built DataFrames over one tables folder, as its files are when the job is called."""
 
-    ``Inputs(spark, folder)`` returns the instance already prepared for that
-    session and folder, so jobs run one after another share the loaded
-    lookups and their size checks instead of repeating them; the folder's
-    tables are treated as fixed while the session lives.
-    """
-
-    _prepared: dict[tuple[int, str, int], "Inputs"] = {}
-
-    def __new__(cls, spark: SparkSession, folder: str,
-                broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
-        key = (id(spark), folder.rstrip("/"), broadcast_max_rows)
-        found = cls._prepared.get(key)
-        if found is not None and found.spark is spark:
-            return found
-        obj = super().__new__(cls)
-        obj._init(spark, folder, broadcast_max_rows)
-        cls._prepared[key] = obj
-        return obj
-
-    def _init(self, spark: SparkSession, folder: str, broadcast_max_rows: int) -> None:
+    def __init__(self, spark: SparkSession, folder: str,
+                 broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
         self.spark = spark
         self.tables = Tables(spark, folder)
         self.broadcast_max_rows = broadcast_max_rows

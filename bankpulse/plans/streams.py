@@ -52,10 +52,10 @@ def report_schema(grain: Grain) -> str:
 
 def consume(spark: SparkSession, folder: str, topic_folder: str | None = None,
             grains: tuple[Grain, ...] = GRAINS, base: str | None = None,
-            time_limit_seconds: float = DEFAULT_TIME_LIMIT_SECONDS,
+            time_limit_seconds: float | None = None,
             watermark: str | None = "1 second",
             hot_accounts: DataFrame | None = None) -> KpiConsumer:
-    """Run the consumer until caught up or the time limit; the reports stay published.
+    """Run the consumer until caught up, or to a time limit if given; the reports stay published.
 
     ``hot_accounts`` (for example the heavy-hitter report over earlier records)
     salts those accounts in the account lookup when it is too large to broadcast.
@@ -109,7 +109,7 @@ def channel_hourly_kpis_stream(spark: SparkSession, folder: str, topic_folder: s
     consumer = KpiConsumer(spark, Lookups(load_dimensions(spark, folder)), f"{base}/reports",
                            f"{base}/checkpoint", (CHANNEL,), bucket_micros=tc.MICROS_PER_HOUR,
                            publish_views=False)
-    consumer.run_bounded(topic_stream(spark, folder, topic_folder))
+    consumer.run_bounded(topic_stream(spark, folder, topic_folder), None)
     return kpis.split_report(consumer.reports(), CHANNEL)
 
 

@@ -44,15 +44,21 @@ def read_topic_stream(
     folder: str,
     max_files_per_trigger: int | None = None,
     glob: str | None = None,
+    max_bytes_per_trigger: int = 64 << 30,
 ) -> DataFrame:
     """Stream the Parquet segment files of an archived topic, oldest file first.
 
+    A micro-batch takes at most ``max_bytes_per_trigger`` of files, or so many files if
+    ``max_files_per_trigger`` is given, so that a long backlog is committed in parts.
+
     Each file is read exactly once across restarts (the checkpoint of the query
     that consumes the stream records which files were seen).
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return _topic_columns(reader.parquet(folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,14 +60,33 @@ class IncrementalKpiTable:
         return self.table.read().select(*UNIFIED_REPORT_COLUMNS, "updated_batch")
 
 
+# How far an event time may lie after the broker's time.
+MAX_AHEAD = "1 day"
+
+
+def _is_ahead() -> Column:
+    ahead = F.col("transaction_timestamp") > F.col("timestamp") + F.expr(f"INTERVAL {MAX_AHEAD}")
+    return F.coalesce(ahead, F.lit(False))
+
+
+def future_dated(messages: DataFrame) -> DataFrame:
+    """Valid transactions whose event time lies more than ``MAX_AHEAD`` after their broker time."""
+    return parse_transactions(messages, keep=["timestamp"]).where(_is_ahead())
+
+
 def watermarked_daily_kpis(messages: DataFrame, lookups: Lookups, grain: Grain,
                            delay: str = "1 hour") -> DataFrame:
     """A grain's daily KPIs with bounded state: records later than ``delay`` are dropped.
 
     The day is an event-time window on the watermarked column, so Spark can
     finalise a day once the watermark passes its end and evict its state.
+
+    A record dated more than ``MAX_AHEAD`` after the broker received it has a wrong time.
+    It is left out before the watermark is taken, or it would make all later records late;
+    ``future_dated`` lists such records.
     """
-    tx = parse_transactions(messages).withWatermark("transaction_timestamp", delay)
+    tx = parse_transactions(messages, keep=["timestamp"]).where(~_is_ahead()).drop("timestamp")
+    tx = tx.withWatermark("transaction_timestamp", delay)
     e = kpis.timed(enrich(tx, lookups))
     agg = e.groupBy(*grain.group_columns, F.window("transaction_timestamp", "1 day").alias("_w")).agg(
         *kpi_measures(F.col("transaction_amount")))
