@@ -186,3 +186,22 @@ def late_arrival(transactions_with_time: DataFrame) -> DataFrame:
         F.count_if(lag_c >= day).alias("n_later"),
         (F.max(lag_c) / F.lit(float(tc.MICROS_PER_SECOND))).alias("max_lag_seconds"),
     )
+
+
+def consumer_lag(messages: DataFrame, progress: DataFrame) -> DataFrame:
+    """End of each partition, the consumer's newest completed offset there, and what is unread.
+
+    ``progress`` is reduced to one row per partition before it meets the topic.
+    """
+    done = progress.where(F.col("completed_at").isNotNull()).groupBy("partition").agg(
+        F.max("last_offset").alias("_done"))
+    unread = F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
+    end, consumed = F.max("offset") + 1, F.max("_done")
+    return messages.join(F.broadcast(done), "partition", "left").groupBy("partition").agg(
+        end.alias("end_offset"),
+        consumed.alias("consumed_offset"),
+        F.when(consumed.isNull(), end - F.min("offset"))
+        .otherwise(F.greatest(end - consumed - 1, F.lit(0))).alias("lag"),
+        F.count_if(unread).alias("n_unread"),
+        F.min(F.when(unread, F.col("timestamp"))).alias("oldest_unread_time"),
+    ).withColumn("partition", F.col("partition").cast("int"))

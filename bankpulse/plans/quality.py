@@ -60,6 +60,16 @@ def message_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.offset_audit(Inputs(spark, folder).messages)
 
 
+def consumer_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, how far the KPI consumer is behind the topic's end.
+
+    Only completed batches of ``consumer_progress`` count.  A partition without one is
+    unread from its first record on.
+    """
+    progress = spark.read.parquet(f"{folder}/consumer_progress.parquet")
+    return quality.consumer_lag(Inputs(spark, folder).messages, progress)
+
+
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day, how many records arrived within a minute, an hour, a day, or later."""
     i = Inputs(spark, folder)
@@ -143,6 +153,18 @@ SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset,
        count(*) FILTER (WHERE key IS NULL) AS n_null_key
 FROM transaction_messages GROUP BY "partition\""""
 
+CONSUMER_LAG_REPORT_SQL = """
+WITH done AS (
+  SELECT "partition", max(last_offset) AS consumed FROM consumer_progress
+  WHERE completed_at IS NOT NULL GROUP BY "partition"
+)
+SELECT m."partition", max(m."offset") + 1 AS end_offset, any_value(d.consumed) AS consumed_offset,
+       CASE WHEN any_value(d.consumed) IS NULL THEN max(m."offset") + 1 - min(m."offset")
+            ELSE greatest(max(m."offset") - any_value(d.consumed), 0) END AS lag,
+       count(*) FILTER (WHERE d.consumed IS NULL OR m."offset" > d.consumed) AS n_unread,
+       min(m."timestamp") FILTER (WHERE d.consumed IS NULL OR m."offset" > d.consumed) AS oldest_unread_time
+FROM transaction_messages m LEFT JOIN done d ON d."partition" = m."partition" GROUP BY m."partition""""
+
 LATE_ARRIVAL_PROFILE_SQL = with_messages("""
 , lags AS (
   SELECT CAST(transaction_timestamp AS DATE) AS event_day,
