@@ -163,7 +163,8 @@ SELECT m."partition", max(m."offset") + 1 AS end_offset, any_value(d.consumed) A
             ELSE greatest(max(m."offset") - any_value(d.consumed), 0) END AS lag,
        count(*) FILTER (WHERE d.consumed IS NULL OR m."offset" > d.consumed) AS n_unread,
        min(m."timestamp") FILTER (WHERE d.consumed IS NULL OR m."offset" > d.consumed) AS oldest_unread_time
-FROM transaction_messages m LEFT JOIN done d ON d."partition" = m."partition" GROUP BY m."partition""""
+FROM transaction_messages m LEFT JOIN done d ON d."partition" = m."partition" GROUP BY m."partition"
+"""
 
 LATE_ARRIVAL_PROFILE_SQL = with_messages("""
 , lags AS (
