@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 
 TABLES = ["transaction_messages", "account_dimension", "customer_dimension",
-          "branch_dimension", "channel_dimension"]
+          "branch_dimension", "channel_dimension", "consumer_progress"]
 
 
 def duck(folder: str, sql: str):
