@@ -28,9 +28,8 @@ def _fold(folds: int) -> Column:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text, encoded and decoded again: their number and digests of ids and decoded bytes."""
-    codec = BytePairCodec(spark)
-    ids = _documents(spark, folder).select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return ids.withColumn("decoded", codec.decode(F.col("ids"))).select(
+    both = _documents(spark, folder).select("doc_id", BytePairCodec(spark).round_trip(F.col("text")).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -101,22 +101,31 @@ class BytePairCodec:
         bound_batches(spark)
         shared = spark.sparkContext.broadcast(_read(rank_file or default_rank_file()))
 
-        @arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            encoding = _encoding(shared.value)
-            ids = [encode_text(encoding, text.as_py() or "") for text in texts]
+        def lists(ids: list[np.ndarray]) -> pa.Array:
             offsets = np.zeros(len(ids) + 1, np.int32)
             np.cumsum([len(x) for x in ids], out=offsets[1:])
             flat = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
+        @arrow_udf("array<int>")
+        def encode(texts: pa.Array) -> pa.Array:
+            encoding = _encoding(shared.value)
+            return lists([encode_text(encoding, text.as_py() or "") for text in texts])
+
+        @arrow_udf("ids array<int>, decoded binary")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            encoding = _encoding(shared.value)
+            ids = [encode_text(encoding, text.as_py() or "") for text in texts]
+            decoded = pa.array([encoding.decode_bytes(x.tolist()) for x in ids], pa.binary())
+            return pa.StructArray.from_arrays([lists(ids), decoded], ["ids", "decoded"])
+
         @arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
             encoding = _encoding(shared.value)
             return pa.array([encoding.decode_bytes(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else None for x in ids], pa.binary())
 
         # Declared so that Spark encodes once even where several columns use the ids.
-        self._encode, self._decode = encode.asNondeterministic(), decode
+        self._encode, self._decode, self._round_trip = encode.asNondeterministic(), decode, round_trip.asNondeterministic()
 
     def encode(self, text: Column) -> Column:
         """Token ids of the whole text, without special tokens; null and empty text have none."""
@@ -125,3 +134,10 @@ class BytePairCodec:
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for, which need not be valid UTF-8; null for null."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ids, as encode gives them, and decoded, the bytes that they stand for.
+
+        One Python worker does both, where decode(encode(text)) keeps two in memory.
+        """
+        return self._round_trip(F.coalesce(text, F.lit("")))

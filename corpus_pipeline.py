@@ -40,10 +40,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the text's own bytes."""
-    codec = BytePairCodec(spark)
-    ids = docs.select("doc_id", "lang", "source", "text", codec.encode(F.col("text")).alias("token_ids"))
-    whole = codec.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", whole.alias("decodes"))
+    both = docs.select("doc_id", "lang", "source", "text", BytePairCodec(spark).round_trip(F.col("text")).alias("both"))
+    whole = F.col("both.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return both.select(
+        "doc_id", "lang", "source", F.size("both.ids").alias("n_tokens"), F.col("both.ids").alias("token_ids"), whole.alias("decodes")
+    )
 
 
 STAGES = [

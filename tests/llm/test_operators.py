@@ -198,6 +198,8 @@ def test_tokens_are_those_of_the_whole_text(spark, docs, texts, none):
         assert row["ids"] == encoding.encode_ordinary(texts[i] or "")
         assert bytes(row["bytes"]) == (texts[i] or "").encode()
     assert none.select(codec.encode(F.col("text"))).count() == 0
+    both = ids.join(docs, "doc_id").withColumn("both", codec.round_trip(F.col("text")))
+    assert both.where((F.col("both.ids") != F.col("ids")) | (F.col("both.decoded") != codec.decode(F.col("ids")))).count() == 0
 
 
 @pytest.mark.parametrize("seed", range(5))
