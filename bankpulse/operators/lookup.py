@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankpulse.operators.materialize import materialize
 from bankpulse.schemas import ENRICHED_COLUMNS, POSITION, TRANSACTION_FIELDS
 from bankpulse.sources.dimensions import Dimensions
 
@@ -104,11 +105,15 @@ class Lookups:
         return self._counts[name] <= self.max_rows
 
     def key_set(self, name: str, key: str) -> DataFrame:
-        """Distinct non-null keys of one side as column ``_k`` (broadcast when the side is)."""
+        """Distinct non-null keys of one side as column ``_k`` (broadcast when the side is).
+
+        Keys joined by a shuffle are stored first: adaptive execution splits the
+        records of a hot key only where both sides of the join come straight from a shuffle.
+        """
         keys = self.side(name).select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         if self._counts[name] <= self.max_rows:
             return F.broadcast(keys)
-        return keys
+        return materialize(keys)
 
     @property
     def account(self) -> DataFrame:

@@ -13,24 +13,31 @@ from pyspark.sql import functions as F
 from bankpulse.functions import timecols as tc
 from bankpulse.functions.measures import exact_amount
 from bankpulse.operators.lookup import Lookups
+from bankpulse.operators.materialize import materialize
 from bankpulse.sources.dimensions import Dimensions
 
 
+def _account_keys(lookups: Lookups) -> DataFrame:
+    """Every account id once as ``_k``, flagged by whether any of its rows names a known owner.
+
+    One join to it instead of two on the same key leaves a hot account's records splittable.
+    """
+    owned = lookups.key_set("account_owner", "account_id").withColumn("_has_owner", F.lit(True))
+    known = lookups.key_set("account", "account_id").join(owned, "_k", "left")
+    return F.broadcast(known) if lookups.is_broadcast("account") else materialize(known)
+
+
 def unmatched_transactions(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     """Valid transactions the enrichment drops, with a flag per failed lookup."""
-    flags = {}
     out = transactions
-    for name, key, flag in (("account", "account_id", "_has_account"),
-                            ("account_owner", "account_id", "_has_owner"),
-                            ("branch", "branch_id", "_has_branch"),
-                            ("channel", "channel_id", "_has_channel")):
-        keys = lookups.key_set(name, key).withColumn(flag, F.lit(True))
+    for keys, key, flag in ((_account_keys(lookups), "account_id", "_has_account"),
+                            (lookups.key_set("branch", "branch_id"), "branch_id", "_has_branch"),
+                            (lookups.key_set("channel", "channel_id"), "channel_id", "_has_channel")):
+        keys = keys.withColumn(flag, F.lit(True))
         out = out.join(keys, out[key].cast("bigint") == keys["_k"], "left").drop("_k")
-        flags[flag] = F.coalesce(F.col(flag), F.lit(False))
-    no_account = ~flags["_has_account"]
-    no_branch = ~flags["_has_branch"]
-    no_channel = ~flags["_has_channel"]
-    no_customer = flags["_has_account"] & ~flags["_has_owner"]
+    no_account, no_branch, no_channel = (
+        F.col(flag).isNull() for flag in ("_has_account", "_has_branch", "_has_channel"))
+    no_customer = ~no_account & F.col("_has_owner").isNull()
     return out.select(
         "partition", "offset", "account_id", "branch_id", "channel_id", "transaction_amount",
         no_account.alias("no_account"), no_branch.alias("no_branch"),

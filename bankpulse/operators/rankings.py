@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
-from bankpulse.functions.measures import exact_amount, total_amount
+from bankpulse.functions.measures import exact_amount, finish_measures, partial_measures, total_amount
 from bankpulse.operators.materialize import materialize
 
 TS = "transaction_timestamp"
@@ -120,10 +120,10 @@ def branch_weekday_profile(enriched: DataFrame, as_of=None) -> DataFrame:
     timed = enriched.where(F.col(TS).isNotNull())
     if as_of is not None:
         timed = timed.where(F.col(TS) <= as_of)
-    d = materialize(timed.select("branch_id", "transaction_amount", tc.day_number(F.col(TS)).alias("_d")))
-    per = d.groupBy("branch_id", _iso_weekday(F.col("_d")).alias("weekday")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.coalesce(F.sum(exact_amount(F.col("transaction_amount"))), F.lit(0)).cast("double").alias("_amt"))
+    d = materialize(timed.groupBy("branch_id", tc.day_number(F.col(TS)).alias("_d")).agg(
+        *partial_measures(F.col("transaction_amount"))))
+    per = d.groupBy("branch_id", _iso_weekday(F.col("_d")).alias("weekday")).agg(*finish_measures(
+        *(F.sum(part) for part in ("n_rows", "sum_amount", "other_amount", "n_amounts"))))
     # One row per day of the range (bounded by the calendar, not by the data volume).
     days = d.agg(F.min("_d").alias("_lo"), F.max("_d").alias("_hi")).select(
         F.explode(F.sequence("_lo", "_hi")).alias("_d"))
@@ -131,8 +131,8 @@ def branch_weekday_profile(enriched: DataFrame, as_of=None) -> DataFrame:
         F.count(F.lit(1)).alias("n_days"))
     return per.join(F.broadcast(weekdays), "weekday").select(
         "branch_id", "weekday", F.col("n_days").cast("long"),
-        (F.col("_n") / F.col("n_days")).alias("avg_transactions"),
-        (F.col("_amt") / F.col("n_days")).alias("avg_amount"),
+        (F.col("total_transactions") / F.col("n_days")).alias("avg_transactions"),
+        (F.coalesce("total_amount", F.lit(0.0)) / F.col("n_days")).alias("avg_amount"),
     )
 
 
@@ -150,7 +150,7 @@ def activity_drop(enriched: DataFrame, key: str = "customer_id", period_days: in
     timed = enriched.where(F.col(TS).isNotNull())
     if as_of is not None:
         timed = timed.where(F.col(TS) <= as_of)
-    d = materialize(timed.select(key, tc.day_number(F.col(TS)).alias("_d")))
+    d = materialize(timed.groupBy(key, tc.day_number(F.col(TS)).alias("_d")).agg(F.count(F.lit(1)).alias("_n")))
     bounds = d.agg(F.min("_d").alias("_first"), F.max("_d").alias("_last"))
     last = bounds.select("_last").scalar()
     first = bounds.select("_first").scalar()
@@ -158,8 +158,8 @@ def activity_drop(enriched: DataFrame, key: str = "customer_id", period_days: in
     prior_start = F.greatest(first, recent_start - history_periods * period_days)
     prior_days = recent_start - prior_start
     counts = d.groupBy(key).agg(
-        F.count_if(F.col("_d") >= recent_start).alias("recent"),
-        F.count_if((F.col("_d") < recent_start) & (F.col("_d") >= prior_start)).alias("_prior"))
+        F.sum(F.when(F.col("_d") >= recent_start, F.col("_n")).otherwise(0)).alias("recent"),
+        F.sum(F.when((F.col("_d") < recent_start) & (F.col("_d") >= prior_start), F.col("_n")).otherwise(0)).alias("_prior"))
     rate = F.when(prior_days > 0, F.col("_prior") * F.lit(float(period_days)) / prior_days)
     return counts.select(key, rate.alias("prior_rate"), F.col("recent").cast("long").alias("recent_count")).where(
         (F.col("prior_rate") >= min_prior) & (F.col("recent_count") <= F.lit(ratio) * F.col("prior_rate"))

@@ -73,13 +73,15 @@ def mad_outliers(rows: DataFrame, key: str = "account_id", threshold: float = 5.
     """Rows whose amount is more than ``threshold`` MADs from their entity's median.
 
     Entities with fewer than ``min_rows`` amounts, or a zero MAD, flag nothing.
+    Medians and joined rows are stored between the steps, so that adaptive
+    execution can split the records of a hot entity in each join.
     """
     amt = F.col("transaction_amount")
     r = materialize(rows.where(amt.isNotNull()).select("partition", "offset", key, "transaction_amount"))
-    centre = exact_median(r, key, "transaction_amount").where(F.col("n") >= min_rows).select(
-        key, F.col("median").alias("account_median"))
-    dev = r.join(centre, key).withColumn("_dev", F.abs(amt - F.col("account_median")))
-    spread = exact_median(dev, key, "_dev").select(key, F.col("median").alias("_mad"))
+    centre = materialize(exact_median(r, key, "transaction_amount").where(F.col("n") >= min_rows).select(
+        key, F.col("median").alias("account_median")))
+    dev = materialize(r.join(centre, key).withColumn("_dev", F.abs(amt - F.col("account_median"))))
+    spread = materialize(exact_median(dev, key, "_dev").select(key, F.col("median").alias("_mad")))
     flagged = dev.join(spread, key).where(
         (F.col("_mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("_mad")))
     return flagged.select(

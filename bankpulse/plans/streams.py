@@ -163,11 +163,11 @@ def transaction_landing_ingest(spark: SparkSession, folder: str, topic_folder: s
 
 
 def transaction_file_replay(spark: SparkSession, folder: str, base: str | None = None,
-                            n_files: int = 4) -> DataFrame:
+                            n_files: int | None = None, max_files_per_trigger: int = 1_000) -> DataFrame:
     """Write the topic as replay files, stream them through the parser, return what landed."""
     base = base or run_folder(spark, "transaction_file_replay")
     write_replay_files(Tables(spark, folder).messages, f"{base}/replay", n_files)
-    stream = read_replay_stream(spark, f"{base}/replay", max_files_per_trigger=1)
+    stream = read_replay_stream(spark, f"{base}/replay", max_files_per_trigger=max_files_per_trigger)
     q = landing.land_transactions(stream, f"{base}/landed", f"{base}/quarantine", f"{base}/checkpoint")
     q.awaitTermination()
     return landing.read_landed(spark, f"{base}/landed").drop("ingest_time")

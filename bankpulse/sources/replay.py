@@ -25,9 +25,10 @@ def replay_lines(messages: DataFrame) -> DataFrame:
         .alias("value"))
 
 
-def write_replay_files(messages: DataFrame, folder: str, n_files: int = 4) -> None:
-    """Append the records to ``folder`` as ``n_files`` text files."""
-    replay_lines(messages).repartition(n_files).write.mode("append").text(folder)
+def write_replay_files(messages: DataFrame, folder: str, n_files: int | None = None) -> None:
+    """Append the records to ``folder`` as text files: ``n_files``, or one from every task that reads the topic."""
+    lines = replay_lines(messages)
+    (lines.repartition(n_files) if n_files else lines).write.mode("append").text(folder)
 
 
 def read_replay_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

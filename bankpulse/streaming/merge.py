@@ -57,12 +57,18 @@ class VersionedTable:
         return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in self.keys])
 
     def upsert(self, changed: DataFrame, version: int) -> None:
-        """Replace the rows of ``changed`` keys (null-safe key match) and commit ``version``."""
+        """Replace the rows of ``changed`` keys (null-safe key match) and commit ``version``.
+
+        ``changed`` is read twice, so it is kept meanwhile: a stream would otherwise
+        run its aggregation twice per batch.
+        """
+        changed = changed.persist()
         prev = self.committed_before(version)
         current = self.read(prev) if prev is not None else self.spark.createDataFrame([], self.schema)
         kept = current.join(changed, self._same_key(current, changed), "left_anti")
         new = kept.unionByName(changed.select(*self.schema.fieldNames()))
         new.write.mode("overwrite").parquet(self.version_path(version))
+        changed.unpersist()
         self.spark.createDataFrame([(int(version),)], "version bigint").select(
             "version", F.current_timestamp().alias("committed_at")
         ).write.mode("append").parquet(self.commits_path)

@@ -20,7 +20,7 @@ def test_jvm_only_no_cartesian(spark, sf01, fn):
 
 def test_scan_reads_only_needed_columns(spark, sf01):
     text = plan_text(reports.branch_daily_kpis(spark, sf01))
-    assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in text or "value" in text
+    assert "value:binary" in text
     assert "key:binary" not in text and "topic:string" not in text
 
 

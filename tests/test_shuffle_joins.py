@@ -47,6 +47,29 @@ def test_plan_uses_shuffle_join(spark, no_broadcast):
     assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
 
 
+def test_hot_account_is_split(spark, sf01):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    inputs = Inputs(spark, sf01, broadcast_max_rows=0)
+    keys = inputs.lookups.key_set("account_owner", "account_id")
+    facts = inputs.transactions()
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        kept = facts.join(keys, facts["account_id"].cast("bigint") == keys["_k"], "left_semi").select("offset")
+        kept.collect()
+        text = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "skew=true" in text
+
+
 def test_salted_account_join_same(spark, odd):
     from bankpulse.operators.approximate import heavy_hitters
     from bankpulse.sources.dimensions import load_dimensions
