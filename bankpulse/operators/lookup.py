@@ -28,7 +28,7 @@ from bankpulse.sources.dimensions import Dimensions
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
-def bounded_counts(sides: dict[str, DataFrame], max_rows: int) -> dict[str, int]:
+def bounded_counts(sides: dict[str, DataFrame]) -> dict[str, int]:
     """Row count of each side, measured in one job.
 
     A plain grouped count: every task counts its own rows and only one number
@@ -95,7 +95,7 @@ class Lookups:
     def side(self, name: str) -> DataFrame:
         if self._sides is None:
             raw = self._raw_sides()
-            counts = bounded_counts(raw, self.max_rows)
+            counts = bounded_counts(raw)
             self._counts = counts
             self._sides = {k: bounded_side(v, counts[k], self.max_rows) for k, v in raw.items()}
         return self._sides[name]
@@ -173,21 +173,28 @@ def join_customer(with_accounts: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+#: Slots that hot keys are told apart by; the most rows of the list that is broadcast.
+HOT_SLOTS = 1 << 16
+
+
 def salted_key_join(facts: DataFrame, side: DataFrame, key: str, hot_keys: DataFrame,
                     buckets: int) -> DataFrame:
     """Inner equi-join on ``key`` with the ``hot_keys`` spread over ``buckets`` salts.
 
     A hot key's fact rows get a salt from a hash of their topic position; its
-    lookup rows are copied once per salt.  Other keys keep salt 0, so only the
-    hot keys' lookup rows are copied.  ``hot_keys`` must be small (a
-    heavy-hitter list holds at most 1/share keys) and is broadcast.
+    lookup rows are copied once per salt.  Other keys keep salt 0.  Hot keys are
+    told by their hash modulo ``HOT_SLOTS``, so the list that is broadcast stays
+    small however many keys are named; the few keys that share a hot one's slot
+    are salted too, which changes no result.
     """
-    hot = F.broadcast(hot_keys.select(F.col(key).cast("bigint").alias("_hk")).distinct()
-                      .withColumn("_hot", F.lit(True)))
-    f = facts.join(hot, facts[key].cast("bigint") == hot["_hk"], "left").drop("_hk")
+    def slot(column):
+        return F.pmod(F.xxhash64(column.cast("bigint")), F.lit(HOT_SLOTS))
+
+    hot = F.broadcast(hot_keys.select(slot(F.col(key)).alias("_hk")).distinct().withColumn("_hot", F.lit(True)))
+    f = facts.join(hot, slot(facts[key]) == hot["_hk"], "left").drop("_hk")
     f = f.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("partition", "offset"),
                                                           F.lit(buckets))).otherwise(F.lit(0)))
-    s = side.join(hot, side[key] == hot["_hk"], "left").drop("_hk")
+    s = side.join(hot, slot(side[key]) == hot["_hk"], "left").drop("_hk")
     s = s.withColumn("_salt", F.explode(
         F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     )).drop("_hot").withColumnRenamed(key, "_k")
@@ -195,18 +202,10 @@ def salted_key_join(facts: DataFrame, side: DataFrame, key: str, hot_keys: DataF
     return joined.drop("_k", "_salt")
 
 
-# A hot-key list is broadcast; longer lists are refused rather than broadcast blindly.
-MAX_HOT_KEYS = 10_000
-
-
 def _account_join(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     side = lookups.account_owner
     if lookups.hot_accounts is not None and not lookups.is_broadcast("account_owner"):
-        hot = lookups.hot_accounts.select("account_id")
-        n_hot = bounded_counts({"hot_accounts": hot}, MAX_HOT_KEYS)["hot_accounts"]
-        if n_hot > MAX_HOT_KEYS:
-            raise ValueError(f"hot_accounts holds more than {MAX_HOT_KEYS} keys; pass heavy hitters only")
-        return salted_key_join(transactions, side, "account_id", hot, lookups.salt_buckets)
+        return salted_key_join(transactions, side, "account_id", lookups.hot_accounts, lookups.salt_buckets)
     return _key_join(transactions, side, "account_id")
 
 
@@ -218,6 +217,15 @@ def enrich(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     return out.select(*ENRICHED_COLUMNS)
 
 
+def known(rows: DataFrame, lookups: Lookups, *sides: str) -> DataFrame:
+    """Rows whose key exists in every named side, each exactly once."""
+    for name in sides:
+        key = "account_id" if name == "account_owner" else f"{name}_id"
+        keys = lookups.key_set(name, key)
+        rows = rows.join(keys, rows[key].cast("bigint") == keys["_k"], "left_semi")
+    return rows
+
+
 def enrichable(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     """Transactions that survive all four lookups, each exactly once.
 
@@ -225,9 +233,4 @@ def enrichable(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     stored on several dimension rows, so jobs that only need the transaction
     columns avoid both the repetition and a later de-duplication shuffle.
     """
-    out = transactions
-    for name, key in (("account_owner", "account_id"), ("branch", "branch_id"),
-                      ("channel", "channel_id")):
-        keys = lookups.key_set(name, key)
-        out = out.join(keys, out[key].cast("bigint") == keys["_k"], "left_semi")
-    return out
+    return known(transactions, lookups, "account_owner", "branch", "channel")

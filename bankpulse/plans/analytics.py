@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
 from bankpulse.functions.measures import kpi_measures, total_amount
-from bankpulse.operators import approximate, kpis, lookup, rankings, robust, sequences
+from bankpulse.operators import alerts, approximate, kpis, lookup, rankings, robust, sequences
 from bankpulse.plans.context import Inputs
 from bankpulse.plans.oracle import (
     POSITIONS_CTE,
@@ -137,40 +137,16 @@ def channel_hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.hourly_kpis(Inputs(spark, folder).enriched(), CHANNEL)
 
 
-def hourly_account_alerts(rows: DataFrame, threshold: int = 20) -> DataFrame:
-    """Accounts with at least ``threshold`` transactions in one UTC hour."""
-    hour = tc.bucket_number(F.col(TS), tc.MICROS_PER_HOUR)
-    agg = (
-        rows.where(F.col(TS).isNotNull())
-        .groupBy("account_id", hour.alias("_h"))
-        .agg(F.count(F.lit(1)).alias("n_transactions"),
-             total_amount(F.col("transaction_amount")).alias("total_amount"))
-        .where(F.col("n_transactions") >= threshold)
-    )
-    return agg.select("account_id",
-                      F.timestamp_micros(F.col("_h") * F.lit(tc.MICROS_PER_HOUR)).alias("window_start"),
-                      "n_transactions", "total_amount")
-
-
 def high_frequency_account_alerts(spark: SparkSession, folder: str, threshold: int = 20) -> DataFrame:
     """Accounts with at least ``threshold`` transactions in one UTC hour."""
-    return hourly_account_alerts(_enrichable(Inputs(spark, folder)), threshold)
+    i = Inputs(spark, folder)
+    return lookup.known(alerts.busy_hours(i.transactions(), i.lookups, threshold), i.lookups, "account_owner")
 
 
 def large_transaction_alerts(spark: SparkSession, folder: str, limit: float = 10_000.0) -> DataFrame:
     """Enriched transactions with |amount| at least ``limit``, once per record."""
     i = Inputs(spark, folder)
-    big = _enrichable(i).where(F.abs(F.col("transaction_amount")) >= F.lit(limit))
-    owners = i.lookups.side("account_owner").groupBy("account_id").agg(
-        F.min("customer_id").alias("customer_id"))
-    if i.lookups.is_broadcast("account_owner"):
-        owners = F.broadcast(owners)
-    owners = owners.withColumnRenamed("account_id", "_k")
-    with_owner = big.join(owners, big["account_id"].cast("bigint") == owners["_k"]).drop("_k")
-    channels = i.lookups.channel.select(F.col("channel_id").alias("_c"), "channel_name")
-    out = with_owner.join(channels, with_owner["channel_id"].cast("bigint") == channels["_c"])
-    return out.select("partition", "offset", "transaction_id", "account_id", "customer_id",
-                      "branch_id", "channel_name", TS, "transaction_amount")
+    return alerts.large_transactions(i.transactions(), i.lookups, limit)
 
 
 def transaction_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:

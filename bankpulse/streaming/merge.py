@@ -1,30 +1,44 @@
 """A keyed table kept current by upserting the rows each micro-batch changed.
 
-Each batch produces a new version: the previous version without the changed
-keys, plus the changed rows stamped with the batch number.  Versions live in
-``v=<batch>`` folders and a commit log records finished ones, so readers
-always see a complete version, and a batch retried after a failure rebuilds
-the same version from the same predecessor.
+The table is stored in parts (days, for the reports).  A batch writes new files
+only for the parts that its rows belong to, as version ``v=<batch>`` of them; all
+other parts keep their files.  A commit log records which version of which part
+is finished, so readers always see whole batches, and a batch retried after a
+failure rebuilds the same version from the same predecessor.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = "version bigint, committed_at timestamp"
+from bankpulse.workspace import Superseded
+
+COMMIT_SCHEMA = "version bigint, part string, committed_at timestamp"
 
 
 @dataclass
 class VersionedTable:
+    """``part`` is a SQL expression over the keys that names a row's part; without it the table has one part.
+
+    Replaced versions that this object wrote are removed once ``keep`` newer ones
+    of the same part exist.  A DataFrame from ``read`` can be used until then.
+    """
+
     spark: SparkSession
     base: str
     keys: list[str]
     schema: T.StructType
+    part: str | None = None
+    keep: int = 10
+    _old: Superseded = field(init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        self._old = Superseded(self.spark, self.keep)
 
     def version_path(self, version: int) -> str:
         return f"{self.base}/versions/v={version:012d}"
@@ -36,22 +50,21 @@ class VersionedTable:
     def ensure(self) -> None:
         self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
 
-    def committed_before(self, version: int) -> int | None:
-        """Newest committed version older than ``version``."""
-        return (
-            self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-            .where(F.col("version") < version).agg(F.max("version")).first()[0]
-        )
+    def part_paths(self, before: int | None = None) -> dict[str, str]:
+        """Folder of every part's newest committed version (older than ``before``, if given)."""
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        if before is not None:
+            log = log.where(F.col("version") < before)
+        newest = log.groupBy("part").agg(F.max("version").alias("version")).collect()
+        return {row.part: f"{self.version_path(row.version)}/_part={row.part}" for row in newest}
 
-    def latest(self) -> int | None:
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).agg(
-            F.max("version")).first()[0]
+    def read(self) -> DataFrame:
+        return self._read(list(self.part_paths().values()))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest() if version is None else version
-        if v is None:
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(v))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _same_key(self, left: DataFrame, right: DataFrame) -> Column:
         return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in self.keys])
@@ -62,13 +75,18 @@ class VersionedTable:
         ``changed`` is read twice, so it is kept meanwhile: a stream would otherwise
         run its aggregation twice per batch.
         """
-        changed = changed.persist()
-        prev = self.committed_before(version)
-        current = self.read(prev) if prev is not None else self.spark.createDataFrame([], self.schema)
-        kept = current.join(changed, self._same_key(current, changed), "left_anti")
-        new = kept.unionByName(changed.select(*self.schema.fieldNames()))
-        new.write.mode("overwrite").parquet(self.version_path(version))
+        part = F.coalesce(F.expr(self.part or "'all'"), F.lit("none"))
+        changed = changed.select(*self.schema.fieldNames()).persist()
+        touched = [row[0] for row in changed.select(part).distinct().collect()]
+        if touched:
+            earlier = self.part_paths(before=version)
+            current = self._read([earlier[p] for p in touched if p in earlier])
+            kept = current.join(changed, self._same_key(current, changed), "left_anti")
+            rows = kept.unionByName(changed).withColumn("_part", part)
+            rows.hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(self.version_path(version))
+            self.spark.createDataFrame([(int(version), p) for p in touched], "version bigint, part string").select(
+                "version", "part", F.current_timestamp().alias("committed_at")
+            ).coalesce(1).write.mode("append").parquet(self.commits_path)
+            for p in touched:
+                self._old.add(p, f"{self.version_path(version)}/_part={p}")
         changed.unpersist()
-        self.spark.createDataFrame([(int(version),)], "version bigint").select(
-            "version", F.current_timestamp().alias("committed_at")
-        ).write.mode("append").parquet(self.commits_path)

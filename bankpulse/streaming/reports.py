@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from bankpulse.streaming.consumer import UNIFIED_SCHEMA, running_report_parts
 from bankpulse.streaming.merge import VersionedTable
 
 REPORT_KEYS = ["report", "entity_id", "attribute_1", "attribute_2", "start_time"]
+#: Day of a report row: the part of the stored table that holds it.
+DAY = "substring_index(start_time, ' ', 1)"
 MERGED_SCHEMA = T.StructType(UNIFIED_SCHEMA.fields + [T.StructField("updated_batch", T.LongType())])
 
 
@@ -36,9 +39,9 @@ class IncrementalKpiTable:
     checkpoint: str
     grains: tuple[Grain, ...] = GRAINS
 
-    @property
+    @cached_property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.base}/table", REPORT_KEYS, MERGED_SCHEMA)
+        return VersionedTable(self.spark, f"{self.base}/table", REPORT_KEYS, MERGED_SCHEMA, DAY)
 
     def _merge(self, parts: DataFrame, batch_id: int) -> None:
         changed = kpis.finish_unified(parts).withColumn("updated_batch", F.lit(batch_id).cast("long"))
@@ -105,10 +108,10 @@ class WatermarkedKpiTable:
     grain: Grain
     delay: str = "1 hour"
 
-    @property
+    @cached_property
     def table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.base}/table", [*self.grain.group_columns, "start_time"],
-                              self._schema)
+                              self._schema, DAY)
 
     @property
     def _schema(self) -> T.StructType:
@@ -136,4 +139,3 @@ class WatermarkedKpiTable:
 
     def read(self) -> DataFrame:
         return self.table.read()
-

@@ -4,6 +4,7 @@ import os
 import uuid
 
 from bankpulse.__main__ import main
+from bankpulse.streaming.__main__ import main as follow
 
 
 def test_cli_writes_job_output(spark, scratch, sf001):
@@ -12,3 +13,18 @@ def test_cli_writes_job_output(spark, scratch, sf001):
     written = spark.read.parquet(out)
     assert written.columns[:2] == ["channel_id", "channel_name"]
     assert written.count() > 0
+
+
+def test_second_streaming_run_goes_on_from_the_first(spark, scratch, sf001):
+    base = os.path.join(scratch, f"cli-{uuid.uuid4().hex}")
+    messages = spark.read.parquet(os.path.join(sf001, "transaction_messages.parquet"))
+    arguments = ["reports", sf001, f"{base}/out", "--files", f"{base}/topic", "--time-limit", "300"]
+    totals = []
+    for half in range(2):
+        messages.where(messages["offset"] % 2 == half).write.mode("append").parquet(f"{base}/topic")
+        reports = follow(arguments)
+        totals.append(reports.where("report = 'branch'").selectExpr("sum(total_transactions)").first()[0])
+    main(["reports.branch_daily_kpis", sf001, f"{base}/batch"])
+    assert 0 < totals[0] < totals[1]
+    assert totals[1] == spark.read.parquet(f"{base}/batch").selectExpr("sum(total_transactions)").first()[0]
+    assert len(os.listdir(f"{base}/out/csv")) == 2

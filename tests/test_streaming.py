@@ -174,6 +174,63 @@ def test_bounded_run_reports_cover_same_records(spark, scratch, odd):
     from bankpulse.sources.dimensions import load_dimensions
     consumer = KpiConsumer(spark, Lookups(load_dimensions(spark, odd)), f"{base}/reports", f"{base}/checkpoint")
     consumer.run_bounded(read_topic_stream(spark, topic, 1), time_limit_seconds=3)
+    assert consumer.reports().count() > 0
     per_day = consumer.reports().groupBy("report", "start_time").agg(F.sum("total_transactions").alias("n"))
     spread = per_day.groupBy("start_time").agg(F.count_distinct("n").alias("k"), F.count("*").alias("r"))
     assert spread.where((F.col("k") != 1) | (F.col("r") != 4)).count() == 0
+
+
+def _topic_in_files(spark, folder, topic, files=3):
+    messages = spark.read.parquet(os.path.join(folder, "transaction_messages.parquet"))
+    for number in range(files):
+        messages.where(F.pmod(F.col("offset"), F.lit(files)) == number).coalesce(1).write.mode("append").parquet(topic)
+
+
+def test_upsert_rewrites_only_touched_parts_and_removes_old_versions(spark, scratch):
+    from bankpulse.streaming.merge import VersionedTable
+
+    table = VersionedTable(spark, os.path.join(scratch, f"parts-{uuid.uuid4().hex}"), ["day", "k"],
+                           spark.createDataFrame([], "day string, k int, v int").schema, "day", keep=2)
+    table.ensure()
+    table.upsert(spark.createDataFrame([("d1", 1, 0), ("d2", 1, 0), (None, 1, 0)], table.schema), 0)
+    first = table.part_paths()
+    for version in range(1, 5):
+        table.upsert(spark.createDataFrame([("d2", 1, version), ("d2", version + 1, 0)], table.schema), version)
+    table.upsert(spark.createDataFrame([], table.schema), 5)
+    last = table.part_paths()
+    assert last["d1"] == first["d1"] and last["none"] == first["none"] and last["d2"] != first["d2"]
+    assert not os.path.exists(first["d2"]) and os.path.exists(first["d1"])
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(
+        [("d1", 1, 0), (None, 1, 0), ("d2", 1, 4), *(("d2", k, 0) for k in range(2, 6))], key=str)
+
+
+def test_consumer_keeps_newest_snapshots(spark, scratch):
+    from bankpulse.operators import kpis
+    from bankpulse.plans.context import Inputs
+    from bankpulse.schemas import GRAINS
+    from bankpulse.streaming.consumer import SnapshotStore
+
+    store = SnapshotStore(spark, os.path.join(scratch, f"snap-{uuid.uuid4().hex}"), publish_views=False, keep=2)
+    store.ensure()
+    parts = kpis.grouping_sets_parts(Inputs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).enriched(), GRAINS)
+    for batch in range(4):
+        store.write_batch(parts, batch)
+    assert [os.path.exists(store.snapshot_path(batch)) for batch in range(4)] == [False, False, True, True]
+    assert store.read().count() > 0
+
+
+def test_streamed_alerts_equal_batch(spark, scratch, sf01):
+    from bankpulse.plans import analytics
+    from bankpulse.sources.dimensions import load_dimensions
+    from bankpulse.streaming.alerts import BusyAccounts, LargeTransactions
+
+    base = os.path.join(scratch, f"alerts-{uuid.uuid4().hex}")
+    _topic_in_files(spark, sf01, f"{base}/topic")
+    lookups = Lookups(load_dimensions(spark, sf01))
+    busy = BusyAccounts(spark, lookups, f"{base}/busy", f"{base}/busy-checkpoint", threshold=2)
+    large = LargeTransactions(spark, lookups, f"{base}/large", f"{base}/large-checkpoint", limit=500)
+    for alerts, batch in ((busy, analytics.high_frequency_account_alerts(spark, sf01, 2)),
+                          (large, analytics.large_transaction_alerts(spark, sf01, 500))):
+        alerts.start(read_topic_stream(spark, f"{base}/topic", 1)).awaitTermination()
+        want = sorted(map(tuple, batch.collect()), key=str)
+        assert want and sorted(map(tuple, alerts.read().collect()), key=str) == want
