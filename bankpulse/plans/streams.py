@@ -25,6 +25,7 @@ from bankpulse.sources.replay import read_replay_stream, write_replay_files
 from bankpulse.sources.tables import TOPIC_TABLE, Tables
 from bankpulse.sources.topic import read_topic_stream
 from bankpulse.streaming import landing
+from bankpulse.streaming.alerts import BusyAccounts, LargeTransactions
 from bankpulse.streaming.consumer import DEFAULT_TIME_LIMIT_SECONDS, KpiConsumer
 from bankpulse.streaming.reports import IncrementalKpiTable, WatermarkedKpiTable
 from bankpulse.workspace import run_folder
@@ -197,6 +198,24 @@ def late_data_watermark_kpis(spark: SparkSession, folder: str, topic_folder: str
     return table.read()
 
 
+def live_busy_accounts(spark: SparkSession, folder: str, topic_folder: str | None = None,
+                       base: str | None = None, threshold: int = 20) -> DataFrame:
+    """Accounts with at least ``threshold`` transactions in an hour, as the stream keeps them."""
+    base = base or run_folder(spark, "live_busy_accounts")
+    alerts = BusyAccounts(spark, Lookups(load_dimensions(spark, folder)), f"{base}/alerts", f"{base}/checkpoint", threshold)
+    alerts.start(topic_stream(spark, folder, topic_folder)).awaitTermination()
+    return alerts.read()
+
+
+def live_large_transactions(spark: SparkSession, folder: str, topic_folder: str | None = None,
+                            base: str | None = None, limit: float = 10_000.0) -> DataFrame:
+    """Transactions of at least ``limit``, as the stream finds them."""
+    base = base or run_folder(spark, "live_large_transactions")
+    alerts = LargeTransactions(spark, Lookups(load_dimensions(spark, folder)), f"{base}/alerts", f"{base}/checkpoint", limit)
+    alerts.start(topic_stream(spark, folder, topic_folder)).awaitTermination()
+    return alerts.read()
+
+
 # Every record, unchanged, in its position.
 TRANSACTION_STREAM_SOURCE_SQL = """SELECT value, "partition", "offset", "timestamp"
 FROM transaction_messages"""
