@@ -3,8 +3,8 @@
     python -m bankpulse reports.branch_daily_kpis /data/bank /out/branch_daily
 
 The job is named as ``<module>.<function>`` of :mod:`bankpulse.plans`; it gets the
-session and the tables folder, and its DataFrame is written to the output path
-(replacing earlier output).
+session and the tables folder, and its DataFrame is written to the output path,
+which must not exist yet.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"bankpulse.plans.{module_name}"), function_name)
     spark = SparkSession.builder.appName(f"bankpulse {args.job}").getOrCreate()
-    job(spark, args.tables).write.mode("overwrite").parquet(args.output)
+    job(spark, args.tables).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -26,11 +26,11 @@ def transaction_parse(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_message_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every rejected record with its reason, the mistyped fields and its text.
 
-    The records are written to the quarantine table ``out`` (replacing earlier
-    output; a fresh folder under the shared folder by default) and read back.
+    The records are written to the quarantine table ``out`` (a folder that does
+    not exist yet, by default under the shared folder) and read back.
     """
     path = out or f"{run_folder(spark, 'malformed_message_quarantine')}/quarantine"
-    quarantine(Tables(spark, folder).messages).write.mode("overwrite").parquet(path)
+    quarantine(Tables(spark, folder).messages).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -34,7 +34,7 @@ def dimension_load_validate(spark: SparkSession, folder: str, out: str | None =
     to drop rows.
     """
     path = out or f"{run_folder(spark, 'dimension_load_validate')}/issues"
-    quality.key_issues(Inputs(spark, folder).dims).write.mode("overwrite").parquet(path)
+    quality.key_issues(Inputs(spark, folder).dims).write.parquet(path)
     return spark.read.parquet(path)
 
 

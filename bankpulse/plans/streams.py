@@ -13,19 +13,23 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
 from bankpulse.operators import kpis
 from bankpulse.plans.oracle import MESSAGES_CTE
 from bankpulse.operators.lookup import Lookups
 from bankpulse.plans.exports import export_report
+from bankpulse.plans.analytics import HIGH_FREQUENCY_ACCOUNT_ALERTS_SQL, LARGE_TRANSACTION_ALERTS_SQL
+from bankpulse.plans.reports import KPI_GROUPING_SETS_SQL
 from bankpulse.schemas import ACCOUNT, BRANCH, CHANNEL, CUSTOMER, GRAINS, Grain
+from bankpulse.sinks.csv import read_csv
 from bankpulse.sources.dimensions import load_dimensions
 from bankpulse.sources.replay import read_replay_stream, write_replay_files
 from bankpulse.sources.tables import TOPIC_TABLE, Tables
 from bankpulse.sources.topic import read_topic_stream
 from bankpulse.streaming import landing
-from bankpulse.streaming.alerts import BusyAccounts, LargeTransactions
+from bankpulse.streaming.alerts import BusyAccounts, LargeTransactions, alert_table
 from bankpulse.streaming.consumer import DEFAULT_TIME_LIMIT_SECONDS, KpiConsumer
 from bankpulse.streaming.reports import IncrementalKpiTable, WatermarkedKpiTable
 from bankpulse.workspace import run_folder
@@ -198,22 +202,33 @@ def late_data_watermark_kpis(spark: SparkSession, folder: str, topic_folder: str
     return table.read()
 
 
-def live_busy_accounts(spark: SparkSession, folder: str, topic_folder: str | None = None,
-                       base: str | None = None, threshold: int = 20) -> DataFrame:
-    """Accounts with at least ``threshold`` transactions in an hour, as the stream keeps them."""
-    base = base or run_folder(spark, "live_busy_accounts")
-    alerts = BusyAccounts(spark, Lookups(load_dimensions(spark, folder)), f"{base}/alerts", f"{base}/checkpoint", threshold)
-    alerts.start(topic_stream(spark, folder, topic_folder)).awaitTermination()
-    return alerts.read()
+def transaction_alert_stream(spark: SparkSession, folder: str, topic_folder: str | None = None,
+                             base: str | None = None) -> DataFrame:
+    """Large transactions and busy accounts in one alert table, as the stream keeps them.
 
-
-def live_large_transactions(spark: SparkSession, folder: str, topic_folder: str | None = None,
-                            base: str | None = None, limit: float = 10_000.0) -> DataFrame:
-    """Transactions of at least ``limit``, as the stream finds them."""
-    base = base or run_folder(spark, "live_large_transactions")
-    alerts = LargeTransactions(spark, Lookups(load_dimensions(spark, folder)), f"{base}/alerts", f"{base}/checkpoint", limit)
-    alerts.start(topic_stream(spark, folder, topic_folder)).awaitTermination()
-    return alerts.read()
+    With the same ``base`` a later call goes on where the last one stopped.
+    """
+    base = base or run_folder(spark, "transaction_alert_stream")
+    lookups = Lookups(load_dimensions(spark, folder))
+    large = LargeTransactions(spark, lookups, f"{base}/large", f"{base}/large_checkpoint")
+    busy = BusyAccounts(spark, lookups, f"{base}/busy", f"{base}/busy_checkpoint")
+    running = [job.start(topic_stream(spark, folder, topic_folder)) for job in (large, busy)]
+    for query in running:
+        query.awaitTermination()
+    return alert_table(large.read(), busy.read())
+
+
+def exported_reports(spark: SparkSession, out_folder: str, grains: tuple[Grain, ...] = GRAINS) -> DataFrame:
+    """What the report files of a consumer run hold: rows, transactions and money per report."""
+    parts = []
+    for g in grains:
+        name = f"{g.report}_stats"
+        rows = read_csv(spark, f"{out_folder}/{name}", report_schema(g))
+        parts.append(rows.agg(
+            F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("total_transactions"), F.lit(0)).alias("total_transactions"),
+            F.sum("total_amount").alias("total_amount"),
+        ).select(F.lit(g.report).alias("report"), F.lit(name).alias("folder"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Every record, unchanged, in its position.
@@ -228,3 +243,16 @@ TRANSACTION_FILE_REPLAY_SQL = "WITH " + MESSAGES_CTE.replace(
 SELECT "partition", "offset", transaction_id, account_id, branch_id, channel_id,
        transaction_timestamp, transaction_amount
 FROM valid"""
+
+# Both batch alerts in one table.
+TRANSACTION_ALERT_STREAM_SQL = f"""SELECT 'large_transaction' AS alert_type, "partition", "offset", account_id,
+       transaction_timestamp AS alert_time, CAST(NULL AS BIGINT) AS n_transactions, transaction_amount AS amount
+FROM ({LARGE_TRANSACTION_ALERTS_SQL})
+UNION ALL
+SELECT 'high_frequency', NULL, NULL, account_id, window_start, n_transactions, total_amount
+FROM ({HIGH_FREQUENCY_ACCOUNT_ALERTS_SQL})"""
+
+# Totals of each of the four reports.
+EXPORTED_REPORTS_SQL = f"""SELECT report, report || '_stats' AS folder, count(*) AS n_rows,
+       CAST(sum(total_transactions) AS BIGINT) AS total_transactions, sum(total_amount) AS total_amount
+FROM ({KPI_GROUPING_SETS_SQL}) GROUP BY report"""

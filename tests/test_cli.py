@@ -3,8 +3,13 @@
 import os
 import uuid
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from bankpulse.__main__ import main
+from bankpulse.plans.streams import EXPORTED_REPORTS_SQL, exported_reports
 from bankpulse.streaming.__main__ import main as follow
+from tests.compare import assert_same_rows
 
 
 def test_cli_writes_job_output(spark, scratch, sf001):
@@ -18,13 +23,15 @@ def test_cli_writes_job_output(spark, scratch, sf001):
 def test_second_streaming_run_goes_on_from_the_first(spark, scratch, sf001):
     base = os.path.join(scratch, f"cli-{uuid.uuid4().hex}")
     messages = spark.read.parquet(os.path.join(sf001, "transaction_messages.parquet"))
-    arguments = ["reports", sf001, f"{base}/out", "--files", f"{base}/topic", "--time-limit", "300"]
+    source = ["--files", f"{base}/topic", "--checkpoint", f"{base}/checkpoint", "--time-limit", "0"]
     totals = []
     for half in range(2):
         messages.where(messages["offset"] % 2 == half).write.mode("append").parquet(f"{base}/topic")
-        reports = follow(arguments)
+        reports = follow(["reports", sf001, f"{base}/run{half}", *source])
         totals.append(reports.where("report = 'branch'").selectExpr("sum(total_transactions)").first()[0])
     main(["reports.branch_daily_kpis", sf001, f"{base}/batch"])
     assert 0 < totals[0] < totals[1]
     assert totals[1] == spark.read.parquet(f"{base}/batch").selectExpr("sum(total_transactions)").first()[0]
-    assert len(os.listdir(f"{base}/out/csv")) == 2
+    assert_same_rows(exported_reports(spark, f"{base}/run1"), sf001, EXPORTED_REPORTS_SQL)
+    with pytest.raises(AnalysisException):
+        follow(["reports", sf001, f"{base}/run1", *source])
