@@ -389,14 +389,16 @@ s AS (SELECT account_id, median(dev) AS mad FROM dv GROUP BY account_id)
 SELECT "partition", "offset", account_id, transaction_amount, m AS account_median, dev / mad AS score
 FROM dv JOIN s USING (account_id) WHERE mad > 0 AND dev > 5 * mad""")
 
-DEDUPLICATED_DAILY_KPIS_SQL = "WITH " + MESSAGES_CTE + """,
+DEDUPLICATED_CTE = MESSAGES_CTE + """,
 dedup AS (
   SELECT * FROM valid WHERE transaction_id IS NULL
   UNION ALL
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY broker_time, "partition", "offset") AS rn
     FROM valid WHERE transaction_id IS NOT NULL) WHERE rn = 1
-)""" + enrichment_ctes("dedup") + "\n" + kpi_select("branch_id, branch_name, branch_city")
+)"""
+
+DEDUPLICATED_DAILY_KPIS_SQL = "WITH " + DEDUPLICATED_CTE + enrichment_ctes("dedup") + "\n" + kpi_select("branch_id, branch_name, branch_city")
 
 
 def _reconciliation_sql() -> str:

@@ -10,7 +10,8 @@ import duckdb
 import numpy as np
 
 TABLES = ["transaction_messages", "account_dimension", "customer_dimension",
-          "branch_dimension", "channel_dimension", "consumer_progress"]
+          "branch_dimension", "channel_dimension", "consumer_progress",
+          "account_opening_balance"]
 
 
 def duck(folder: str, sql: str):
