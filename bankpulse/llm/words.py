@@ -36,6 +36,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _SEPARATORS = np.zeros(256, bool)
 _SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
+_MARKS = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A") : ord("Z") + 1] += 32
 
@@ -110,13 +111,23 @@ def blocks(texts: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
         start = end
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of every text. With fold_case, A-Z count as a-z and nothing else changes."""
+def split_words(texts: pa.Array, fold_case: bool = False, split_at_marks: bool = False) -> Words:
+    """Words of every text. With fold_case, A-Z count as a-z and nothing else changes.
+
+    With split_at_marks, punctuation and other signs separate words like spaces do:
+    those of ASCII, U+0080 to U+00BF and U+2000 to U+207F.
+    """
     data, bounds = text_buffers(texts)
     if fold_case:
         data = _FOLDED[data]
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_SEPARATORS[data], out=inside[:-1])
+    np.logical_not((_MARKS if split_at_marks else _SEPARATORS)[data], out=inside[:-1])
+    if split_at_marks:
+        for lead, last_second, length in ((0xC2, 0xBF, 2), (0xE2, 0x81, 3)):
+            signs = np.flatnonzero(data == lead)
+            signs = signs[data[signs + 1] <= last_second]
+            for place in range(length):
+                inside[signs + place] = False
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = bounds[:-1][np.diff(bounds) > 0]

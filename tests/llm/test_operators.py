@@ -240,6 +240,44 @@ def test_licence_notices(spark, none):
     assert licences.scan_notices(none).count() == 0
 
 
+def _notices(text):
+    index = licences.NoticeIndex(licences.NOTICES, licences.TELLING_PARTS)
+    return {index.names[notice] for _, notice, _ in index.find(pa.array([text]), licences.LEAST_PERCENT)}
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+def test_notices_in_comments_and_without_full_stop(mark):
+    for name, notice in licences.NOTICES.items():
+        words = notice.rstrip(".:").replace('"', "\u201c").split()
+        lines = [" ".join(words[k : k + 8]) for k in range(0, len(words), 8)]
+        assert name in _notices("\n".join(mark + line for line in lines)), name
+
+
+def test_similar_licences_are_told_apart():
+    gnu = (
+        "This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+        "the Free Software Foundation, either version {2} of the License, or (at your option) any later version."
+    )
+    assert _notices(gnu.format(":", "General Public License", 3)) == {"GPL-3.0 (file header)"}
+    assert _notices(gnu.format(";", "General Public License", 2)) == {"GPL-2.0 (file header)"}
+    assert _notices(gnu.format(":", "Lesser General Public License", 3)) == {"LGPL-3.0 (file header)"}
+    assert not _notices("This work is licensed under the GNU General Public License, version 2.")
+    start = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: 1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary "
+        "form must reproduce it in the documentation and/or other materials provided with the distribution."
+    )
+    third = (
+        "Neither the name of Some Company nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission."
+    )
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    assert _notices(start) == {"BSD (opening)"}
+    assert _notices(f"{start} {end}") == {"BSD (opening)", "BSD-2-Clause"}
+    assert _notices(f"{start} 3. {third} {end}") == {"BSD (opening)", "BSD-3-Clause"}
+    assert _notices(f"{start} * {third} {end}") == {"BSD (opening)", "BSD-3-Clause (unnumbered)"}
+
+
 def _tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
