@@ -57,33 +57,53 @@ def _join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     return left.join(renamed, same).drop(*(f"_{k}_right" for k in key))
 
 
-def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_largest: bool = False) -> DataFrame:
-    """One row per document: its id, keep_id, group_size, kept and text_sha256 of the folded text.
+def _judged(docs: DataFrame, id_col: str, text_col: str, keep_largest: bool) -> DataFrame:
+    """One row per document: _id, _digest, keep_id, group_size, and kept for one row of each text.
 
-    Texts are equal when identical after lower-casing A-Z; null counts as empty.
-    Digests are compared together with the text's length in bytes. Of equal
-    texts the smallest id stays, or the largest on request. Rows that repeat an
-    id stay or go together. Other columns are not read, so their names cannot
-    clash. No documents give no rows.
+    Rows are numbered, so that of rows that repeat both id and text one stays.
     """
     text = folded(F.col(text_col))
     digests = docs.select(
         F.col(id_col).alias("_id"), F.unhex(F.sha2(text, 256)).alias("_digest"), F.octet_length(text).alias("_bytes")
     )
-    return merge_groups(materialize(digests), ["_digest", "_bytes"], "_id", keep_largest).select(
-        F.col("_id").alias(id_col),
-        "keep_id",
-        "group_size",
-        F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("_digest")).alias("text_sha256"),
+    # Rows without an id come last in the order that is searched.
+    last = F.col("_id").isNotNull() if keep_largest else F.col("_id").isNull()
+    numbered = materialize(digests.withColumn("_row", F.struct(last.alias("last"), F.col("_id").alias("id"), F.monotonically_increasing_id().alias("number"))))
+    merged = merge_groups(numbered, ["_digest", "_bytes"], "_row", keep_largest)
+    kept = F.when(F.col("_id").isNull(), F.col("keep_id.id").isNull()).otherwise(F.col("_row.number") == F.col("keep_id.number"))
+    return merged.select("_id", "_digest", F.col("keep_id.id").alias("keep_id"), "group_size", kept.alias("kept"))
+
+
+def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_largest: bool = False) -> DataFrame:
+    """One row per document: its id, keep_id, group_size, kept and text_sha256 of the folded text.
+
+    Texts are equal when identical after lower-casing A-Z; null counts as empty.
+    Digests are compared together with the text's length in bytes. Of equal
+    texts the smallest id stays, or the largest on request; where rows repeat
+    that id with that text, one of them stays. Other columns are not read, so
+    their names cannot clash. No documents give no rows.
+    """
+    return _judged(docs, id_col, text_col, keep_largest).select(
+        F.col("_id").alias(id_col), "keep_id", "group_size", "kept", F.lower(F.hex("_digest")).alias("text_sha256")
     )
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_largest: bool = False) -> DataFrame:
     """The documents, all columns unchanged, without those whose text another kept document has.
 
-    Documents without an id always stay.
+    Different texts under one id are judged apart. Of rows that repeat both id
+    and text, any one stays. Documents without an id always stay.
     """
-    copies = exact_copies(docs, id_col, text_col, keep_largest)
-    gone = materialize(copies.where(~F.col("kept")).select(F.col(id_col)).distinct())
-    return docs.join(broadcast_if_small(gone), id_col, "left_anti")
+    judged = _judged(docs, id_col, text_col, keep_largest).where("not kept and _id is not null")
+    found = materialize(judged.select("_id", "_digest", (F.col("_id") == F.col("keep_id")).alias("_repeats")).distinct())
+    gone, repeated = found.where("not _repeats"), found.where("_repeats")
+    digest = F.unhex(F.sha2(folded(docs[text_col]), 256))
+
+    def without(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(table), (rows[id_col] == table["_id"]) & (digest == table["_digest"]), "left_anti")
+
+    if repeated.isEmpty():
+        return without(docs, gone)
+    several = docs.join(broadcast_if_small(repeated), (docs[id_col] == repeated["_id"]) & (digest == repeated["_digest"]))
+    one = several.groupBy("_id", "_digest").agg(F.first(F.struct(*(docs[name] for name in docs.columns))).alias("_row"))
+    return without(docs, found).unionByName(one.select("_row.*"))

@@ -272,7 +272,23 @@ def _multiplied(texts: DataFrame, deals: DataFrame, words: int, percent: int) ->
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
-    """The documents, all columns unchanged, with only the smallest id of every group of near copies."""
+    """The documents, all columns unchanged, with only the smallest id of every group of near copies.
+
+    Different texts under one id are judged apart.
+    """
+    ids = docs.select(F.col(id_col).alias("_id")).where("_id is not null")
+    if ids.groupBy("_id").count().where("count > 1").isEmpty():
+        return _without_near_copies(docs, id_col, text_col, words, percent)
+    # Every text of an id gets a number of its own, in the order of the ids.
+    digest = F.unhex(F.sha2(F.coalesce(docs[text_col], F.lit("")), 256))
+    texts = docs.select(docs[id_col].alias("_id"), digest.alias("_digest")).where("_id is not null").distinct()
+    numbers = materialize(texts.sort("_id", "_digest").withColumn("_number", F.monotonically_increasing_id()))
+    numbered = docs.join(broadcast_if_small(numbers), (docs[id_col] == numbers["_id"]) & (digest == numbers["_digest"]), "left")
+    numbered = numbered.select(F.struct(*(docs[name] for name in docs.columns)).alias("_row"), docs[text_col].alias("_text"), "_number")
+    return _without_near_copies(numbered, "_number", "_text", words, percent).select("_row.*")
+
+
+def _without_near_copies(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     groups = near_copies(docs, id_col, text_col, words, percent)
     gone = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
     return docs.join(broadcast_if_small(gone), id_col, "left_anti")

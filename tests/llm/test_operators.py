@@ -90,6 +90,22 @@ def test_exact_copies(docs, texts, none, largest):
     assert copies.exact_copies(none).count() == 0
 
 
+@pytest.mark.parametrize("largest", [False, True])
+def test_exact_copies_under_repeated_ids(spark, largest):
+    rows = [(1, "same", "a"), (1, "Same", "b"), (2, "same", "c"), (2, "same", "d"), (3, "first", "e"), (3, "same", "f")]
+    rows += [(4, "first", "g"), (4, "own", "h"), (None, "same", "i"), (None, "alone", "j"), (5, None, "k"), (5, "", "l")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = copies.drop_exact_copies(table, keep_largest=largest)
+    assert kept.columns == table.columns
+    found = kept.collect()
+    assert {tuple(row) for row in found} <= set(rows)
+    texts = [(3, "same"), (4, "first")] if largest else [(1, "same"), (3, "first")]
+    expected = [*texts, (4, "own"), (5, ""), (None, "alone"), (None, "same")]
+    assert sorted(((row["doc_id"], fold(row["text"])) for row in found), key=str) == sorted(expected, key=str)
+    report = copies.exact_copies(table, keep_largest=largest).where("kept").collect()
+    assert sorted((row["doc_id"] or 0) for row in report) == sorted([*(i for i, _ in texts), 4, 5, 0])
+
+
 def test_near_copies(docs, texts, none):
     sets = {}
     for i, text in texts.items():
@@ -108,6 +124,15 @@ def test_near_copies(docs, texts, none):
     assert shingles.near_copies(none).count() == 0
 
 
+def test_near_copies_under_repeated_ids(spark):
+    base = [f"w{k}" for k in range(60)]
+    texts = [(1, " ".join(base)), (3, " ".join([*base, "end"])), (3, "a text that nothing else has at all"), (4, "one more")]
+    table = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(texts)], "doc_id long, text string, size long")
+    kept = shingles.drop_near_copies(table)
+    assert kept.columns == table.columns
+    assert sorted(row["size"] for row in kept.collect()) == [0, 2, 3]
+
+
 def test_large_groups_of_near_copies_are_compared_in_parts(docs, monkeypatch):
     whole = sorted(map(tuple, shingles.near_copies(docs).collect()))
     monkeypatch.setattr(shingles, "GROUP_DOCUMENTS", 8)
