@@ -192,15 +192,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     A word goes when a window of width words covers it whose words also stand in
     a row, unchanged, in a document with a smaller id. All windows are judged on
-    the texts as given. Null text has no words. ids are long and not null; rows
-    that repeat an id must repeat its text. Other columns are not read.
+    the texts as given. Null text has no words. Rows without an id keep all their
+    words and take none from others. ids are long; rows that repeat an id must
+    repeat its text. Other columns are not read.
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     least = docs.sparkSession.sparkContext.defaultParallelism
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // (3 * width * BLOCK_ENTRIES)) + least
-    dealt = texts.mapInArrow(_deal_short(width, parts), "block int, windows binary, places binary, ids binary")
+    dealt = texts.where("id is not null").mapInArrow(_deal_short(width, parts), "block int, windows binary, places binary, ids binary")
     shared = dealt.groupBy("block").applyInArrow(_shared_short, "id long, window long")
     shared = materialize(shared.groupBy("id").agg(F.collect_set("window").alias("shared")))
     entries = shared.agg(F.sum(F.size("shared"))).first()[0] or 0

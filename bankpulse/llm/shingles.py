@@ -208,13 +208,16 @@ def near_copies(
 
     Documents link when the n-grams they share are at least percent hundredths
     of those that either has. Null text counts as empty; texts without words
-    link to nothing and are their own component. ids are long and not null;
-    rows that repeat an id must repeat its text. Other columns are not read.
+    link to nothing and are their own component. Rows without an id link to
+    nothing and have no component_id. ids are long; rows that repeat an id must
+    repeat its text. Other columns are not read.
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     profiles = materialize(texts.mapInArrow(_profile(words), "id long, n long, one long, two long, part int, counts binary"))
     sizes = profiles.where("part is null").drop("part", "counts")
+    unnamed = sizes.where("id is null").select("id", "n", F.lit(None).cast("long").alias("component_id"))
+    sizes, texts = sizes.where("id is not null"), texts.where("id is not null")
     counters = profiles.where("part is not null").select("part", "counts").repartition(COUNTER_PARTS, "part")
     # Eight steps for every doubling of a count are enough to order by.
     rarity = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.uint8)
@@ -233,7 +236,8 @@ def near_copies(
     members = materialize(groups.join(classes.where("id = keep_id").select("id").distinct(), "id").select("id", F.col("component").alias("group")))
     linked = components(_links(texts, members, words, percent)).withColumnRenamed("id", "_id")
     found = classes.join(broadcast_if_small(materialize(linked)), F.col("keep_id") == F.col("_id"), "left")
-    return found.select(F.col("id").alias(id_col), F.col("n").alias("n_ngrams"), F.coalesce("component", "keep_id").alias("component_id"))
+    found = found.select("id", "n", F.coalesce("component", "keep_id").alias("component_id")).union(unnamed)
+    return found.withColumnsRenamed({"id": id_col, "n": "n_ngrams"})
 
 
 def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -274,7 +278,7 @@ def _multiplied(texts: DataFrame, deals: DataFrame, words: int, percent: int) ->
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """The documents, all columns unchanged, with only the smallest id of every group of near copies.
 
-    Different texts under one id are judged apart.
+    Different texts under one id are judged apart. Documents without an id stay.
     """
     ids = docs.select(F.col(id_col).alias("_id")).where("_id is not null")
     if ids.groupBy("_id").count().where("count > 1").isEmpty():

@@ -166,6 +166,16 @@ def test_repeated_passages(docs, texts, none):
     assert passages.drop_repeated_passages(none).count() == 0
 
 
+def test_documents_without_an_id_are_kept_and_linked_with_nothing(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    table = spark.createDataFrame([(None, text), (7, text), (8, f"{text} end"), (None, text), (None, None)], "doc_id long, text string")
+    found = sorted(map(tuple, shingles.near_copies(table).collect()), key=str)
+    assert found == [(7, 56, 7), (8, 57, 7), (None, 0, None), (None, 56, None), (None, 56, None)]
+    assert sorted((row["doc_id"] or 0) for row in shingles.drop_near_copies(table).collect()) == [0, 0, 0, 7]
+    kept = sorted(map(tuple, passages.drop_repeated_passages(table).collect()), key=str)
+    assert kept == [(7, 60, 0, text), (8, 61, 60, "end"), (None, 0, 0, ""), (None, 60, 0, text), (None, 60, 0, text)]
+
+
 def test_mix(docs, texts, none):
     rows = by_id(mixing.mix_report(docs))
     sizes = {i: len(WORD.findall(t or "")) for i, t in texts.items()}
