@@ -40,8 +40,11 @@ WORDS, LEAST_PERCENT = 5, 75
 #: Counters of the n-gram table, and the parts it is summed in.
 COUNTERS, COUNTER_PARTS = 1 << 23, 16
 
-#: Column entries in a block, and documents of a candidate group that are multiplied together.
-BLOCK_ENTRIES, GROUP_DOCUMENTS = 2_000_000, 2_000
+#: Column entries in a block.
+BLOCK_ENTRIES = 2_000_000
+
+#: N-grams and documents of a candidate group that make up one part; two parts are multiplied together.
+GROUP_NGRAMS, GROUP_DOCUMENTS = 2_000_000, 2_000
 
 
 def ngram_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
@@ -233,7 +236,7 @@ def near_copies(
     # Sets without n-grams equal each other but link to nothing, so each is a class of its own.
     classes = sizes.withColumn("one", F.when(F.col("n") > 0, F.col("one")).otherwise(F.col("id")))
     classes = materialize(merge_groups(classes, ["n", "one", "two"], "id").select("id", "n", "keep_id"))
-    members = materialize(groups.join(classes.where("id = keep_id").select("id").distinct(), "id").select("id", F.col("component").alias("group")))
+    members = materialize(groups.join(classes.where("id = keep_id").select("id", "n").distinct(), "id").select("id", "n", F.col("component").alias("group")))
     linked = components(_links(texts, members, words, percent)).withColumnRenamed("id", "_id")
     found = classes.join(broadcast_if_small(materialize(linked)), F.col("keep_id") == F.col("_id"), "left")
     found = found.select("id", "n", F.coalesce("component", "keep_id").alias("component_id")).union(unnamed)
@@ -241,18 +244,27 @@ def near_copies(
 
 
 def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within groups, from members of (id, group).
+    """Links within groups, from members of (id, n, group).
 
-    Small groups are multiplied several at a time. A group of more than
-    GROUP_DOCUMENTS is cut into parts; each part is multiplied together with
+    A part holds up to about GROUP_NGRAMS n-grams and GROUP_DOCUMENTS documents;
+    a longer document is never cut. Small groups are multiplied several at a
+    time. A group of more than one part is cut; each part is multiplied together with
     the first one, and then with all documents that are still outside the group's largest
     connected part. Two documents inside it need no link between them.
     """
-    counted = members.join(members.groupBy("group").agg(F.count(F.lit(1)).alias("size")), "group").where("size > 1")
-    counted = materialize(counted.withColumn("parts", F.ceil(F.col("size") / GROUP_DOCUMENTS).cast("int")))
+    weighed = members.withColumn("weight", F.greatest("n", F.lit(GROUP_NGRAMS // GROUP_DOCUMENTS)))
+    totals = weighed.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("weight").alias("total"))
+    counted = weighed.join(totals, "group").where("size > 1")
+    counted = materialize(counted.withColumn("parts", F.ceil(F.col("total") / GROUP_NGRAMS).cast("int")))
+    # Only groups well below a part go together by chance, so that no deal gets far more than its share.
+    alone = F.col("total") > GROUP_NGRAMS // 8
     small = counted.where("parts = 1")
-    bins = small.count() // GROUP_DOCUMENTS + 1
-    small = small.select("id", F.lit(-1).cast("long").alias("group"), F.pmod(F.xxhash64("group"), F.lit(bins)).cast("int").alias("deal"))
+    bins = (small.where(~alone).agg(F.sum("weight")).first()[0] or 0) // GROUP_NGRAMS + 1
+    small = small.select(
+        "id",
+        F.when(alone, F.col("group")).otherwise(-1).alias("group"),
+        F.when(alone, 0).otherwise(F.pmod(F.xxhash64("group"), F.lit(bins))).cast("int").alias("deal"),
+    )
     large = counted.where("parts > 1").withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     # The first part goes to every deal, the others to their own.
     deals = F.when(F.col("own") == 0, F.sequence(F.lit(1), F.col("parts") - 1)).otherwise(F.array("own"))
@@ -262,8 +274,8 @@ def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> Da
     parts = large.join(components(first).withColumnRenamed("component", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
     parts = materialize(parts)
     largest = parts.groupBy("group", "part").count().groupBy("group").agg(F.max_by("part", F.struct("count", "part")).alias("part"))
-    apart = parts.join(largest, ["group", "part"], "left_anti").select("id", "group", "parts", "own")
-    rounds = apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP_DOCUMENTS).cast("int").alias("rounds"))
+    apart = parts.join(largest, ["group", "part"], "left_anti").select("id", "group", "parts", "own", "weight")
+    rounds = apart.groupBy("group").agg(F.ceil(F.sum("weight") / GROUP_NGRAMS).cast("int").alias("rounds"))
     apart = apart.join(rounds, "group").withColumn("round", F.pmod(F.xxhash64("id", F.lit(1)), F.col("rounds")).cast("int"))
     everywhere = apart.select("id", "group", F.explode(F.expr("transform(sequence(0, parts - 1), x -> round * parts + x)")).alias("deal"))
     every = parts.join(rounds, "group").select("id", "group", F.explode(F.expr("transform(sequence(0, rounds - 1), x -> x * parts + own)")).alias("deal"))

@@ -139,6 +139,21 @@ def test_large_groups_of_near_copies_are_compared_in_parts(docs, monkeypatch):
     assert sorted(map(tuple, shingles.near_copies(docs).collect())) == whole
 
 
+def test_groups_of_long_near_copies_are_cut_by_their_ngrams(spark, monkeypatch):
+    base = [f"w{k}" for k in range(2000)]
+    table = spark.createDataFrame([(i, " ".join([*base, f"end{i}"])) for i in range(60)], "doc_id long, text string")
+    monkeypatch.setattr(shingles, "GROUP_NGRAMS", 20_000, raising=False)
+    multiplied, most = shingles._multiplied, []
+
+    def watched(texts, deals, *rest):
+        most.append(deals.groupBy("group", "deal").count().agg(F.max("count")).first()[0] or 0)
+        return multiplied(texts, deals, *rest)
+
+    monkeypatch.setattr(shingles, "_multiplied", watched)
+    assert {row["component_id"] for row in shingles.near_copies(table).collect()} == {0}
+    assert 2 <= max(most) <= 40
+
+
 def test_components_over_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "TASK_LINKS", 40)
     links = [(i, i + 1) for i in range(100)] + [(i, i * 7 % 300 + 200) for i in range(200, 260)] + [(5, 5)]
