@@ -5,7 +5,7 @@ order of that dimension. A query reads all lists at the same depth, from the
 end that its sign favours, and scores each vector that it meets. No vector still
 unread can score more than the query against the values at the current depth;
 once that bound is below the query's kth best score, the rest of the block is
-skipped. Every query keeps its best scores from block to block.
+skipped. Every block is searched by itself; the best of all blocks are then ranked.
 
 Each block of queries meets each block of vectors, so nothing that grows with
 the table is broadcast or held in one task.
