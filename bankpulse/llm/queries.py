@@ -10,6 +10,7 @@ from bankpulse.llm.languages import language_of, learn_languages
 from bankpulse.llm.licences import scan_notices
 from bankpulse.llm.mixing import mix_report
 from bankpulse.llm.neighbours import nearest
+from bankpulse.llm.packing import pack_sequences
 from bankpulse.llm.passages import drop_repeated_passages
 from bankpulse.llm.quality import fit_quality, score_quality
 from bankpulse.llm.sharding import balance_bytes
@@ -92,3 +93,10 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice found in a document."""
     return scan_notices(_documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of a document in training sequences of 4096 tokens, filled up with lexical neighbours."""
+    pieces = pack_sequences(_documents(spark, folder))
+    length = (F.octet_length("tokens") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -37,6 +37,8 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _SEPARATORS = np.zeros(256, bool)
 _SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
 _MARKS = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
+_ALNUM = np.array([byte < 0x80 and chr(byte).isalnum() for byte in range(256)])
+_ENDINGS = np.array([0x20 < byte < 0x7F and not chr(byte).isalnum() and chr(byte) != "'" for byte in range(256)])
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A") : ord("Z") + 1] += 32
 
@@ -120,6 +122,35 @@ def split_words(texts: pa.Array, fold_case: bool = False, split_at_marks: bool =
     data, bounds = text_buffers(texts)
     if fold_case:
         data = _FOLDED[data]
+    starts, ends = _edges(data, bounds, split_at_marks)
+    return Words(data, _word_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
+
+
+def split_units(texts: pa.Array) -> Words:
+    """Words in two parts: what a word ends in after its last letter or digit (no apostrophe) counts as a word of its own.
+
+    A-Z count as a-z unless a character follows that could combine with them.
+    Fewer units than words are distinct. No unit ends where Unicode
+    normalisation could join characters.
+    """
+    data, bounds = text_buffers(texts)
+    plain = np.append(data[1:] < 0x80, True)[: len(data)]
+    data = np.where(plain, _FOLDED[data], data)
+    starts, ends = _edges(data, bounds)
+    place = np.arange(len(data), dtype=np.int32)
+    cut = np.maximum.accumulate(np.where(_ENDINGS[data], np.int32(-1), place))[ends - 1] + 1 if len(ends) else ends
+    cut = cut[(cut > starts) & (cut < ends)]
+    last, before = data[cut - 1], data[np.maximum(cut - 2, 0)]
+    # Letters from U+00C0 to U+017F, without two signs and one letter that becomes two in lower case.
+    letter = (before >= 0xC3) & (before <= 0xC5) & (last >= 0x80)
+    letter &= ~((before == 0xC3) & ((last == 0x97) | (last == 0xB7)) | (before == 0xC4) & (last == 0xB0))
+    cut = cut[_ALNUM[last] | letter]
+    starts, ends = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
+    return Words(data, _word_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
+
+
+def _edges(data: np.ndarray, bounds: np.ndarray, split_at_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end; no word reaches over the bounds of a text."""
     inside = np.zeros(len(data) + 1, bool)
     np.logical_not((_MARKS if split_at_marks else _SEPARATORS)[data], out=inside[:-1])
     if split_at_marks:
@@ -138,8 +169,7 @@ def split_words(texts: pa.Array, fold_case: bool = False, split_at_marks: bool =
     last[edges[1:] - 1] = inside[edges[1:] - 1]
     if len(last):
         last[-1] = inside[-2]
-    ends = np.flatnonzero(last) + 1
-    return Words(data, _word_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
+    return starts, np.flatnonzero(last) + 1
 
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
