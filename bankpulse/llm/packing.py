@@ -122,6 +122,11 @@ def _word_tokens(tokenizer_json: str) -> WordTokens:
     return WordTokens(tokenizer_json)
 
 
+def _kind(vocabulary: int) -> str:
+    """The smallest kind of number that holds all token ids."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 def _encode(shared, end: int):
     """Tokens of every document and its place in an order by common tokens; then each token's number of documents."""
 
@@ -137,7 +142,7 @@ def _encode(shared, end: int):
                 distinct = pd.unique(text * len(having) + tokens)
                 text, token = distinct // len(having), distinct % len(having)
                 having += np.bincount(token, minlength=len(having))
-                ended = [np.append(tokens[a:b], np.uint32(end)).astype("<u4").tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                ended = [np.append(tokens[a:b], np.uint32(end)).astype(_kind(len(having))).tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 columns = [rows["id"], pa.array(_places(text, token, len(rows))), pa.array(ended, pa.binary()), pa.nulls(len(rows), schema.field("having").type)]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([having.tolist()], pa.list_(pa.int64()))], schema=schema)
@@ -150,9 +155,12 @@ def _places(text: np.ndarray, token: np.ndarray, texts: int) -> np.ndarray:
     places = np.zeros(texts, np.int64)
     if len(text):
         starts = np.flatnonzero(np.diff(text, prepend=-1))
+        # The least of many numbers is smaller than that of a few. Taking that off, by rough length, spreads long texts evenly.
+        sizes = 2.0 ** np.round(np.log2(np.diff(np.r_[starts, len(text)])))
         for seed in range(4):
             least = np.minimum.reduceat(mix(token.astype(np.uint64) * np.uint64(4) + np.uint64(seed + 1)), starts)
-            places[text[starts]] = (places[text[starts]] << 15) | (least >> np.uint64(40)).astype(np.int64) & 0x7FFF
+            even = -np.expm1(sizes * np.log1p(-least.astype(np.float64) / 2.0**64 * (1 - 2.0**-50)))
+            places[text[starts]] = (places[text[starts]] << 15) | np.minimum(even * 0x8000, 0x7FFF).astype(np.int64)
     return places
 
 
@@ -253,7 +261,7 @@ class Packer:
             self._close()
 
 
-def _pack(shared, size: int):
+def _pack(shared, size: int, kind: str):
     schema = pa.schema(
         [("id", pa.int64()), ("start", pa.int64()), ("tokens", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
     )
@@ -262,7 +270,7 @@ def _pack(shared, size: int):
         for start in range(0, len(packer.pieces), 1000):
             own_id, begin, tokens, whole, sequence, offset = zip(*packer.pieces[start : start + 1000], strict=True)
             yield pa.RecordBatch.from_pydict(
-                {"id": own_id, "start": begin, "tokens": [x.tobytes() for x in tokens], "doc_tokens": whole, "sequence_id": sequence, "offset": offset}, schema
+                {"id": own_id, "start": begin, "tokens": [x.astype("<u4").tobytes() for x in tokens], "doc_tokens": whole, "sequence_id": sequence, "offset": offset}, schema
             )
         packer.pieces = []
 
@@ -272,7 +280,7 @@ def _pack(shared, size: int):
         for batch in batches:
             for own_id, tokens in zip(batch["id"].to_pylist(), batch["tokens"], strict=True):
                 ids.append(own_id)
-                documents.append(np.frombuffer(tokens.as_py(), "<u4"))
+                documents.append(np.frombuffer(tokens.as_py(), kind))
                 held += len(documents[-1])
                 if len(documents) >= SHARD_DOCUMENTS or held >= SHARD_TOKENS:
                     packer.pack(ids, documents)
@@ -306,16 +314,18 @@ def pack_sequences(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     encoded = materialize(texts.mapInArrow(_encode(tokenizer, end), "id long, place long, tokens binary, having array<long>"))
     documents = encoded.where("tokens is not null").select("id", "place", "tokens")
-    count, everything = documents.agg(F.count(F.lit(1)), F.sum(F.octet_length("tokens") / 4)).first()
+    count, everything = documents.agg(F.count(F.lit(1)), F.sum(F.octet_length("tokens"))).first()
     # One row per token of the vocabulary, whatever the number of documents.
     counted = encoded.where("having is not null").select(F.posexplode("having").alias("token", "n")).groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     having = np.zeros(len(counted))
     having[counted["token"]] = counted["n"]
+    kind = _kind(len(having))
+    everything = (everything or 0) // np.dtype(kind).itemsize
     rarity = np.maximum(np.log((count - having + 0.5) / (having + 0.5)), 0)
-    shared = spark.sparkContext.broadcast((rarity, (everything or 0) / max(count, 1)))
-    tasks = int((everything or 0) // TASK_TOKENS) + spark.sparkContext.defaultParallelism
+    shared = spark.sparkContext.broadcast((rarity, everything / max(count, 1)))
+    tasks = int(everything // TASK_TOKENS) + spark.sparkContext.defaultParallelism
     ordered = documents.repartitionByRange(tasks, "place", "id").sortWithinPartitions("place", "id")
     packed = ordered.select("id", "tokens").mapInArrow(
-        _pack(shared, size), "id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
+        _pack(shared, size, kind), "id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
     )
     return packed.withColumnRenamed("id", id_col)
