@@ -12,6 +12,7 @@ from bankpulse.llm.mixing import mix_report
 from bankpulse.llm.neighbours import nearest
 from bankpulse.llm.packing import pack_sequences
 from bankpulse.llm.passages import drop_repeated_passages
+from bankpulse.llm.phrases import collocations
 from bankpulse.llm.quality import fit_quality, score_quality
 from bankpulse.llm.sharding import balance_bytes
 from bankpulse.llm.shingles import near_copies
@@ -100,3 +101,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_sequences(_documents(spark, folder))
     length = (F.octet_length("tokens") / 4).cast("long").alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def set_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return collocations(_documents(spark, folder))

@@ -113,16 +113,18 @@ def blocks(texts: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
         start = end
 
 
-def split_words(texts: pa.Array, fold_case: bool = False, split_at_marks: bool = False) -> Words:
+def split_words(texts: pa.Array, fold_case: bool = False, split_at_marks: bool = False, also_at: bytes = b"") -> Words:
     """Words of every text. With fold_case, A-Z count as a-z and nothing else changes.
 
+    Words also end at the ASCII characters in also_at.
+
     With split_at_marks, punctuation and other signs separate words like spaces do:
     those of ASCII, U+0080 to U+00BF and U+2000 to U+207F.
     """
     data, bounds = text_buffers(texts)
     if fold_case:
         data = _FOLDED[data]
-    starts, ends = _edges(data, bounds, split_at_marks)
+    starts, ends = _edges(data, bounds, split_at_marks, also_at)
     return Words(data, _word_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
 
 
@@ -149,10 +151,12 @@ def split_units(texts: pa.Array) -> Words:
     return Words(data, _word_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
 
 
-def _edges(data: np.ndarray, bounds: np.ndarray, split_at_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def _edges(data: np.ndarray, bounds: np.ndarray, split_at_marks: bool = False, also_at: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """Where words start and end; no word reaches over the bounds of a text."""
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not((_MARKS if split_at_marks else _SEPARATORS)[data], out=inside[:-1])
+    separators = (_MARKS if split_at_marks else _SEPARATORS).copy()
+    separators[list(also_at)] = True
+    np.logical_not(separators[data], out=inside[:-1])
     if split_at_marks:
         for lead, last_second, length in ((0xC2, 0xBF, 2), (0xE2, 0x81, 3)):
             signs = np.flatnonzero(data == lead)
