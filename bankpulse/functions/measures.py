@@ -24,21 +24,27 @@ def exact_amount(amount: Column) -> Column:
     return amount.try_cast(AMOUNT_TYPE)
 
 
-def _sums(amount: Column) -> tuple[Column, Column]:
-    """The sum of the amounts that the decimal type holds exactly, and of all others."""
+def split_amount(amount: Column) -> tuple[Column, Column]:
+    """The amount as a decimal if that type holds it exactly, else null; and all others as given."""
     held = exact_amount(amount)
     exact = held.cast("double") == amount
-    return F.sum(F.when(exact, held)), F.sum(F.when(~F.coalesce(exact, F.lit(False)), amount))
+    return F.when(exact, held), F.when(~F.coalesce(exact, F.lit(False)), amount)
+
+
+def _sums(amount: Column) -> tuple[Column, Column]:
+    held, other = split_amount(amount)
+    return F.sum(held), F.sum(other)
 
 
-def _together(held: Column, other: Column) -> Column:
+def joined_sums(held: Column, other: Column) -> Column:
+    """One total from the sums of both parts of split_amount; null if both are."""
     held = held.cast("double")
     return F.coalesce(held + other, held, other)
 
 
 def total_amount(amount: Column) -> Column:
     """Sum of the non-null amounts as given; null if there are none."""
-    return _together(*_sums(amount))
+    return joined_sums(*_sums(amount))
 
 
 def partial_measures(amount: Column) -> list[Column]:
@@ -58,7 +64,7 @@ def partial_measures(amount: Column) -> list[Column]:
 
 def finish_measures(n_rows: Column, sum_amount: Column, other_amount: Column, n_amounts: Column) -> list[Column]:
     """total_transactions, total_amount and avg_transaction_amount from the parts."""
-    total = _together(sum_amount, other_amount)
+    total = joined_sums(sum_amount, other_amount)
     return [
         n_rows.cast("long").alias("total_transactions"),
         total.alias("total_amount"),

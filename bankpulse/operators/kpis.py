@@ -8,11 +8,13 @@ records) reaches the final stage as one row per task, not one row per record.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
-from bankpulse.functions.measures import finish_measures, kpi_measures, partial_measures
+from bankpulse.functions.measures import finish_measures, kpi_measures, partial_measures, total_amount
 from bankpulse.schemas import GRAINS, UNIFIED_REPORT_COLUMNS, Grain
 
 TS = "transaction_timestamp"
@@ -96,7 +98,8 @@ TOTAL_REPORT = "total"
 
 
 def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS,
-                        with_total: bool = False, micros: int = tc.MICROS_PER_DAY) -> DataFrame:
+                        with_total: bool = False, micros: int = tc.MICROS_PER_DAY,
+                        values: Mapping[str, Column] | None = None, more: Sequence[Column] = ()) -> DataFrame:
     """Additive KPI parts of all grains in one pass, tagged by report.
 
     One ``GROUPING SETS`` aggregate (an Expand feeding a single partial
@@ -105,7 +108,8 @@ def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS,
     are null.  Output columns: report, entity_id, attribute_1, attribute_2,
     _bucket, n_rows, sum_amount, other_amount, n_amounts.  ``with_total`` adds a bank-wide
     set per bucket, tagged ``total``.  Buckets are UTC days unless ``micros``
-    gives another width.
+    gives another width.  ``more`` are further named aggregates, which follow the
+    parts; they may use the amount and the row values named in ``values``.
     """
     cols = []
     for g in grains:
@@ -113,22 +117,42 @@ def grouping_sets_parts(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS,
             if c not in cols:
                 cols.append(c)
     bucket = tc.bucket_number(F.col(TS), micros).alias("_bucket")
-    base = timed(enriched).select(*cols, bucket, AMOUNT)
+    base = timed(enriched).select(*cols, bucket, AMOUNT, *(value.alias(name) for name, value in (values or {}).items()))
     sets = [[*g.group_columns, "_bucket"] for g in grains]
     if with_total:
         sets.append(["_bucket"])
     agg = base.groupingSets(sets, *cols, "_bucket").agg(
-        *partial_measures(F.col(AMOUNT)), *_grain_flags(grains)
+        *partial_measures(F.col(AMOUNT)), *_grain_flags(grains), *more
     )
+    named = agg.columns[len(agg.columns) - len(more):] if more else []
     report, entity, a1, a2 = _tag(grains)
     if with_total:
         report = report.otherwise(F.lit(TOTAL_REPORT))
     return agg.select(
         report.alias("report"), entity.alias("entity_id"), a1.alias("attribute_1"),
-        a2.alias("attribute_2"), "_bucket", "n_rows", "sum_amount", "other_amount", "n_amounts",
+        a2.alias("attribute_2"), "_bucket", "n_rows", "sum_amount", "other_amount", "n_amounts", *named,
     )
 
 
+def restatements(enriched: DataFrame, grains: tuple[Grain, ...] = GRAINS) -> DataFrame:
+    """Report rows whose day had closed before all of its records arrived: figures at its end and final ones.
+
+    Rows need the broker's ``timestamp``.  Both sets of figures come from one aggregation.
+    """
+    in_time = F.unix_micros("timestamp") < (tc.day_number(F.col(TS)) + 1) * F.lit(tc.MICROS_PER_DAY)
+    published = F.coalesce(F.col("_in_time"), F.lit(False))
+    parts = grouping_sets_parts(
+        enriched, grains, values={"_in_time": in_time, "_arrival": F.col("timestamp")},
+        more=[F.count_if(published).alias("published_transactions"),
+              total_amount(F.when(published, F.col(AMOUNT))).alias("published_amount"),
+              F.max("_arrival").alias("last_arrival")])
+    changed = parts.where(F.col("n_rows") != F.col("published_transactions"))
+    total, amount, _ = finish_measures(*(F.col(name) for name in ("n_rows", "sum_amount", "other_amount", "n_amounts")))
+    return changed.select(
+        "report", "entity_id", "attribute_1", "attribute_2", tc.day_start_text(F.col("_bucket")).alias("start_time"),
+        "published_transactions", "published_amount", total, amount, "last_arrival")
+
+
 def finish_unified(parts: DataFrame, micros: int = tc.MICROS_PER_DAY) -> DataFrame:
     """Stacked report rows from additive parts (report, entity_id, attributes, _bucket)."""
     measured = parts.select(

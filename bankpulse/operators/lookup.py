@@ -14,7 +14,8 @@ transaction once per row (the reports then count it once per row).
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,8 +73,9 @@ class Lookups:
         self.max_rows = broadcast_max_rows
         self.hot_accounts = hot_accounts
         self.salt_buckets = salt_buckets
-        self._sides: dict[str, DataFrame] | None = None
+        self._counts: dict[str, int] = {}
 
+    @cached_property
     def _raw_sides(self) -> dict[str, DataFrame]:
         d = self.dims
         account = d.account.where(F.col("account_id").isNotNull())
@@ -92,16 +94,18 @@ class Lookups:
             "account_owner": owner,
         }
 
+    def measure(self, *names: str) -> None:
+        """Count the named tables in one job, unless that was done before."""
+        new = {name: self._raw_sides[name] for name in names if name not in self._counts}
+        if new:
+            self._counts |= bounded_counts(new)
+
     def side(self, name: str) -> DataFrame:
-        if self._sides is None:
-            raw = self._raw_sides()
-            counts = bounded_counts(raw)
-            self._counts = counts
-            self._sides = {k: bounded_side(v, counts[k], self.max_rows) for k, v in raw.items()}
-        return self._sides[name]
+        self.measure(name)
+        return bounded_side(self._raw_sides[name], self._counts[name], self.max_rows)
 
     def is_broadcast(self, name: str) -> bool:
-        self.side(name)
+        self.measure(name)
         return self._counts[name] <= self.max_rows
 
     def key_set(self, name: str, key: str) -> DataFrame:
@@ -209,16 +213,18 @@ def _account_join(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     return _key_join(transactions, side, "account_id")
 
 
-def enrich(transactions: DataFrame, lookups: Lookups) -> DataFrame:
-    """All four lookups; a transaction failing any of them is dropped."""
+def enrich(transactions: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
+    """All four lookups; a transaction failing any of them is dropped.  ``keep`` names further columns to carry on."""
+    lookups.measure("account_owner", "branch", "channel")
     out = _account_join(transactions, lookups)
     out = _key_join(out, lookups.branch, "branch_id")
     out = _key_join(out, lookups.channel, "channel_id")
-    return out.select(*ENRICHED_COLUMNS)
+    return out.select(*ENRICHED_COLUMNS, *keep)
 
 
 def known(rows: DataFrame, lookups: Lookups, *sides: str) -> DataFrame:
     """Rows whose key exists in every named side, each exactly once."""
+    lookups.measure(*sides)
     for name in sides:
         key = "account_id" if name == "account_owner" else f"{name}_id"
         keys = lookups.key_set(name, key)

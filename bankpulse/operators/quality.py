@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
-from bankpulse.functions.measures import exact_amount
+from bankpulse.functions.measures import total_amount
 from bankpulse.operators.lookup import Lookups
 from bankpulse.operators.materialize import materialize
 from bankpulse.sources.dimensions import Dimensions
@@ -29,6 +29,7 @@ def _account_keys(lookups: Lookups) -> DataFrame:
 
 def unmatched_transactions(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     """Valid transactions the enrichment drops, with a flag per failed lookup."""
+    lookups.measure("account", "account_owner", "branch", "channel")
     out = transactions
     for keys, key, flag in ((_account_keys(lookups), "account_id", "_has_account"),
                             (lookups.key_set("branch", "branch_id"), "branch_id", "_has_branch"),
@@ -52,18 +53,20 @@ def orphan_accounts(transactions: DataFrame, dims: Dimensions, lookups: Lookups)
         dims.account.select("account_id").where(F.col("account_id").isNotNull()).distinct()
         .join(owned, F.col("account_id") == owned["_k"], "left_anti")
     )
+    # Stored, so that the join below can split the records of a busy account.
+    orphans = F.broadcast(orphans) if lookups.is_broadcast("account") else materialize(orphans)
     facts = transactions.select(F.col("account_id").cast("bigint").alias("account_id"),
                                 "transaction_amount")
     volume = (
         facts.join(orphans, "account_id", "left_semi")
         .groupBy("account_id")
         .agg(F.count(F.lit(1)).alias("n_transactions"),
-             F.sum(exact_amount(F.col("transaction_amount"))).alias("_sum"))
+             total_amount(F.col("transaction_amount")).alias("amount_total"))
     )
     return orphans.join(volume, "account_id", "left").select(
         "account_id",
         F.coalesce(F.col("n_transactions"), F.lit(0)).cast("long").alias("n_transactions"),
-        F.col("_sum").cast("double").alias("amount_total"),
+        "amount_total",
     )
 
 

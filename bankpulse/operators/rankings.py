@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
-from bankpulse.functions.measures import exact_amount, finish_measures, partial_measures, total_amount
+from bankpulse.functions.measures import finish_measures, partial_measures, total_amount
 from bankpulse.operators.materialize import materialize
 
 TS = "transaction_timestamp"
@@ -27,8 +27,7 @@ def top_accounts_daily(enriched: DataFrame, k: int = 10, fanout: int = 64) -> Da
     per_account = (
         _daily(enriched)
         .groupBy("_d", "account_id")
-        .agg(F.coalesce(F.sum(F.abs(exact_amount(F.col("transaction_amount")))), F.lit(0))
-             .cast("double").alias("volume"),
+        .agg(F.coalesce(total_amount(F.abs("transaction_amount")), F.lit(0.0)).alias("volume"),
              F.count(F.lit(1)).alias("total_transactions"))
     )
     order = [F.col("volume").desc(), F.col("account_id").asc()]
@@ -50,18 +49,18 @@ def channel_share_daily(enriched: DataFrame) -> DataFrame:
         _daily(enriched)
         .groupBy("_d", "channel_name")
         .agg(F.count(F.lit(1)).alias("n_transactions"),
-             F.sum(F.abs(exact_amount(F.col("transaction_amount")))).alias("_vol"))
+             total_amount(F.abs("transaction_amount")).alias("volume"))
     )
     w = Window.partitionBy("_d")
     day_n = F.sum("n_transactions").over(w)
-    day_vol = F.sum("_vol").over(w)
+    day_vol = F.sum("volume").over(w)
     return per_channel.select(
         tc.day_start_text(F.col("_d")).alias("start_time"),
         "channel_name",
         F.col("n_transactions").cast("long"),
         (F.col("n_transactions") / day_n).cast("double").alias("count_share"),
-        F.col("_vol").cast("double").alias("volume"),
-        (F.col("_vol").cast("double") / F.nullif(day_vol.cast("double"), F.lit(0.0))).alias("volume_share"),
+        "volume",
+        (F.col("volume") / F.nullif(day_vol, F.lit(0.0))).alias("volume_share"),
     )
 
 

@@ -43,10 +43,12 @@ def exact_median(rows: DataFrame, key: str, value: str, n_ranges: int = DEFAULT_
     wide = sizes.where(F.col("_distinct") > max_values_per_range).select(key)
     cuts = counts.join(wide, key, "left_semi").groupBy(key).agg(
         F.percentile_approx("_v", fractions, 10 * n_ranges).alias("_cuts"))
-    ranged = counts.join(sizes, key).join(cuts, key, "left").select(
+    # Both tables are stored before rows meet them, so that the join can split a hot entity's values.
+    sizes = materialize(sizes.join(cuts, key, "left"))
+    ranged = materialize(counts.join(sizes, key).select(
         key, "_v", "_c", "n",
         F.when(F.col("_cuts").isNull(), F.lit(0))
-        .otherwise(F.size(F.filter("_cuts", lambda cut: cut < F.col("_v")))).alias("_r"))
+        .otherwise(F.size(F.filter("_cuts", lambda cut: cut < F.col("_v")))).alias("_r")))
     per_range = ranged.groupBy(key, "_r").agg(F.sum("_c").alias("_rc"), F.first("n").alias("n"))
     before = Window.partitionBy(key).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     per_range = per_range.withColumn("_before", F.coalesce(F.sum("_rc").over(before), F.lit(0)))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
-from bankpulse.functions.measures import exact_amount
+from bankpulse.functions.measures import joined_sums, split_amount, total_amount
 from bankpulse.operators.materialize import materialize
 
 TS = "transaction_timestamp"
@@ -45,24 +45,27 @@ def running_totals(rows: DataFrame, key: str = "account_id",
     b = materialize(_bucketed(
         rows.where(F.col(TS).isNotNull()).select(key, "partition", "offset", TS, "transaction_amount"),
         bucket_micros))
-    amount = exact_amount(F.col("transaction_amount"))
+    held, other = split_amount(F.col("transaction_amount"))
     w_in = Window.partitionBy(key, "_b").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.select("*", F.sum(amount).over(w_in).alias("_lsum"),
+    local = b.select("*", F.sum(held).over(w_in).alias("_lsum"), F.sum(other).over(w_in).alias("_lother"),
                      F.count(F.lit(1)).over(w_in).alias("_lcnt"))
-    buckets = local.groupBy(key, "_b").agg(F.max("_lcnt").alias("_bcnt"),
-                                          F.sum(amount).alias("_bsum"))
+    buckets = local.groupBy(key, "_b").agg(F.max("_lcnt").alias("_bcnt"), F.sum(held).alias("_bsum"),
+                                          F.sum(other).alias("_bother"))
     w_prev = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = buckets.select(
         key, "_b",
         F.coalesce(F.sum("_bcnt").over(w_prev), F.lit(0)).alias("_ccnt"),
         F.sum("_bsum").over(w_prev).alias("_csum"),
+        F.sum("_bother").over(w_prev).alias("_cother"),
     )
     out = local.join(carry, [key, "_b"])
-    total = F.coalesce(F.col("_lsum"), F.lit(0)) + F.coalesce(F.col("_csum"), F.lit(0))
+    exact, others = (F.coalesce(F.col(f"_l{part}") + F.col(f"_c{part}"), F.col(f"_l{part}"), F.col(f"_c{part}"))
+                     for part in ("sum", "other"))
+    total = F.coalesce(joined_sums(exact, others), F.lit(0.0))
     return out.select(
         key, "partition", "offset", TS, "transaction_amount",
         (F.col("_lcnt") + F.col("_ccnt")).cast("long").alias("running_count"),
-        total.cast("double").alias("running_total"),
+        total.alias("running_total"),
     )
 
 
@@ -98,14 +101,14 @@ def sessions(rows: DataFrame, key: str = "account_id", gap_seconds: int = 1800,
     agg = assigned.groupBy(key, "_session").agg(
         F.max("_us").alias("_last"),
         F.count(F.lit(1)).alias("n_transactions"),
-        F.sum(exact_amount(F.col("transaction_amount"))).alias("_sum"),
+        total_amount(F.col("transaction_amount")).alias("total_amount"),
     )
     return agg.select(
         key,
         F.timestamp_micros(F.col("_session")).alias("session_start"),
         F.timestamp_micros(F.col("_last") + F.lit(gap)).alias("session_end"),
         F.col("n_transactions").cast("long"),
-        F.col("_sum").cast("double").alias("total_amount"),
+        "total_amount",
     )
 
 
