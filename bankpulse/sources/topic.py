@@ -16,6 +16,10 @@ from bankpulse.schemas import TOPIC_SCHEMA
 DEFAULT_BOOTSTRAP_SERVERS = "localhost:9092"
 DEFAULT_TOPIC = "transactions"
 
+#: Records of a micro-batch from Kafka at most.  Without a limit the first batch is the whole
+#: retained topic, and no time limit on a run could hold.
+DEFAULT_BATCH_RECORDS = 5_000_000
+
 
 def _topic_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA.fields])
@@ -69,7 +73,7 @@ def kafka_topic_stream(
     bootstrap_servers: str = DEFAULT_BOOTSTRAP_SERVERS,
     topic: str = DEFAULT_TOPIC,
     starting_offsets: str = "earliest",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = DEFAULT_BATCH_RECORDS,
     extra_options: dict[str, str] | None = None,
     min_partitions: int | None = None,
 ) -> DataFrame:
@@ -92,12 +96,12 @@ def kafka_options(
     bootstrap_servers: str = DEFAULT_BOOTSTRAP_SERVERS,
     topic: str = DEFAULT_TOPIC,
     starting_offsets: str = "earliest",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = DEFAULT_BATCH_RECORDS,
     min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Source options for the Kafka reader.
 
-    ``max_offsets_per_trigger`` bounds a micro-batch; ``min_partitions`` splits
+    ``max_offsets_per_trigger`` bounds a micro-batch (None: no bound); ``min_partitions`` splits
     large topic partitions into more tasks, so parsing is spread over the
     cluster without shuffling the raw records.
     """

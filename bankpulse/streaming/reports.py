@@ -1,4 +1,4 @@
-"""Streaming report variants: incremental upsert of the KPI table, and watermarked KPIs."""
+"""Variants of the streamed reports: changed rows only, bounded state, and no state at all."""
 
 from __future__ import annotations
 
@@ -10,27 +10,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bankpulse.functions import timecols as tc
-from bankpulse.functions.measures import kpi_measures
+from bankpulse.functions.measures import SUM_TYPE, finish_measures, partial_measures
 from bankpulse.functions.parsing import parse_transactions
 from bankpulse.operators import kpis
 from bankpulse.operators.lookup import Lookups, enrich
-from bankpulse.schemas import GRAINS, REPORT_TAIL, UNIFIED_REPORT_COLUMNS, Grain
+from bankpulse.schemas import GRAINS, UNIFIED_REPORT_COLUMNS, Grain
+from bankpulse.streaming.changes import BatchFolders, start_batches
 from bankpulse.streaming.consumer import UNIFIED_SCHEMA, running_report_parts
-from bankpulse.streaming.merge import VersionedTable
 
 REPORT_KEYS = ["report", "entity_id", "attribute_1", "attribute_2", "start_time"]
-#: Day of a report row: the part of the stored table that holds it.
-DAY = "substring_index(start_time, ' ', 1)"
-MERGED_SCHEMA = T.StructType(UNIFIED_SCHEMA.fields + [T.StructField("updated_batch", T.LongType())])
+
+#: Additive parts of the measures, as they are stored.
+PARTS = f"n_rows bigint, sum_amount {SUM_TYPE}, other_amount double, n_amounts bigint"
+PART_COLUMNS = ["n_rows", "sum_amount", "other_amount", "n_amounts"]
+
+
+def _summed(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in PART_COLUMNS), *more)
 
 
 @dataclass
 class IncrementalKpiTable:
-    """The four daily reports kept as one stored table, upserted after every micro-batch.
+    """The four daily reports as one stored table that every micro-batch brings up to date.
 
     The stream aggregates in update mode: each batch emits only the groups its
     records touched, with their full running values from the state store, and
-    only those rows are replaced in the stored table.
+    only those rows are written.  The newest row of every key is the table.
     """
 
     spark: SparkSession
@@ -40,102 +45,99 @@ class IncrementalKpiTable:
     grains: tuple[Grain, ...] = GRAINS
 
     @cached_property
-    def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.base}/table", REPORT_KEYS, MERGED_SCHEMA, DAY)
-
-    def _merge(self, parts: DataFrame, batch_id: int) -> None:
-        changed = kpis.finish_unified(parts).withColumn("updated_batch", F.lit(batch_id).cast("long"))
-        self.table.upsert(changed, batch_id)
+    def table(self) -> BatchFolders:
+        return BatchFolders(self.spark, f"{self.base}/table", UNIFIED_SCHEMA)
 
     def start(self, messages: DataFrame, available_now: bool = True):
         self.table.ensure()
         parts = running_report_parts(messages, self.lookups, self.grains, watermark=None)
-        writer = (
-            parts.writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._merge)
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return start_batches(parts, "update", self.checkpoint,
+                             lambda rows, batch_id: self.table.write(kpis.finish_unified(rows), batch_id), available_now)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*UNIFIED_REPORT_COLUMNS, "updated_batch")
+        return self.table.newest(REPORT_KEYS).select(*UNIFIED_REPORT_COLUMNS, F.col("batch").alias("updated_batch"))
 
 
-# How far an event time may lie after the broker's time.
-MAX_AHEAD = "1 day"
+def watermarked_daily_parts(messages: DataFrame, lookups: Lookups, grain: Grain, delay: str = "1 hour") -> DataFrame:
+    """A grain's daily measures in parts with bounded state: records later than ``delay`` are dropped.
 
-
-def _is_ahead() -> Column:
-    ahead = F.col("transaction_timestamp") > F.col("timestamp") + F.expr(f"INTERVAL {MAX_AHEAD}")
-    return F.coalesce(ahead, F.lit(False))
+    A record counts as of its event time or the broker's, whichever is earlier.  A wrong
+    clock can therefore never make other records late, and a record dated ahead is
+    counted in the day it names.  Groups are kept per event day and day of that earlier
+    time, so that Spark can let go of them once the watermark has passed.
+    """
+    tx = parse_transactions(messages, keep=["timestamp"]).where(F.col("transaction_timestamp").isNotNull())
+    tx = tx.withColumn("_seen", F.least("transaction_timestamp", "timestamp")).withWatermark("_seen", delay)
+    rows = enrich(tx, lookups, keep=["_seen"])
+    day = tc.day_number(F.col("transaction_timestamp")).alias("_day")
+    parts = rows.groupBy(*grain.group_columns, day, F.window("_seen", "1 day").alias("_w")).agg(
+        *partial_measures(F.col("transaction_amount")))
+    return parts.select(*grain.group_columns, "_day", tc.day_number(F.col("_w.start")).alias("_seen_day"), *PART_COLUMNS)
 
 
-def future_dated(messages: DataFrame) -> DataFrame:
-    """Valid transactions whose event time lies more than ``MAX_AHEAD`` after their broker time."""
-    return parse_transactions(messages, keep=["timestamp"]).where(_is_ahead())
+@dataclass
+class WatermarkedKpiTable:
+    """Daily KPIs of one grain in update mode with a watermark; every batch stores the groups it changed."""
 
+    spark: SparkSession
+    lookups: Lookups
+    base: str
+    checkpoint: str
+    grain: Grain
+    delay: str = "1 hour"
 
-def watermarked_daily_kpis(messages: DataFrame, lookups: Lookups, grain: Grain,
-                           delay: str = "1 hour") -> DataFrame:
-    """A grain's daily KPIs with bounded state: records later than ``delay`` are dropped.
+    @cached_property
+    def table(self) -> BatchFolders:
+        id_type = "bigint" if self.grain.id_column == "customer_id" else "int"
+        attributes = "".join(f"{name} string, " for name in self.grain.attributes)
+        schema = f"{self.grain.id_column} {id_type}, {attributes}_day bigint, _seen_day bigint, {PARTS}"
+        return BatchFolders(self.spark, f"{self.base}/table", T.StructType.fromDDL(schema))
 
-    The day is an event-time window on the watermarked column, so Spark can
-    finalise a day once the watermark passes its end and evict its state.
+    def start(self, messages: DataFrame, available_now: bool = True):
+        self.table.ensure()
+        parts = watermarked_daily_parts(messages, self.lookups, self.grain, self.delay)
+        return start_batches(parts, "update", self.checkpoint, self.table.write, available_now)
 
-    A record dated more than ``MAX_AHEAD`` after the broker received it has a wrong time.
-    It is left out before the watermark is taken, or it would make all later records late;
-    ``future_dated`` lists such records.
-    """
-    tx = parse_transactions(messages, keep=["timestamp"]).where(~_is_ahead()).drop("timestamp")
-    tx = tx.withWatermark("transaction_timestamp", delay)
-    e = kpis.timed(enrich(tx, lookups))
-    agg = e.groupBy(*grain.group_columns, F.window("transaction_timestamp", "1 day").alias("_w")).agg(
-        *kpi_measures(F.col("transaction_amount")))
-    bucket = tc.day_number(F.col("_w.start"))
-    return agg.select(*grain.group_columns, *kpis.report_tail(bucket))
+    def read(self) -> DataFrame:
+        keys = [*self.grain.group_columns, "_day"]
+        rows = _summed(self.table.newest([*keys, "_seen_day"]), keys, F.max("batch").alias("updated_batch"))
+        measured = rows.select(*keys, "updated_batch", *finish_measures(*(F.col(name) for name in PART_COLUMNS)))
+        return measured.select(*self.grain.group_columns, *kpis.report_tail(F.col("_day")), "updated_batch")
 
 
 @dataclass
-class WatermarkedKpiTable:
-    """Daily KPIs of one grain in update mode with a watermark, upserted into a stored table."""
+class SummedReports:
+    """The four daily reports as sums of what every batch adds, however late; no report is kept in state.
+
+    With ``copies_within``, a transaction sent again within that time after its
+    first copy counts once.  Only the ids of that span are kept.
+    """
 
     spark: SparkSession
     lookups: Lookups
     base: str
     checkpoint: str
-    grain: Grain
-    delay: str = "1 hour"
+    grains: tuple[Grain, ...] = GRAINS
+    copies_within: str | None = None
 
     @cached_property
-    def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.base}/table", [*self.grain.group_columns, "start_time"],
-                              self._schema, DAY)
-
-    @property
-    def _schema(self) -> T.StructType:
-        id_type = T.LongType() if self.grain.id_column == "customer_id" else T.IntegerType()
-        fields = [T.StructField(self.grain.id_column, id_type)]
-        fields += [T.StructField(a, T.StringType()) for a in self.grain.attributes]
-        fields += [f for f in UNIFIED_SCHEMA.fields if f.name in REPORT_TAIL]
-        fields.append(T.StructField("updated_batch", T.LongType()))
-        return T.StructType(fields)
-
-    def _merge(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.upsert(rows.withColumn("updated_batch", F.lit(batch_id).cast("long")), batch_id)
+    def table(self) -> BatchFolders:
+        schema = f"report string, entity_id bigint, attribute_1 string, attribute_2 string, _bucket bigint, {PARTS}"
+        return BatchFolders(self.spark, f"{self.base}/table", T.StructType.fromDDL(schema))
+
+    def _add(self, transactions: DataFrame, batch_id: int) -> None:
+        self.table.write(kpis.grouping_sets_parts(enrich(transactions, self.lookups), self.grains), batch_id)
 
     def start(self, messages: DataFrame, available_now: bool = True):
         self.table.ensure()
-        rows = watermarked_daily_kpis(messages, self.lookups, self.grain, self.delay)
-        writer = (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._merge)
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+        if self.copies_within is None:
+            rows = parse_transactions(messages)
+        else:
+            rows = parse_transactions(messages, keep=["timestamp"]).withWatermark("timestamp", self.copies_within)
+            # Transactions without an id are told apart by their place in the topic.
+            place = F.when(F.col("transaction_id").isNull(), F.struct("partition", "offset"))
+            rows = rows.withColumn("_place", place).dropDuplicatesWithinWatermark(["transaction_id", "_place"]).drop("_place")
+        return start_batches(rows, "append", self.checkpoint, self._add, available_now)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return kpis.finish_unified(_summed(self.table.read(), ["report", "entity_id", "attribute_1", "attribute_2", "_bucket"]))

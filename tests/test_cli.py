@@ -8,8 +8,13 @@ from pyspark.errors import AnalysisException
 
 from bankpulse.__main__ import main
 from bankpulse.plans.streams import EXPORTED_REPORTS_SQL, exported_reports
+from bankpulse.sources.dimensions import load_dimensions
+from bankpulse.sources.topic import DEFAULT_BATCH_RECORDS, kafka_options
+from bankpulse.streaming.__main__ import _arguments
 from bankpulse.streaming.__main__ import main as follow
 from tests.compare import assert_same_rows
+from tests.test_golden import msg
+from tests.test_streaming import _add_batch as add_batch
 
 
 def test_cli_writes_job_output(spark, scratch, sf001):
@@ -35,3 +40,24 @@ def test_second_streaming_run_goes_on_from_the_first(spark, scratch, sf001):
     assert_same_rows(exported_reports(spark, f"{base}/run1"), sf001, EXPORTED_REPORTS_SQL)
     with pytest.raises(AnalysisException):
         follow(["reports", sf001, f"{base}/run1", *source])
+
+
+@pytest.mark.parametrize(("job", "alerts"), [("busy-accounts", 1), ("large-transactions", 25)])
+def test_a_short_time_limit_still_gives_the_first_batch(spark, scratch, sf001, job, alerts):
+    """Made-up transactions: one account moves a large amount 25 times in an hour."""
+    base = os.path.join(scratch, f"cli-{uuid.uuid4().hex}")
+    dims = load_dimensions(spark, sf001)
+    account = dims.account.join(dims.customer, "customer_id").select("account_id").first()[0]
+    branch = dims.branch.first()["branch_id"]
+    texts = [msg(f"t{i}", account, branch, 1, f"2025-03-10 12:00:{i}", "20000.0") for i in range(10, 35)]
+    add_batch(spark, f"{base}/topic", texts, 0)
+    source = ["--files", f"{base}/topic", "--checkpoint", f"{base}/checkpoint", "--time-limit", "0.5"]
+    assert follow([job, sf001, f"{base}/out", *source]).count() == alerts
+
+
+def test_kafka_batches_are_bounded_unless_told_otherwise():
+    given = ["reports", "tables", "out", "--kafka", "broker:9092", "--checkpoint", "c"]
+    assert _arguments(given).batch_records == DEFAULT_BATCH_RECORDS
+    assert _arguments([*given, "--batch-records", "7"]).batch_records == 7
+    assert kafka_options(max_offsets_per_trigger=7)["maxOffsetsPerTrigger"] == "7"
+    assert "maxOffsetsPerTrigger" in kafka_options()

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from bankpulse.functions import timecols as tc
 from bankpulse.functions.measures import kpi_measures
 from bankpulse.functions.parsing import classify_messages
+from bankpulse.operators import lookup, models, quality, rankings, sequences
 from bankpulse.operators.lookup import Lookups
 from bankpulse.plans import reports
+from bankpulse.plans.context import Inputs
 from bankpulse.schemas import CHANNEL
 from bankpulse.sources.dimensions import load_dimensions
 from bankpulse.sources.topic import read_topic_stream
-from bankpulse.streaming.reports import WatermarkedKpiTable, future_dated
+from bankpulse.streaming.reports import WatermarkedKpiTable
 
 
 def messages(spark, texts, at="2025-03-10 12:00:00"):
@@ -52,26 +54,53 @@ def test_amounts_count_as_given(spark, amounts):
     assert row["avg_transaction_amount"] == (pytest.approx(sum(known) / len(known)) if known else None)
 
 
-def test_a_wrong_clock_does_not_make_later_records_late(spark, sf001, tmp_path):
-    """Four batches of made-up transactions; the first holds one dated in the year 57000."""
+@pytest.mark.parametrize("ahead", [23 * 3600, 1_739_858_400_000], ids=["23 hours", "55,000 years"])
+def test_a_wrong_clock_makes_no_record_late(spark, sf001, tmp_path, ahead):
+    """Four batches of made-up transactions; the first holds one that is dated ahead."""
     dims = load_dimensions(spark, sf001)
     account = dims.account.join(dims.customer, "customer_id").select("account_id").first()[0]
     branch = dims.branch.select("branch_id").first()[0]
     folder = tmp_path / "topic"
     for batch in range(4):
-        seconds = [1_741_600_000 + 600 * batch + i for i in range(10)] + ([1_741_600_000_000] if batch == 0 else [])
+        start = 1_741_600_000 + 7200 * batch
+        seconds = [start + i for i in range(10)] + ([start + ahead] if batch == 0 else [])
         texts = [json.dumps({"account_id": account, "branch_id": branch, "channel_id": 1, "transaction_timestamp": s, "transaction_amount": 1}) for s in seconds]
-        messages(spark, texts).coalesce(1).write.mode("append").parquet(str(folder))
+        at = datetime.datetime.fromtimestamp(start + 20, datetime.UTC).isoformat()
+        messages(spark, texts, at).coalesce(1).write.mode("append").parquet(str(folder))
     table = WatermarkedKpiTable(spark, Lookups(dims), str(tmp_path / "out"), str(tmp_path / "checkpoint"), CHANNEL)
     table.start(read_topic_stream(spark, str(folder), 1)).awaitTermination()
     per_record = dims.account.where(F.col("account_id") == account).join(dims.customer, "customer_id").count()
-    assert table.read().agg(F.sum("total_transactions")).first()[0] == 40 * per_record
-    assert future_dated(spark.read.parquet(str(folder))).count() == 1
+    found = {row["start_time"]: row["total_transactions"] for row in table.read().collect()}
+    assert len(found) == 2 and sum(found.values()) == 41 * per_record
+
+
+@pytest.mark.parametrize("amounts", [[1e23, -5.0], [0.0000004] * 5])
+def test_every_report_counts_amounts_as_given(spark, sf001, amounts):
+    """Made-up transactions of one account whose amounts no decimal type of the library holds."""
+    inputs = Inputs(spark, sf001)
+    owned = inputs.dims.account.join(inputs.dims.customer, "customer_id").groupBy("account_id").count().where("count = 1")
+    account, branch = owned.first()[0], inputs.dims.branch.first()[0]
+    rows = [(0, i, f"t{i}", account, branch, 1, datetime.datetime(2025, 3, 10, 12, 0, i), a) for i, a in enumerate(amounts)]
+    table = spark.createDataFrame(rows, inputs.transactions().schema)
+    enriched = lookup.enrich(table, inputs.lookups)
+    net, moved = sum(amounts), sum(map(abs, amounts))
+    totals = [row["running_total"] for row in sequences.running_totals(table).orderBy("offset").collect()]
+    assert totals == [pytest.approx(sum(amounts[: i + 1]), rel=1e-12) for i in range(len(amounts))]
+    assert sequences.sessions(table).first()["total_amount"] == pytest.approx(net)
+    assert rankings.top_accounts_daily(enriched).first()["volume"] == pytest.approx(moved)
+    assert rankings.channel_share_daily(enriched).first()["volume"] == pytest.approx(moved)
+    assert models.customer_profiles(enriched).first()["volume"] == pytest.approx(moved)
+    assert models.activity_anomalies(table).first()["volume"] == pytest.approx(moved)
+    orphan = inputs.dims.account.join(inputs.dims.customer, "customer_id", "left_anti").where("account_id is not null").first()["account_id"]
+    lost = quality.orphan_accounts(table.withColumn("account_id", F.lit(orphan).cast("int")), inputs.dims, inputs.lookups)
+    assert lost.where(F.col("account_id") == orphan).first()["amount_total"] == pytest.approx(net)
 
 
 def test_files_added_between_calls_are_read(spark, sf001, tmp_path):
     tables = tmp_path / "tables"
-    shutil.copytree(sf001, tables, ignore=shutil.ignore_patterns("transaction_messages.parquet"))
+    tables.mkdir()
+    for name in ("account", "customer", "branch", "channel"):
+        shutil.copyfile(f"{sf001}/{name}_dimension.parquet", tables / f"{name}_dimension.parquet")
     topic = spark.read.parquet(f"{sf001}/transaction_messages.parquet")
     totals = []
     for half in (0, 1):

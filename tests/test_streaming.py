@@ -118,23 +118,19 @@ def test_watermark_drops_only_records_later_than_delay(spark, scratch):
     assert got == {("2024-01-05", 2, 3.0)}
 
 
-def test_retried_upsert_changes_nothing(spark, scratch):
-    from pyspark.sql import types as T
+def test_retried_batch_changes_nothing(spark, scratch):
+    from bankpulse.streaming.changes import BatchFolders
 
-    from bankpulse.streaming.merge import VersionedTable
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
-                           T.StructField("updated_batch", T.LongType())])
-    table = VersionedTable(spark, os.path.join(scratch, f"vt-{uuid.uuid4().hex}"), ["k"], schema)
+    schema = spark.createDataFrame([], "k string, v long").schema
+    table = BatchFolders(spark, os.path.join(scratch, f"batches-{uuid.uuid4().hex}"), schema)
     table.ensure()
-    table.upsert(spark.createDataFrame([("a", 1, 0), (None, 2, 0)], schema), 0)
-    changed = spark.createDataFrame([("a", 5, 1), ("b", 7, 1)], schema)
-    table.upsert(changed, 1)
-    first = sorted(table.read().collect(), key=str)
-    table.upsert(changed, 1)  # the same batch again, as after a failure
-    assert sorted(table.read().collect(), key=str) == first
-    assert sorted(tuple(r) for r in first if r.k) == [("a", 5, 1), ("b", 7, 1)]
-    assert [tuple(r) for r in first if r.k is None] == [(None, 2, 0)]
+    assert table.newest(["k"]).count() == 0
+    table.write(spark.createDataFrame([("a", 1), (None, 2)], schema), 0)
+    changed = spark.createDataFrame([("a", 5), ("b", 7)], schema)
+    for _ in range(2):  # the second time as after a failure
+        table.write(changed, 1)
+        assert sorted(map(tuple, table.newest(["k"]).collect()), key=str) == [("a", 5, 1), ("b", 7, 1), (None, 2, 0)]
+        assert table.read().count() == 4
 
 
 def test_hourly_stream_equals_batch(spark, scratch, odd):
@@ -186,24 +182,6 @@ def _topic_in_files(spark, folder, topic, files=3):
         messages.where(F.pmod(F.col("offset"), F.lit(files)) == number).coalesce(1).write.mode("append").parquet(topic)
 
 
-def test_upsert_rewrites_only_touched_parts_and_removes_old_versions(spark, scratch):
-    from bankpulse.streaming.merge import VersionedTable
-
-    table = VersionedTable(spark, os.path.join(scratch, f"parts-{uuid.uuid4().hex}"), ["day", "k"],
-                           spark.createDataFrame([], "day string, k int, v int").schema, "day", keep=2)
-    table.ensure()
-    table.upsert(spark.createDataFrame([("d1", 1, 0), ("d2", 1, 0), (None, 1, 0)], table.schema), 0)
-    first = table.part_paths()
-    for version in range(1, 5):
-        table.upsert(spark.createDataFrame([("d2", 1, version), ("d2", version + 1, 0)], table.schema), version)
-    table.upsert(spark.createDataFrame([], table.schema), 5)
-    last = table.part_paths()
-    assert last["d1"] == first["d1"] and last["none"] == first["none"] and last["d2"] != first["d2"]
-    assert not os.path.exists(first["d2"]) and os.path.exists(first["d1"])
-    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(
-        [("d1", 1, 0), (None, 1, 0), ("d2", 1, 4), *(("d2", k, 0) for k in range(2, 6))], key=str)
-
-
 def test_consumer_keeps_newest_snapshots(spark, scratch):
     from bankpulse.operators import kpis
     from bankpulse.plans.context import Inputs
@@ -234,3 +212,35 @@ def test_streamed_alerts_equal_batch(spark, scratch, sf01):
         alerts.start(read_topic_stream(spark, f"{base}/topic", 1)).awaitTermination()
         want = sorted(map(tuple, batch.collect()), key=str)
         assert want and sorted(map(tuple, alerts.read().collect()), key=str) == want
+
+
+def test_summed_reports_equal_batch_after_a_restart(spark, scratch, odd):
+    from bankpulse.plans import reports
+    from bankpulse.sources.dimensions import load_dimensions
+    from bankpulse.streaming.reports import SummedReports
+    from tests.compare import assert_same_rows
+
+    base = os.path.join(scratch, f"summed-{uuid.uuid4().hex}")
+    lookups = Lookups(load_dimensions(spark, odd))
+    messages = spark.read.parquet(os.path.join(odd, "transaction_messages.parquet"))
+    for part in range(3):  # late records of all days come in every batch
+        messages.where(F.col("offset") % 3 == part).coalesce(1).write.mode("append").parquet(f"{base}/topic")
+        SummedReports(spark, lookups, base, f"{base}/checkpoint").start(read_topic_stream(spark, f"{base}/topic", 1)).awaitTermination()
+    assert_same_rows(SummedReports(spark, lookups, base, f"{base}/checkpoint").read(), odd, reports.KPI_GROUPING_SETS_SQL)
+
+
+def test_transactions_sent_again_count_once_in_summed_reports(spark, scratch):
+    from bankpulse.schemas import BRANCH
+    from bankpulse.streaming.reports import SummedReports
+    from tests.test_golden import msg
+
+    base = os.path.join(scratch, f"once-{uuid.uuid4().hex}")
+    topic = f"{base}/topic"
+    sent = msg("a", 1, 1, 1, "2024-01-05 12:00:00", "1.0")
+    nameless = sent.replace('"a"', "null")
+    _add_batch(spark, topic, [sent, sent, nameless, nameless], 0)
+    table = SummedReports(spark, Lookups(dims(spark)), base, f"{base}/checkpoint", (BRANCH,), "1 hour")
+    table.start(read_topic_stream(spark, topic, 1)).awaitTermination()
+    _add_batch(spark, topic, [sent, msg("b", 1, 1, 1, "2024-01-05 12:00:00", "2.0")], 4)
+    table.start(read_topic_stream(spark, topic, 1)).awaitTermination()
+    assert [(row["total_transactions"], row["total_amount"]) for row in table.read().collect()] == [(4, 5.0)]
