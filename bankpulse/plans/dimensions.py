@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bankpulse.schemas import DIMENSION_TABLES
 from bankpulse.sinks.csv import read_csv, write_csv
 from bankpulse.sources import synthetic
+from bankpulse.sources.generated_topic import generate_topic
 from bankpulse.sources.tables import Tables
 from bankpulse.workspace import run_folder
 
@@ -40,6 +41,12 @@ def generate_channels(spark: SparkSession, folder: str) -> DataFrame:
     return synthetic.generate_channels(spark, _template(spark, folder, "channel_dimension"))
 
 
+def generate_transactions(spark: SparkSession, folder: str, per_account: int = 10, first_day: str = "2025-03-01",
+                          last_day: str = "2025-05-31", seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    """An invented topic for the stored dimensions, to try and load-test the consumer without a producer."""
+    return generate_topic(Tables(spark, folder).dims, per_account, first_day, last_day, seed)
+
+
 def _all_text_schema(table: str) -> str:
     return ", ".join(f"`{c}` string" for c in DIMENSION_TABLES[table])
 

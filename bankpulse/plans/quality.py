@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bankpulse.operators import quality
+from bankpulse.operators.groups import linked_customers
 from bankpulse.plans.context import Inputs
 from bankpulse.plans.oracle import with_messages
 from bankpulse.workspace import run_folder
@@ -49,6 +50,11 @@ def customers_sharing_email(spark: SparkSession, folder: str) -> DataFrame:
     return quality.shared_emails(Inputs(spark, folder).dims)
 
 
+def linked_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who share emails or accounts, directly or through others: probably one person or household."""
+    return linked_customers(Inputs(spark, folder).dims)
+
+
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids sent more than once, which the reports count once per copy."""
     i = Inputs(spark, folder)
@@ -180,3 +186,20 @@ SELECT event_day, count(*) AS n_total,
        count(*) FILTER (WHERE lag >= 86400000000) AS n_later,
        max(lag) / 1000000.0 AS max_lag_seconds
 FROM lags GROUP BY event_day""")
+
+
+# Everyone reachable through shared emails and accounts, in steps from each customer.
+LINKED_CUSTOMER_GROUPS_SQL = """WITH RECURSIVE shared AS (
+  SELECT DISTINCT 'email' AS kind, lower(trim(customer_email)) AS value, customer_id
+  FROM customer_dimension WHERE trim(customer_email) <> '' AND customer_id IS NOT NULL
+  UNION
+  SELECT 'account', CAST(account_id AS VARCHAR), customer_id FROM account_dimension
+  WHERE account_id IS NOT NULL AND customer_id IN (SELECT customer_id FROM customer_dimension)),
+links AS (SELECT DISTINCT a.customer_id AS one, b.customer_id AS other
+          FROM shared a JOIN shared b USING (kind, value) WHERE a.customer_id <> b.customer_id),
+reached AS (
+  SELECT one, other FROM links
+  UNION
+  SELECT r.one, l.other FROM reached r JOIN links l ON l.one = r.other),
+groups AS (SELECT one AS customer_id, least(one, min(other)) AS group_id FROM reached GROUP BY one)
+SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS n_customers FROM groups"""

@@ -75,6 +75,12 @@ def kpi_grouping_sets(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.all_daily_kpis(Inputs(spark, folder).enriched())
 
 
+def kpi_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily report rows that changed after their day had closed, because records arrived late, and by how much."""
+    i = Inputs(spark, folder)
+    return kpis.restatements(lookup.enrich(i.transactions(keep=["timestamp"]), i.lookups, keep=["timestamp"]))
+
+
 def tumbling_day_window(spark: SparkSession, folder: str) -> DataFrame:
     """Each timed enriched row with the bounds of its UTC day window."""
     e = kpis.timed(Inputs(spark, folder).enriched())
@@ -133,6 +139,27 @@ def _unified_sql() -> str:
 
 KPI_GROUPING_SETS_SQL = _unified_sql()
 
+
+
+def _restatement_sql() -> str:
+    parts = []
+    for g in GRAINS:
+        second = g.attributes[1] if len(g.attributes) > 1 else "CAST(NULL AS VARCHAR)"
+        parts.append(f"""SELECT '{g.report}' AS report, CAST({g.id_column} AS BIGINT) AS entity_id, {g.attributes[0]} AS attribute_1,
+       {second} AS attribute_2, strftime(day_start, '%Y-%m-%d %H:%M:%S') AS start_time,
+       count(*) FILTER (in_time) AS published_transactions,
+       CAST(sum(amount) FILTER (in_time) AS DOUBLE) AS published_amount,
+       count(*) AS total_transactions, CAST(sum(amount) AS DOUBLE) AS total_amount, max(broker_time) AS last_arrival
+FROM arrived GROUP BY {", ".join(g.group_columns)}, day_start HAVING count(*) <> count(*) FILTER (in_time)""")
+    return with_enriched(""",
+arrived AS (SELECT t.*, v.broker_time, coalesce(v.broker_time < t.day_start + INTERVAL 1 DAY, false) AS in_time
+            FROM timed t JOIN valid v USING ("partition", "offset"))
+""" + "\nUNION ALL\n".join(parts))
+
+
+# What each report row held when its day closed, beside its final figures.
+KPI_RESTATEMENT_REPORT_SQL = _restatement_sql()
+
 ENRICH_TRANSACTIONS_SQL = with_enriched("SELECT * FROM enriched")
 
 JOIN_ACCOUNT_SQL = with_messages("""SELECT t."partition", t."offset", t.transaction_id, t.account_id,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
 from bankpulse.functions.measures import SUM_TYPE, partial_measures
+from bankpulse.operators import transfers
 from bankpulse.plans.analytics import DEDUPLICATED_CTE, deduplicate_by_id
 from bankpulse.plans.context import Inputs
 
@@ -41,6 +42,12 @@ def account_statement_balance(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("opening_balance") + money(F.sum("held").over(so_far), F.sum("other").over(so_far))).alias("closing_balance"))
 
 
+def own_account_transfers(spark: SparkSession, folder: str, gap_seconds: int = 86_400) -> DataFrame:
+    """Money that customers moved between their own accounts, which the daily reports count on both sides."""
+    i = Inputs(spark, folder)
+    return transfers.own_account_transfers(deduplicate_by_id(i.transactions(keep=["timestamp"])), i.dims.account, gap_seconds)
+
+
 ACCOUNT_STATEMENT_BALANCE_SQL = "WITH " + DEDUPLICATED_CTE + """,
 moves AS (SELECT account_id, date_trunc('day', transaction_timestamp) AS day, 1 AS n,
                  coalesce(CAST(transaction_amount AS DECIMAL(28,6)), 0) AS amount

@@ -31,7 +31,7 @@ from bankpulse.sources.topic import read_topic_stream
 from bankpulse.streaming import landing
 from bankpulse.streaming.alerts import BusyAccounts, LargeTransactions, alert_table
 from bankpulse.streaming.consumer import DEFAULT_TIME_LIMIT_SECONDS, KpiConsumer
-from bankpulse.streaming.reports import IncrementalKpiTable, WatermarkedKpiTable
+from bankpulse.streaming.reports import IncrementalKpiTable, SummedReports, WatermarkedKpiTable
 from bankpulse.workspace import run_folder
 
 
@@ -202,6 +202,24 @@ def late_data_watermark_kpis(spark: SparkSession, folder: str, topic_folder: str
     return table.read()
 
 
+def late_record_sums(spark: SparkSession, folder: str, topic_folder: str | None = None, base: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The four daily reports from what every batch adds: late records always count, and no report is kept in state."""
+    base = base or run_folder(spark, "late_record_sums")
+    table = SummedReports(spark, Lookups(load_dimensions(spark, folder)), base, f"{base}/checkpoint")
+    table.start(topic_stream(spark, folder, topic_folder, max_files_per_trigger)).awaitTermination()
+    return table.read()
+
+
+def live_kpis_without_copies(spark: SparkSession, folder: str, topic_folder: str | None = None, base: str | None = None,
+                             max_files_per_trigger: int | None = None, copies_within: str = "1 day") -> DataFrame:
+    """The daily branch report kept live, with transactions that were sent again counted once."""
+    base = base or run_folder(spark, "live_kpis_without_copies")
+    table = SummedReports(spark, Lookups(load_dimensions(spark, folder)), base, f"{base}/checkpoint", (BRANCH,), copies_within)
+    table.start(topic_stream(spark, folder, topic_folder, max_files_per_trigger)).awaitTermination()
+    return kpis.split_report(table.read(), BRANCH)
+
+
 def transaction_alert_stream(spark: SparkSession, folder: str, topic_folder: str | None = None,
                              base: str | None = None) -> DataFrame:
     """Large transactions and busy accounts in one alert table, as the stream keeps them.

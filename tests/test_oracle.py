@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-MODULES = ["ingest", "reports", "quality", "analytics", "dimensions"]
+MODULES = ["ingest", "reports", "quality", "analytics", "dimensions", "statements"]
 
 
 def _pairs():
