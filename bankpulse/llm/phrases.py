@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -37,11 +38,20 @@ from bankpulse.operators.materialize import materialize
 DEPTH = 4
 
 #: Suffixes that a group holds, about, and those that one prefix may have before it is extended.
-GROUP_SUFFIXES, PREFIX_SUFFIXES = 2_000_000, 500_000
+GROUP_SUFFIXES, PREFIX_SUFFIXES = 4_000_000, 4_000_000
+
+#: Bytes of text that a task reads before it deals out what it found. More text repeats more words.
+READ_BYTES = 8 << 20
+
+#: Bytes of text whose distinct words are counted together, about.
+GROUP_BYTES = 64 << 20
 
 #: Bits of the table of frequent words.
 TABLE_BITS = 1 << 26
 
+#: Slices that the phrases of a language are ranked in first.
+SLICES = 64
+
 #: Language of texts that have none.
 UNDECIDED = "und"
 
@@ -52,6 +62,24 @@ _IS_BREAK = np.isin(np.arange(256), list(_BREAKS + b"\n\x0b\x0c\r"))
 _NODES = "number long, words array<long>, f long, firsts array<long>, rests array<long>, inner array<long>"
 
 
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in portions of about READ_BYTES; a longer text stands alone and whole."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch["text"].nbytes
+        if size >= READ_BYTES:
+            yield from _portions(held)
+            held, size = [], 0
+    if held:
+        yield from _portions(held)
+
+
+def _portions(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pa.Table.from_batches(held).combine_chunks().to_batches():
+        yield from (batch[part] for part in blocks(batch["text"], 2 * READ_BYTES))
+
+
 def _numbered_words(rows: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
     """Words of texts, a number for each that differs between languages, and whether it starts a piece."""
     words = split_words(rows["text"], fold_case=True, also_at=_BREAKS)
@@ -63,24 +91,54 @@ def _numbered_words(rows: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray
     return words, np.maximum(numbers, np.uint64(1)), starts
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of every block with their counts; and one row without a word for all words of a language."""
-    names = ["lang", "word", "number", "f"]
-    for batch in batches:
-        for part in blocks(batch["text"]):
-            rows = batch[part]
+def _deal_words(groups: int):
+    """Each block's distinct words with their counts, packed for each language and group."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for rows in _read(batches):
             words, numbers, _ = _numbered_words(rows)
             place, distinct = pd.factorize(numbers)
             first = np.zeros(len(distinct), np.int64)
             first[place[::-1]] = np.arange(len(place))[::-1]
-            data = words.data.tobytes()
-            spans = zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)
-            found = pa.array([data[start:end] for start, end in spans], pa.binary()).cast(pa.string())
-            text = np.searchsorted(words.offsets, first, "right") - 1
             counts = np.bincount(place, minlength=len(distinct))
-            yield pa.RecordBatch.from_arrays([rows["lang"].take(pa.array(text)), found, pa.array(distinct.view(np.int64)), pa.array(counts)], names)
-            total = pa.array(words.counts)
-            yield pa.RecordBatch.from_arrays([rows["lang"], pa.nulls(len(rows), pa.string()), pa.array(np.zeros(len(rows), np.int64)), total], names)
+            codes, names = pd.factorize(np.array(rows["lang"].to_pylist(), object))
+            lang = codes[np.searchsorted(words.offsets, first, "right") - 1]
+            bin_ = lang * groups + (distinct % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(bin_, kind="stable")
+            data, starts, ends = words.data.tobytes(), words.starts[first], words.ends[first]
+            for own in np.split(order, np.flatnonzero(np.diff(bin_[order])) + 1) if len(order) else ():
+                spelled = b"".join([data[start:end] for start, end in zip(starts[own].tolist(), ends[own].tolist(), strict=True)])
+                packed = [distinct[own], counts[own], (ends - starts)[own]]
+                columns = [pa.array([int(bin_[own[0]] % groups)], pa.int32()), pa.array([names[lang[own[0]]]], pa.string())]
+                columns += [pa.array([packer.compress(x)], pa.binary()) for x in (*(x.astype(np.int64, copy=False).tobytes() for x in packed), spelled)]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "lang", "numbers", "counts", "lengths", "spelled"])
+
+    return deal
+
+
+def _sum_words(least: int):
+    """A group's words that occur at least so often; and for each language a row without a word, for all of its words."""
+
+    def sum_(table: pa.Table) -> pa.Table:
+        unpack = zstandard.ZstdDecompressor().decompress
+        found: dict[str, list] = {"lang": [], "word": [], "number": [], "f": []}
+        for lang in table["lang"].unique().to_pylist():
+            rows = table.filter(pc.equal(table["lang"], lang)).to_pylist()
+            numbers, counts, lengths = (np.concatenate([np.frombuffer(unpack(row[name]), np.int64) for row in rows]) for name in ("numbers", "counts", "lengths"))
+            spelled, ends = b"".join([unpack(row["spelled"]) for row in rows]), np.cumsum(lengths)
+            distinct, first, place = np.unique(numbers, return_index=True, return_inverse=True)
+            sums = np.zeros(len(distinct), np.int64)
+            np.add.at(sums, place, counts)
+            often = np.flatnonzero(sums >= least)
+            spans = zip((ends - lengths)[first[often]].tolist(), ends[first[often]].tolist(), strict=True)
+            found["lang"] += [lang] * (len(often) + 1)
+            found["word"] += [*(spelled[start:end].decode() for start, end in spans), None]
+            found["number"] += [*distinct[often].tolist(), 0]
+            found["f"] += [*sums[often].tolist(), int(counts.sum())]
+        return pa.table(found, pa.schema([("lang", pa.string()), ("word", pa.string()), ("number", pa.int64()), ("f", pa.int64())]))
+
+    return sum_
 
 
 def phrase_numbers(words: np.ndarray) -> np.ndarray:
@@ -99,7 +157,10 @@ def _among(numbers: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _suffixes(rows: pa.RecordBatch, frequent: np.ndarray) -> np.ndarray:
-    """The next DEPTH words from every frequent word on, as a row of numbers; 0 from the end of the piece or a rare word on."""
+    """The next DEPTH words from every place on, as a row of numbers; 0 from the end of the piece or a rare word on.
+
+    Places without two frequent words are left out: single words are counted already.
+    """
     _, numbers, starts = _numbered_words(rows)
     slot = numbers & np.uint64(64 * len(frequent) - 1)
     known = (frequent[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
@@ -110,7 +171,7 @@ def _suffixes(rows: pa.RecordBatch, frequent: np.ndarray) -> np.ndarray:
         open_ = open_[: len(numbers) - step] & known[step:] & ~starts[step:]
         place = np.flatnonzero(open_)
         found[place, step] = numbers[place + step]
-    return found[known]
+    return found[found[:, 1] > 0]
 
 
 def _prefixes(suffixes: np.ndarray, crowded: np.ndarray) -> np.ndarray:
@@ -126,21 +187,19 @@ def _prefixes(suffixes: np.ndarray, crowded: np.ndarray) -> np.ndarray:
 
 
 def _count_extended(frequent: Broadcast, crowded: np.ndarray, length: int):
-    """Counts of the prefixes of this length whose beginning is crowded, with their words."""
+    """Counts of the prefixes of this length that could be crowded: they are no more frequent than any of their words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in blocks(batch["text"]):
-                suffixes = _suffixes(batch[part], frequent.value)
-                suffixes = suffixes[suffixes[:, length - 1] > 0, :length]
-                suffixes = suffixes[_among(phrase_numbers(suffixes[:, : length - 1]), crowded)]
-                numbers, first, counts = np.unique(phrase_numbers(suffixes), return_index=True, return_counts=True)
-                yield from _nodes(suffixes[first], numbers, counts)
+        for rows in _read(batches):
+            suffixes = _suffixes(rows, frequent.value)[:, :length]
+            suffixes = suffixes[_among(suffixes.ravel(), crowded).reshape(suffixes.shape).all(axis=1)]
+            numbers, counts = np.unique(phrase_numbers(suffixes), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(numbers.view(np.int64)), pa.array(counts)], ["number", "f"])
 
     return count
 
 
-def _nodes(words: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _nodes(words: np.ndarray, numbers: np.ndarray, counts: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Phrases of one length with the numbers of their parts: beginnings, ends and all parts of two or more words."""
     length = words.shape[1]
     part = {(a, b): phrase_numbers(words[:, a:b]) for a in range(length) for b in range(a + 1, length + 1) if b - a < length}
@@ -152,7 +211,8 @@ def _nodes(words: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> Iterat
         return pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1, dtype=np.int32) * flat.shape[1]), pa.array(flat.ravel()))
 
     if len(words):
-        columns = [pa.array(numbers.view(np.int64)), lists(list(words.T)), pa.array(counts.astype(np.int64)), lists(firsts), lists(rests), lists(inner)]
+        f = pa.nulls(len(words), pa.int64()) if counts is None else pa.array(counts.astype(np.int64))
+        columns = [pa.array(numbers.view(np.int64)), lists(list(words.T)), f, lists(firsts), lists(rests), lists(inner)]
         yield pa.RecordBatch.from_arrays(columns, ["number", "words", "f", "firsts", "rests", "inner"])
 
 
@@ -167,25 +227,25 @@ def _deal(frequent: Broadcast, crowded: Broadcast, groups: int):
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
-            for part in blocks(batch["text"]):
-                suffixes = _suffixes(batch[part], frequent.value)
-                if not len(suffixes):
-                    continue
-                group = (mix(_prefixes(suffixes, crowded.value)) % np.uint64(groups)).astype(np.int32)
-                codes, numbers = pd.factorize(np.concatenate([np.zeros(1, np.uint64), suffixes.ravel()]))
-                codes = codes[1:].reshape(suffixes.shape)
-                order = _order(codes, len(numbers), group)
-                codes, group = codes[order], group[order]
-                new = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]).any(axis=1)])
-                counts = np.diff(np.r_[new, len(codes)]).astype(np.int32)
-                codes, group = codes[new], group[new]
-                edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
-                for start, end in zip(edges[:-1], edges[1:], strict=True):
-                    own, distinct = pd.factorize(codes[start:end].ravel())
-                    packed = np.concatenate([own.reshape(-1, DEPTH).T.astype(np.int32).ravel(), counts[start:end]])
-                    columns = [numbers[distinct].tobytes(), packer.compress(packed.tobytes())]
-                    yield pa.RecordBatch.from_arrays([pa.array([group[start]], pa.int32()), *(pa.array([x], pa.binary()) for x in columns)], ["group", "numbers", "suffixes"])
+        for rows in _read(batches):
+            suffixes = _suffixes(rows, frequent.value)
+            if not len(suffixes):
+                continue
+            group = (mix(_prefixes(suffixes, crowded.value)) % np.uint64(groups)).astype(np.int32)
+            codes, numbers = pd.factorize(np.concatenate([np.zeros(1, np.uint64), suffixes.ravel()]))
+            codes = codes[1:].reshape(suffixes.shape)
+            order = _order(codes, len(numbers), group)
+            codes, group = codes[order], group[order]
+            new = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]).any(axis=1)])
+            counts = np.diff(np.r_[new, len(codes)]).astype(np.int32)
+            codes, group = codes[new], group[new]
+            edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                own, distinct = pd.factorize(codes[start:end].ravel())
+                packed = np.concatenate([own.reshape(-1, DEPTH).T.astype(np.int32).ravel(), counts[start:end]])
+                # Bytes of equal weight lie together, as most of the upper ones are 0.
+                columns = [numbers[distinct].tobytes(), packer.compress(packed.view(np.uint8).reshape(-1, 4).T.tobytes())]
+                yield pa.RecordBatch.from_arrays([pa.array([group[start]], pa.int32()), *(pa.array([x], pa.binary()) for x in columns)], ["group", "numbers", "suffixes"])
 
     return deal
 
@@ -193,7 +253,8 @@ def _deal(frequent: Broadcast, crowded: Broadcast, groups: int):
 def _count_nodes(crowded: Broadcast, least: int):
     """Nodes of two or more words that a group's suffixes have at least so often.
 
-    The suffixes of a crowded prefix are spread over groups; it was counted before.
+    The suffixes of a crowded prefix are spread over groups. It was counted before, so
+    its count is left open.
     """
 
     def count(table: pa.Table) -> pa.Table:
@@ -204,7 +265,7 @@ def _count_nodes(crowded: Broadcast, least: int):
         numbers, place = np.unique(np.concatenate([np.zeros(1, np.uint64), *dictionaries]), return_inverse=True)
         codes, counts, start = [], [], 1
         for dictionary, packed in zip(dictionaries, table["suffixes"].to_pylist(), strict=True):
-            values = np.frombuffer(unpacker.decompress(packed), np.int32).reshape(DEPTH + 1, -1)
+            values = np.frombuffer(unpacker.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.int32).reshape(DEPTH + 1, -1)
             codes.append(place[start : start + len(dictionary)].astype(np.int32)[values[:DEPTH]].T)
             counts.append(values[DEPTH])
             start += len(dictionary)
@@ -217,12 +278,13 @@ def _count_nodes(crowded: Broadcast, least: int):
             new[1:] |= codes[1:, length - 1] != codes[:-1, length - 1]
             starts = np.flatnonzero(new)
             sums = np.add.reduceat(counts, starts)
-            whole = (codes[starts, length - 1] > 0) & (sums >= least)
             if length > 1:
-                words = numbers[codes[starts[whole], :length]]
+                there = codes[starts, length - 1] > 0
+                words, sums = numbers[codes[starts[there], :length]], sums[there]
                 own = phrase_numbers(words)
-                counted = ~_among(own, crowded.value)
-                found += _nodes(words[counted], own[counted], sums[whole][counted])
+                spread = _among(own, crowded.value)
+                for chosen in (spread, ~spread & (sums >= least)):
+                    found += _nodes(words[chosen], own[chosen], None if chosen is spread else sums[chosen])
         return pa.Table.from_batches([batch.cast(schema) for batch in found], schema)
 
     return count
@@ -249,32 +311,41 @@ def frequent_phrases(docs: DataFrame, least: int = 30, text_col: str = "text", l
     bound_batches(spark)
     lang = F.coalesce(F.col(lang_col), F.lit(UNDECIDED))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_number"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counted = texts.mapInArrow(_count_words, "lang string, word string, number long, f long").groupBy("lang", "word", "number").agg(F.sum("f").alias("f"))
-    words = materialize(counted.where((F.col("f") >= least) | F.col("word").isNull()))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = int(size // GROUP_BYTES) + spark.sparkContext.defaultParallelism
+    packed = "group int, lang string, numbers binary, counts binary, lengths binary, spelled binary"
+    counted = texts.mapInArrow(_deal_words(groups), packed).groupBy("group").applyInArrow(_sum_words(least), "lang string, word string, number long, f long")
+    # Only the sums over all words of a language come from several groups.
+    words = materialize(counted.groupBy("lang", "word", "number").agg(F.sum("f").alias("f")))
     known = words.where("word is not null")
     frequent = spark.sparkContext.broadcast(_table_of(known))
 
     # At most one prefix of a length is crowded for every PREFIX_SUFFIXES words of text.
-    crowd = known.where(F.col("f") > PREFIX_SUFFIXES).select("number").toPandas()["number"]
-    crowded, newest, extended = [crowd.to_numpy(np.int64).view(np.uint64)], np.sort(crowd.to_numpy(np.int64).view(np.uint64)), None
+    newest = _numbers(known.where(F.col("f") > PREFIX_SUFFIXES))
+    crowded, extended = [newest], known.select("number", "f").limit(0)
     for length in range(2, DEPTH + 1):
         if not len(newest):
             break
-        prefixes = texts.mapInArrow(_count_extended(frequent, newest, length), _NODES)
-        prefixes = prefixes.groupBy("number").agg(F.sum("f").alias("f"), *(F.first(name).alias(name) for name in ("words", "firsts", "rests", "inner")))
-        prefixes = materialize(prefixes.where(F.col("f") > PREFIX_SUFFIXES).select("number", "words", "f", "firsts", "rests", "inner"))
-        newest = np.sort(prefixes.select("number").toPandas()["number"].to_numpy(np.int64).view(np.uint64))
+        counted = texts.mapInArrow(_count_extended(frequent, crowded[0], length), "number long, f long").groupBy("number").agg(F.sum("f").alias("f"))
+        counted = materialize(counted.where(F.col("f") > PREFIX_SUFFIXES))
+        newest = _numbers(counted)
         crowded.append(newest)
-        extended = prefixes if extended is None else extended.union(prefixes)
+        extended = extended.union(counted)
     shared = spark.sparkContext.broadcast(np.sort(np.concatenate(crowded)))
 
     total = words.where("word is null").agg(F.sum("f")).first()[0] or 0
     groups = int(total // GROUP_SUFFIXES) + spark.sparkContext.defaultParallelism
     dealt = texts.mapInArrow(_deal(frequent, shared, groups), "group int, numbers binary, suffixes binary")
-    phrases = dealt.groupBy("group").applyInArrow(_count_nodes(shared, least), _NODES)
-    if extended is not None:
-        phrases = phrases.union(extended.where(F.col("f") >= least))
-    return words, materialize(phrases)
+    nodes = materialize(dealt.groupBy("group").applyInArrow(_count_nodes(shared, least), _NODES))
+    if len(crowded) == 1:
+        return words, nodes
+    spread = nodes.where("f is null").drop("f").dropDuplicates(["number"]).join(extended, "number")
+    return words, materialize(nodes.where("f is not null").unionByName(spread))
+
+
+def _numbers(rows: DataFrame) -> np.ndarray:
+    """The number column as a sorted array."""
+    return np.sort(rows.select("number").toPandas()["number"].to_numpy(np.int64).view(np.uint64))
 
 
 def _big(column: str) -> Column:
@@ -315,6 +386,9 @@ def collocations(
     phrase = F.array_join(F.col("spelled.word"), " ").alias("phrase")
     totals = broadcast_if_small(words.where("word is null").select("lang", F.col("f").alias("n")))
     found = kept.join(spelled, "number").select("lang", phrase, "a", "l", "r", "score").join(totals, "lang")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    # Ranked in slices first, so that no task orders all phrases of a language.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    sliced = found.withColumn("_slice", F.pmod(F.xxhash64("phrase"), F.lit(SLICES)))
+    sliced = sliced.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "_slice").orderBy(*order))).where(F.col("rank") <= most)
+    ranked = sliced.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= most)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
