@@ -5,10 +5,9 @@ document is taken floor(rate) times, and once more by a draw whose probability
 is the fraction of the rate. Draws are seeded by a hash of the document id, so
 reruns agree and no document needs to see another.
 
-A few long documents could still throw off a source. Documents that hold more
-than one HEAVY_SHARE-th of their source (at most HEAVY_SHARE of them by
-construction) share one draw: ordered by size, every so many is taken, from a
-hashed start. Each still has the same probability, and their sizes even out.
+A few long documents could still throw off a source. So the draws of SEEDS seeds
+are summed up for every source in one pass, and each source goes by the seed that
+brings it nearest to its target.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
@@ -23,8 +22,8 @@ from pyspark.sql import functions as F
 from bankpulse.llm.joins import broadcast_if_small
 from bankpulse.operators.materialize import materialize
 
-#: A document is heavy when it holds more than one part in so many of its source.
-HEAVY_SHARE = 1000
+#: Seeds whose draws are compared for every source.
+SEEDS = 64
 
 _BLANKS = " \t\n\x0b\x0c\r"
 
@@ -64,35 +63,29 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_
     )
 
 
-def _draw(*parts: Column | str, seed: int) -> Column:
-    """A number from 0 up to 1 that depends on the given values alone."""
-    return F.pmod(F.xxhash64(F.lit(seed), *parts), F.lit(1 << 53)) / float(1 << 53)
+def _taken_again(seed: Column) -> Column:
+    """Whether a document is taken once more: a draw from its id and the seed alone, against the fraction of the rate."""
+    draw = F.pmod(F.xxhash64(seed, F.col("_id")), F.lit(1 << 53)) / float(1 << 53)
+    return draw < F.col("_rate") - F.floor("_rate")
 
 
 def _plan(sizes: DataFrame, weights: Sequence[float], most_repeats: float, seed: int) -> DataFrame:
-    """One row per source: source_size, target, rate and the ids of heavy documents that are taken once more."""
+    """One row per source: source_size, target, rate and the seed of its draws."""
     targets = materialize(source_targets(sizes, weights, most_repeats))
     rates = targets.withColumn("_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0))
-    small = broadcast_if_small(rates)
-    heavy = sizes.join(small.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    heavy = heavy.where(F.col("size") * HEAVY_SHARE > F.col("source_size"))
-    order = Window.partitionBy("source").orderBy(F.desc("size"), F.xxhash64(F.lit(seed), "_id"), "_id")
-    place, part = F.row_number().over(order), F.col("_rate") - F.floor("_rate")
-    start = _draw("source", seed=seed)
-    taken = F.floor(place * part + start) > F.floor((place - 1) * part + start)
-    extra = heavy.withColumn("_taken", taken).where("_taken").groupBy("source").agg(F.collect_set("_id").alias("_extra"))
-    extra = extra.withColumnRenamed("source", "_source")
-    return materialize(rates.join(extra, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"))
-
-
-def _with_copies(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """Add source_size, target and _copies to rows of (_id, _source, _size, ...)."""
-    plan = broadcast_if_small(plan)
-    part = F.col("_rate") - F.floor("_rate")
-    heavy = F.col("_size") * HEAVY_SHARE > F.col("source_size")
-    once_more = F.when(heavy, F.coalesce(F.array_contains("_extra", F.col("_id")), F.lit(False))).otherwise(_draw("_id", seed=seed) < part)
-    joined = rows.join(plan, F.col("_source").eqNullSafe(F.col("source")))
-    return joined.withColumn("_copies", F.floor("_rate") + once_more.cast("long")).drop("source", "_rate", "_extra")
+    rates = rates.withColumnRenamed("source", "_source")
+    seeds = range(seed, seed + SEEDS)
+    drawn = sizes.join(broadcast_if_small(rates), F.col("source").eqNullSafe(F.col("_source")))
+    extra = [F.sum(F.when(_taken_again(F.lit(one)), F.col("size")).otherwise(0)).alias(f"_{one}") for one in seeds]
+    drawn = drawn.groupBy("_source", "source_size", "target", "_rate").agg(*extra)
+    off = [F.struct(F.abs(F.col("source_size") * F.floor("_rate") + F.col(f"_{one}") - F.col("target")).alias("off"), F.lit(one).alias("seed")) for one in seeds]
+    return materialize(drawn.select("_source", "source_size", "target", "_rate", F.least(*off)["seed"].alias("_seed")))
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add source_size, target and _copies to rows of (_id, source, ...)."""
+    joined = rows.join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("_source")))
+    return joined.withColumn("_copies", F.floor("_rate") + _taken_again(F.col("_seed")).cast("long")).drop("_source", "_rate", "_seed")
 
 
 def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
@@ -114,16 +107,10 @@ def mix_report(
     Rows that repeat an id are drawn alike. No documents give no rows.
     """
     sizes = _sizes(docs, id_col, text_col, source_col)
-    rows = sizes.select("_id", F.col("source").alias("_source"), F.col("size").alias("_size"))
-    mixed = _with_copies(rows, _plan(sizes, weights, most_repeats, seed), seed)
+    mixed = _with_copies(sizes, _plan(sizes, weights, most_repeats, seed))
     return mixed.select(
-        F.col("_id").alias(id_col),
-        F.col("_source").alias("source"),
-        F.col("_size").alias("size"),
-        "source_size",
-        "target",
-        F.col("_copies").alias("copies"),
-        (F.col("_size") * F.col("_copies")).alias("taken"),
+        F.col("_id").alias(id_col), "source", "size", "source_size", "target",
+        F.col("_copies").alias("copies"), (F.col("size") * F.col("_copies")).alias("taken"),
     )
 
 
@@ -141,11 +128,6 @@ def mix_sources(
     The texts are not shuffled; rows are repeated where they are read.
     """
     plan = _plan(_sizes(docs, id_col, text_col, source_col), weights, most_repeats, seed)
-    rows = docs.select(
-        F.struct(*(docs[c] for c in docs.columns)).alias("_row"),
-        docs[id_col].alias("_id"),
-        docs[source_col].alias("_source"),
-        count_words(docs[text_col]).alias("_size"),
-    )
-    repeated = _with_copies(rows, plan, seed).where("_copies > 0")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), docs[id_col].alias("_id"), docs[source_col].alias("source"))
+    repeated = _with_copies(rows, plan).where("_copies > 0")
     return repeated.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select("_row.*")
