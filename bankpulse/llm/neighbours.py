@@ -5,7 +5,8 @@ order of that dimension. A query reads all lists at the same depth, from the
 end that its sign favours, and scores each vector that it meets. No vector still
 unread can score more than the query against the values at the current depth;
 once that bound is below the query's kth best score, the rest of the block is
-skipped. Every block is searched by itself; the best of all blocks are then ranked.
+skipped. A task keeps each query's best scores from block to block; the best of all
+tasks are then ranked.
 
 Each block of queries meets each block of vectors, so nothing that grows with
 the table is broadcast or held in one task.
@@ -27,7 +28,7 @@ from bankpulse.operators.materialize import materialize
 #: Vectors in a block, and queries in a block.
 BLOCK_ROWS, QUERY_ROWS = 4096, 512
 
-_PACKED = "ids binary, vectors binary, width int"
+_PACKED = "ids binary, vectors binary, orders binary, width int"
 
 
 def _pack(rows: int):
@@ -54,8 +55,12 @@ def _pack(rows: int):
 
 
 def _block(ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([ids.tobytes()]), pa.array([np.ascontiguousarray(vectors).tobytes()]), pa.array([vectors.shape[1]], pa.int32())]
-    return pa.RecordBatch.from_arrays(columns, ["ids", "vectors", "width"])
+    """Vectors by id, and their places in order of each dimension."""
+    order = np.argsort(ids, kind="stable")
+    ids, vectors = ids[order], vectors[order]
+    orders = np.argsort(vectors, axis=0, kind="stable").astype(np.int32)
+    columns = [*(pa.array([np.ascontiguousarray(x).tobytes()]) for x in (ids, vectors, orders)), pa.array([vectors.shape[1]], pa.int32())]
+    return pa.RecordBatch.from_arrays(columns, ["ids", "vectors", "orders", "width"])
 
 
 def _unpack(ids: bytes, vectors: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,14 +68,20 @@ def _unpack(ids: bytes, vectors: bytes, width: int) -> tuple[np.ndarray, np.ndar
     return own, np.frombuffer(vectors, np.int64).reshape(len(own), width)
 
 
+def _number_type(one: np.ndarray, other: np.ndarray) -> type:
+    """Floats where they hold all products and sums exactly, as they multiply faster; else integers."""
+    most = one.shape[1] * max(abs(int(one.max(initial=0))), abs(int(one.min(initial=0)))) * max(abs(int(other.max(initial=0))), abs(int(other.min(initial=0))))
+    if most >= 1 << 63:
+        raise ValueError("inner products of these vectors do not fit in 64 bits")
+    return np.float64 if most < 1 << 53 else np.int64
+
+
 class SortedLists:
     """Vectors in order of each dimension."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
-        self.order = np.argsort(self.vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(self.vectors, self.order, axis=0)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, orders: np.ndarray):
+        self.ids, self.vectors, self.order = ids, vectors, orders
+        self.values = np.take_along_axis(vectors, orders, axis=0)
 
     def search(self, own_id: int, query: np.ndarray, k: int, best: list[tuple[int, int]]) -> list[tuple[int, int]]:
         """The k best of (-score, id) among those given and the vectors here other than own_id."""
@@ -106,8 +117,8 @@ class SortedLists:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The k vectors with the highest inner product for every query: query_id, rank (from 1), the id and score.
 
-    Both tables hold a long id and an array of longs whose products add up
-    below 2**53; arrays of another length than the query's take no part. A
+    Both tables hold a long id and an array of longs; it is an error if products
+    could add up to 2**63. Arrays of another length than the query's take no part. A
     query skips the vector with its own id. Ties go to the smaller id. Rows
     without an id, without an array or with a null in it take no part. Rows
     that repeat an id count once each.
@@ -124,18 +135,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_i
     pairs = wanted.select(*(F.col(c).alias(f"query_{c}") for c in wanted.columns)).crossJoin(candidates)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[bytes, bytes], list[list[tuple[int, int]]]] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 if row["width"] != row["query_width"]:
                     continue
-                lists = SortedLists(*_unpack(row["ids"], row["vectors"], row["width"]))
-                found = [
-                    (own, *hit)
-                    for own, query in zip(*_unpack(row["query_ids"], row["query_vectors"], row["width"]), strict=True)
-                    for hit in lists.search(own, query.astype(np.float64), k, [])
-                ]
-                query_id, score, other = np.array(found, np.int64).reshape(-1, 3).T
-                yield pa.RecordBatch.from_arrays([pa.array(query_id), pa.array(other), pa.array(-score)], ["query_id", id_col, "score"])
+                own_ids, asked = _unpack(row["query_ids"], row["query_vectors"], row["width"])
+                ids, held = _unpack(row["ids"], row["vectors"], row["width"])
+                kind = _number_type(asked, held)
+                lists = SortedLists(ids, held.astype(kind), np.frombuffer(row["orders"], np.int32).reshape(held.shape))
+                so_far = best.setdefault((row["query_ids"], row["query_vectors"]), [[] for _ in own_ids])
+                for place, (own, query) in enumerate(zip(own_ids, asked.astype(kind), strict=True)):
+                    so_far[place] = lists.search(own, query, k, so_far[place])
+        for (own_ids, _), hits in best.items():
+            found = [(own, *hit) for own, own_hits in zip(np.frombuffer(own_ids, np.int64).tolist(), hits, strict=True) for hit in own_hits]
+            query_id, score, other = np.array(found, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([pa.array(query_id), pa.array(other), pa.array(-score)], ["query_id", id_col, "score"])
 
     found = pairs.mapInArrow(search, f"query_id long, {id_col} long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
