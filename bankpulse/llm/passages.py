@@ -50,24 +50,51 @@ def short_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return _least_of(numbers, width - half + 1)[place], offsets
 
 
-def _dealt(block: np.ndarray, ids: np.ndarray, text: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _dealt(rows: pa.RecordBatch, block: np.ndarray, text: np.ndarray, columns: dict[str, np.ndarray], settled: bool) -> Iterator[pa.RecordBatch]:
     """Entries of texts, one packed row for each block that they fall in."""
+    documents = {name: rows[name].to_numpy() for name in ("id", "mark")}
     order = np.argsort(block, kind="stable")
     for own in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else ():
         present, place = np.unique(text[own], return_inverse=True)
-        packed = {name: values[own] for name, values in columns.items()} | {"places": place.astype(np.int32), "ids": ids[present]}
-        arrays = [pa.array([block[own[0]]], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in packed.values())]
-        yield pa.RecordBatch.from_arrays(arrays, ["block", *packed])
+        packed = {name: values[own] for name, values in columns.items()} | {"place": place.astype(np.int32)}
+        packed |= {name: values[present] for name, values in documents.items()}
+        arrays = [pa.array([block[own[0]]], pa.int32()), pa.array([settled]), *(pa.array([x.tobytes()], pa.binary()) for x in packed.values())]
+        yield pa.RecordBatch.from_arrays(arrays, ["block", "settled", *packed])
+
+
+def _settle(rows: pa.RecordBatch, text: np.ndarray, columns: dict[str, np.ndarray], keys: list[str], parts: int, with_first: bool) -> Iterator[pa.RecordBatch]:
+    """Deal entries by their first key; those that texts of the same scan already settle need no comparison.
+
+    Only the text with the smallest id is compared with texts elsewhere, so a passage that
+    very many documents have costs one entry per scan. The others do repeat it; with_first, so
+    does the first one.
+    """
+    ids = rows["id"].to_numpy()[text]
+    order = np.lexsort((ids, *(columns[key] for key in reversed(keys))))
+    text, ids, columns = text[order], ids[order], {name: values[order] for name, values in columns.items()}
+    new = np.ones(len(ids), bool)
+    new[1:] = np.logical_or.reduce([columns[key][1:] != columns[key][:-1] for key in keys])
+    group = np.cumsum(new) - 1
+    first = ids == ids[new][group] if len(ids) else new
+    settled = ~first
+    if with_first and len(ids):
+        settled |= np.bincount(group, ~first)[group] > 0
+    for kept, dealt_by in ((first, columns[keys[0]]), (settled, ids.view(np.uint64))):
+        block = (mix(dealt_by[kept]) % np.uint64(parts)).astype(np.int32)
+        yield from _dealt(rows, block, text[kept], {name: values[kept] for name, values in columns.items()}, kept is settled)
 
 
 def _entries(table: pa.Table, kinds: dict[str, type]) -> tuple[np.ndarray, ...]:
-    """The entries of a block from all its packed rows, with their document ids last."""
-    columns = {name: [np.zeros(0, kind)] for name, kind in kinds.items()} | {"ids": [np.zeros(0, np.int64)]}
+    """The entries of a block from all its packed rows: the named columns, document ids and marks, and whether they are settled."""
+    found: dict[str, list[np.ndarray]] = {name: [np.zeros(0, kind)] for name, kind in (kinds | {"id": np.int64, "mark": np.int64, "settled": bool}).items()}
     for row in table.to_pylist():
+        place = np.frombuffer(row["place"], np.int32)
         for name, kind in kinds.items():
-            columns[name].append(np.frombuffer(row[name], kind))
-        columns["ids"].append(np.frombuffer(row["ids"], np.int64)[np.frombuffer(row["places"], np.int32)])
-    return tuple(np.concatenate(values) for values in columns.values())
+            found[name].append(np.frombuffer(row[name], kind))
+        for name in ("id", "mark"):
+            found[name].append(np.frombuffer(row[name], np.int64)[place])
+        found["settled"].append(np.full(len(place), row["settled"]))
+    return tuple(np.concatenate(values) for values in found.values())
 
 
 def _deal_short(width: int, parts: int):
@@ -79,23 +106,22 @@ def _deal_short(width: int, parts: int):
                 text = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(offsets))
                 new = np.ones(len(least), bool)
                 new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-                least, text = least[new], text[new]
-                yield from _dealt((mix(least) % np.uint64(parts)).astype(np.int32), rows["id"].to_numpy(), text, {"windows": least})
+                yield from _settle(rows, text[new], {"window": least[new]}, ["window"], parts, True)
 
     return deal
 
 
 def _shared_short(table: pa.Table) -> pa.Table:
     """Short windows found in more than one document, with each of these documents."""
-    windows, ids = _entries(table, {"windows": np.uint64})
-    order = np.lexsort((ids, windows))
-    windows, ids = windows[order], ids[order]
+    windows, ids, marks, shared = _entries(table, {"window": np.uint64})
+    order = np.lexsort((ids, windows, shared))
+    windows, ids, marks, shared = windows[order], ids[order], marks[order], shared[order]
     new = np.ones(len(ids), bool)
-    new[1:] = (windows[1:] != windows[:-1]) | (ids[1:] != ids[:-1])
-    windows, ids = windows[new], ids[new]
-    same = windows[1:] == windows[:-1]
-    shared = np.r_[same, False] | np.r_[False, same] if len(ids) else np.zeros(0, bool)
-    return pa.table({"id": ids[shared], "window": windows[shared].view(np.int64)})
+    new[1:] = (windows[1:] != windows[:-1]) | (shared[1:] != shared[:-1])
+    group = np.cumsum(new) - 1
+    if len(ids):
+        shared = shared | (np.bincount(group, ids != ids[new][group])[group] > 0)
+    return pa.table({"id": ids[shared], "mark": marks[shared], "window": windows[shared].view(np.int64)})
 
 
 def _deal_long(width: int, parts: int):
@@ -113,26 +139,27 @@ def _deal_long(width: int, parts: int):
                 place = np.flatnonzero(np.isin(least, wanted))
                 numbers = words.windows(width)[0][place]
                 words.hashes = mix(~words.hashes)
-                columns = {"windows": numbers, "checks": words.windows(width)[0][place], "starts": (place - offsets[text[place]]).astype(np.int32)}
-                yield from _dealt((mix(numbers) % np.uint64(parts)).astype(np.int32), rows["id"].to_numpy(), text[place], columns)
+                columns = {"window": numbers, "check": words.windows(width)[0][place], "start": (place - offsets[text[place]]).astype(np.int32)}
+                yield from _settle(rows, text[place], columns, ["window", "check"], parts, False)
 
     return deal
 
 
 def _repeated_long(table: pa.Table) -> pa.Table:
     """Starts of the windows that a document with a smaller id has too, packed for each document."""
-    windows, checks, starts, ids = _entries(table, {"windows": np.uint64, "checks": np.uint64, "starts": np.int32})
-    order = np.lexsort((ids, checks, windows))
-    windows, checks, starts, ids = windows[order], checks[order], starts[order], ids[order]
+    windows, checks, starts, ids, marks, repeated = _entries(table, {"window": np.uint64, "check": np.uint64, "start": np.int32})
+    order = np.lexsort((ids, checks, windows, repeated))
+    windows, checks, starts, ids, marks, repeated = (x[order] for x in (windows, checks, starts, ids, marks, repeated))
     first = np.ones(len(ids), bool)
-    first[1:] = (windows[1:] != windows[:-1]) | (checks[1:] != checks[:-1])
-    repeated = ids > ids[first][np.cumsum(first) - 1] if len(ids) else first
-    starts, ids = starts[repeated], ids[repeated]
-    order = np.argsort(ids, kind="stable")
-    starts, ids = starts[order], ids[order]
-    edges = np.flatnonzero(np.diff(ids)) + 1 if len(ids) else []
-    runs = np.split(starts, edges) if len(ids) else []
-    return pa.table({"id": ids[np.r_[0, edges].astype(int)] if len(ids) else ids, "starts": pa.array([x.tobytes() for x in runs], pa.binary())})
+    first[1:] = (windows[1:] != windows[:-1]) | (checks[1:] != checks[:-1]) | (repeated[1:] != repeated[:-1])
+    if len(ids):
+        repeated = repeated | (ids > ids[first][np.cumsum(first) - 1])
+    starts, ids, marks = starts[repeated], ids[repeated], marks[repeated]
+    order = np.lexsort((marks, ids))
+    starts, ids, marks = starts[order], ids[order], marks[order]
+    new = np.flatnonzero(np.r_[True, (np.diff(ids) != 0) | (np.diff(marks) != 0)]) if len(ids) else np.zeros(0, int)
+    runs = np.split(starts, new[1:]) if len(ids) else []
+    return pa.table({"id": ids[new], "mark": marks[new], "starts": pa.array([x.tobytes() for x in runs], pa.binary())})
 
 
 def _cover(width: int):
@@ -145,7 +172,7 @@ def _cover(width: int):
                 starts = np.sort(np.concatenate([np.frombuffer(x, np.int32) for x in packed]))
                 gap = np.flatnonzero(np.diff(starts) > width)
                 covered.append(np.stack([starts[np.r_[0, gap + 1]], starts[np.r_[gap, -1]] + width], axis=1).astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(covered, pa.binary())], ["id", "covered"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["mark"], pa.array(covered, pa.binary())], ["id", "mark", "covered"])
 
     return cover
 
@@ -193,26 +220,26 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A word goes when a window of width words covers it whose words also stand in
     a row, unchanged, in a document with a smaller id. All windows are judged on
     the texts as given. Null text has no words. Rows without an id keep all their
-    words and take none from others. ids are long; rows that repeat an id must
-    repeat its text. Other columns are not read.
+    words and take none from others. Rows with the same id take none from each
+    other, and each keeps what is its own. ids are long. Other columns are not read.
     """
     bound_batches(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("mark"), F.col(text_col).alias("text"))
     least = docs.sparkSession.sparkContext.defaultParallelism
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // (3 * width * BLOCK_ENTRIES)) + least
-    dealt = texts.where("id is not null").mapInArrow(_deal_short(width, parts), "block int, windows binary, places binary, ids binary")
-    shared = dealt.groupBy("block").applyInArrow(_shared_short, "id long, window long")
-    shared = materialize(shared.groupBy("id").agg(F.collect_set("window").alias("shared")))
+    packed = "place binary, id binary, mark binary"
+    dealt = texts.where("id is not null").mapInArrow(_deal_short(width, parts), f"block int, settled boolean, window binary, {packed}")
+    shared = dealt.groupBy("block").applyInArrow(_shared_short, "id long, mark long, window long")
+    shared = materialize(shared.groupBy("id", "mark").agg(F.collect_set("window").alias("shared")))
     entries = shared.agg(F.sum(F.size("shared"))).first()[0] or 0
 
     parts = int(entries * width // (4 * BLOCK_ENTRIES)) + least
-    dealt = texts.join(broadcast_if_small(shared), "id").mapInArrow(
-        _deal_long(width, parts), "block int, windows binary, checks binary, starts binary, places binary, ids binary"
+    dealt = texts.join(broadcast_if_small(shared), ["id", "mark"]).mapInArrow(
+        _deal_long(width, parts), f"block int, settled boolean, window binary, check binary, start binary, {packed}"
     )
-    repeated = dealt.groupBy("block").applyInArrow(_repeated_long, "id long, starts binary")
-    repeated = repeated.groupBy("id").agg(F.collect_list("starts").alias("starts"))
-    repeated = materialize(repeated.mapInArrow(_cover(width), "id long, covered binary"))
-    kept = texts.join(broadcast_if_small(repeated), "id", "left").mapInArrow(_keep, "id long, n_words long, n_removed long, kept string")
+    repeated = dealt.groupBy("block").applyInArrow(_repeated_long, "id long, mark long, starts binary")
+    repeated = repeated.groupBy("id", "mark").agg(F.collect_list("starts").alias("starts"))
+    repeated = materialize(repeated.mapInArrow(_cover(width), "id long, mark long, covered binary"))
+    kept = texts.join(broadcast_if_small(repeated), ["id", "mark"], "left").mapInArrow(_keep, "id long, n_words long, n_removed long, kept string")
     return kept.withColumnRenamed("id", id_col)
-

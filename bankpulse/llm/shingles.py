@@ -7,7 +7,8 @@ the number of n-grams they share. It is never formed as a whole:
    its n-grams from rare to common by those counts. Similar documents must share
    one of the first few, so only those columns are looked at.
 2. The columns are dealt to blocks. Documents of fitting size in the same column
-   are tied together, which gives many small candidate groups.
+   are tied together, which gives many small candidate groups. Those that are read
+   together are tied at once; only two of each size go on to be compared with others.
 3. Each group is multiplied with itself, in blocks of bounded size. Overlap counts
    are exact, over all n-grams; pairs whose sizes alone rule them out are
    discarded. A task reports only the links that join parts of its block that
@@ -103,8 +104,24 @@ def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _packed_counts(sums, sums, pa.schema([("part", pa.int32()), ("counts", pa.binary())]))
 
 
+def _reduced(ngrams: np.ndarray, ids: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Entries that stand for all documents with the same n-gram and about their size, and ties of the others to them.
+
+    Documents of a size class are all close enough in size. Whatever is close to one of
+    them from outside is close to the smallest or the largest too, so these two stand for all.
+    """
+    size_class = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(percent / 100)) if percent < 100 else sizes
+    order = np.lexsort((ids, sizes, size_class, ngrams))
+    ngrams, size_class, ids = ngrams[order], size_class[order], ids[order]
+    new = np.ones(len(order) + 1, bool)
+    new[1:-1] = (ngrams[1:] != ngrams[:-1]) | (size_class[1:] != size_class[:-1])
+    first = ids[new[:-1]][np.cumsum(new[:-1]) - 1] if len(ids) else ids
+    ties = np.unique(np.stack([first, ids], axis=1)[first != ids], axis=0)
+    return order[new[:-1] | new[1:]], ties
+
+
 def _deal_columns(words: int, percent: int, counters, parts: int):
-    """Each document's rarest n-grams, dealt to blocks by n-gram; many entries to a row."""
+    """Each document's rarest n-grams, dealt to blocks by n-gram; many entries to a row. Rows without n-grams hold ties."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = counters.value
@@ -118,15 +135,21 @@ def _deal_columns(words: int, percent: int, counters, parts: int):
                     first.append(ngrams[np.argsort(rarity[_slot(ngrams)], kind="stable")[: len(ngrams) - shared + 1]])
                 entries = np.concatenate(first)
                 document = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in first])
+                ids, sizes = rows["id"].to_numpy(), np.fromiter(map(len, sets), np.int32, len(sets))
+                kept, ties = _reduced(entries, ids[document], sizes[document], percent)
+                entries, document = entries[kept], document[kept]
+                names = ["block", "ngrams", "places", "ids", "sizes"]
+                if len(ties):
+                    none = [pa.nulls(1, pa.binary())] * 2
+                    block = int(mix(ties[:1, 1].view(np.uint64))[0] % np.uint64(parts))
+                    yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), *none, pa.array([ties.tobytes()]), none[0]], names)
                 block = (mix(entries) % np.uint64(parts)).astype(np.int32)
                 order = np.argsort(block, kind="stable")
-                ids, sizes = rows["id"].to_numpy(), np.fromiter(map(len, sets), np.int32, len(sets))
                 for own in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else ():
                     present, place = np.unique(document[own], return_inverse=True)
                     columns = [entries[own], place.astype(np.int32), ids[present], sizes[present]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([block[own[0]]], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-                        ["block", "ngrams", "places", "ids", "sizes"],
+                        [pa.array([block[own[0]]], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)], names
                     )
 
     return deal
@@ -136,8 +159,11 @@ def _tie(percent: int):
     """Ties between documents that share a column and whose sizes are close enough, by way of others in it."""
 
     def tie(table: pa.Table) -> pa.Table:
-        ngrams, ids, sizes = [], [], []
+        ngrams, ids, sizes, ties = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros((0, 2), np.int64)]
         for row in table.to_pylist():
+            if row["ngrams"] is None:
+                ties.append(np.frombuffer(row["ids"], np.int64).reshape(-1, 2))
+                continue
             place = np.frombuffer(row["places"], np.int32)
             ngrams.append(np.frombuffer(row["ngrams"], np.uint64))
             ids.append(np.frombuffer(row["ids"], np.int64)[place])
@@ -151,7 +177,7 @@ def _tie(percent: int):
         column, document, size = column[order], document[order], size[order]
         starts = np.r_[True, (column[1:] != column[:-1]) | (100 * size[:-1] < percent * size[1:])] if len(column) else np.zeros(0, bool)
         first = document[starts][np.cumsum(starts) - 1]
-        pairs = np.unique(np.stack([first, document], axis=1)[first != document], axis=0)
+        pairs = np.unique(np.concatenate([np.stack([first, document], axis=1)[first != document], *ties]), axis=0)
         return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
 
     return tie

@@ -290,6 +290,32 @@ def test_licence_notices(spark, none):
     assert licences.scan_notices(none).count() == 0
 
 
+def test_long_numbers_are_multiplied_exactly(spark):
+    big = 1 << 30
+    rows = [(0, [big, 1]), (1, [big, 1]), (2, [big, 2]), (3, [big, 0]), (4, [-big, 5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    found = neighbours.nearest(table, table.where("vec_id = 0"), 3)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, big * big + 2), (0, 2, 1, big * big + 1), (0, 3, 3, big * big)]
+
+
+def test_rows_with_the_same_id_keep_their_own_passages(spark):
+    first, second = (" ".join(f"{x}{k}" for k in range(60)) for x in "ab")
+    rows = [(1, first), (5, first), (5, second), (5, None), (7, second)]
+    found = sorted(map(tuple, passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(1)).collect()))
+    assert found == [(1, 60, 0, first), (5, 0, 0, ""), (5, 60, 0, second), (5, 60, 60, ""), (7, 60, 60, "")]
+
+
+def test_a_passage_of_many_documents_costs_one_entry_a_scan():
+    """Made-up passage in 1000 documents; what is compared across tasks does not grow with them."""
+    passage = " ".join(f"p{k}" for k in range(60))
+    texts = pa.array([f"own{i} {passage}" for i in range(1000)])
+    rows = pa.RecordBatch.from_arrays([pa.array(range(1000), pa.int64()), pa.array([0] * 1000, pa.int64()), texts], ["id", "mark", "text"])
+    compared = [row for batch in passages._deal_short(50, 4)(iter([rows])) for row in batch.to_pylist() if not row["settled"]]
+    assert sum(len(row["place"]) // 4 for row in compared) < 20 + 1000
+    ids = np.concatenate([np.frombuffer(row["id"], np.int64)[np.frombuffer(row["place"], np.int32)] for row in compared])
+    assert np.bincount(ids).max() < 20
+
+
 def _notices(text):
     index = licences.NoticeIndex(licences.NOTICES, licences.TELLING_PARTS)
     return {index.names[notice] for _, notice, _ in index.find(pa.array([text]), licences.LEAST_PERCENT)}
