@@ -156,32 +156,35 @@ def _among(numbers: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, numbers), len(known) - 1)] == numbers
 
 
-def _suffixes(rows: pa.RecordBatch, frequent: np.ndarray) -> np.ndarray:
-    """The next DEPTH words from every place on, as a row of numbers; 0 from the end of the piece or a rare word on.
+def _suffixes(rows: pa.RecordBatch, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The next DEPTH words from every place on, as a row of codes, and the number of each code.
 
-    Places without two frequent words are left out: single words are counted already.
+    Code 0 stands for nothing, from the end of the piece or a rare word on. Places
+    without two frequent words are left out: single words are counted already.
     """
     _, numbers, starts = _numbered_words(rows)
     slot = numbers & np.uint64(64 * len(frequent) - 1)
     known = (frequent[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
-    found = np.zeros((len(numbers), DEPTH), np.uint64)
-    open_ = known.copy()
-    found[open_, 0] = numbers[open_]
-    for step in range(1, min(DEPTH, len(numbers))):
-        open_ = open_[: len(numbers) - step] & known[step:] & ~starts[step:]
+    codes, numbers = pd.factorize(np.where(known, numbers, np.uint64(0)))
+    # 0 may have any code, or none; it gets code 0 and all others move up.
+    codes = np.where(known, codes + 1, 0).astype(np.int32)
+    found = np.zeros((len(codes), DEPTH), np.int32)
+    found[:, 0], open_ = codes, known
+    for step in range(1, min(DEPTH, len(codes))):
+        open_ = open_[: len(codes) - step] & known[step:] & ~starts[step:]
         place = np.flatnonzero(open_)
-        found[place, step] = numbers[place + step]
-    return found[found[:, 1] > 0]
+        found[place, step] = codes[place + step]
+    return found[found[:, 1] > 0], np.concatenate([np.zeros(1, np.uint64), numbers])
 
 
-def _prefixes(suffixes: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+def _prefixes(suffixes: np.ndarray, numbers: np.ndarray, crowded: np.ndarray) -> np.ndarray:
     """The number of each suffix's shortest prefix that is not crowded."""
-    prefix = suffixes[:, 0].copy()
-    left = np.flatnonzero(_among(prefix, crowded))
+    prefix = numbers[suffixes[:, 0]]
+    left = np.flatnonzero(_among(numbers, crowded)[suffixes[:, 0]])
     for length in range(2, DEPTH + 1):
         if not len(left):
             break
-        prefix[left] = phrase_numbers(suffixes[left, :length])
+        prefix[left] = phrase_numbers(numbers[suffixes[left, :length]])
         left = left[_among(prefix[left], crowded)]
     return prefix
 
@@ -191,9 +194,9 @@ def _count_extended(frequent: Broadcast, crowded: np.ndarray, length: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _read(batches):
-            suffixes = _suffixes(rows, frequent.value)[:, :length]
-            suffixes = suffixes[_among(suffixes.ravel(), crowded).reshape(suffixes.shape).all(axis=1)]
-            numbers, counts = np.unique(phrase_numbers(suffixes), return_counts=True)
+            suffixes, numbers = _suffixes(rows, frequent.value)
+            suffixes = suffixes[_among(numbers, crowded)[suffixes[:, :length]].all(axis=1), :length]
+            numbers, counts = np.unique(phrase_numbers(numbers[suffixes]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(numbers.view(np.int64)), pa.array(counts)], ["number", "f"])
 
     return count
@@ -218,8 +221,8 @@ def _nodes(words: np.ndarray, numbers: np.ndarray, counts: np.ndarray | None) ->
 
 def _order(codes: np.ndarray, size: int, *before: np.ndarray) -> np.ndarray:
     """An order of rows of DEPTH codes below size, column by column, after the keys given."""
-    size = np.int64(size)
-    return np.lexsort((codes[:, 2] * size + codes[:, 3], codes[:, 0] * size + codes[:, 1], *before))
+    first, second, third, fourth = (codes[:, column].astype(np.int64) for column in range(DEPTH))
+    return np.lexsort((third * size + fourth, first * size + second, *before))
 
 
 def _deal(frequent: Broadcast, crowded: Broadcast, groups: int):
@@ -228,12 +231,10 @@ def _deal(frequent: Broadcast, crowded: Broadcast, groups: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for rows in _read(batches):
-            suffixes = _suffixes(rows, frequent.value)
-            if not len(suffixes):
+            codes, numbers = _suffixes(rows, frequent.value)
+            if not len(codes):
                 continue
-            group = (mix(_prefixes(suffixes, crowded.value)) % np.uint64(groups)).astype(np.int32)
-            codes, numbers = pd.factorize(np.concatenate([np.zeros(1, np.uint64), suffixes.ravel()]))
-            codes = codes[1:].reshape(suffixes.shape)
+            group = (mix(_prefixes(codes, numbers, crowded.value)) % np.uint64(groups)).astype(np.int32)
             order = _order(codes, len(numbers), group)
             codes, group = codes[order], group[order]
             new = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]).any(axis=1)])
@@ -270,8 +271,9 @@ def _count_nodes(crowded: Broadcast, least: int):
             counts.append(values[DEPTH])
             start += len(dictionary)
         codes, counts = np.concatenate(codes), np.concatenate(counts).astype(np.int64)
-        order = _order(codes.astype(np.int64), len(numbers))
+        order = _order(codes, len(numbers))
         codes, counts = codes[order], counts[order]
+        crowded_word = _among(numbers, crowded.value)
         new, found = np.zeros(len(codes), bool), []
         new[0] = True
         for length in range(1, DEPTH + 1):
@@ -279,7 +281,8 @@ def _count_nodes(crowded: Broadcast, least: int):
             starts = np.flatnonzero(new)
             sums = np.add.reduceat(counts, starts)
             if length > 1:
-                there = codes[starts, length - 1] > 0
+                often = (sums >= least) | crowded_word[codes[starts, :length]].all(axis=1)
+                there = often & (codes[starts, length - 1] > 0)
                 words, sums = numbers[codes[starts[there], :length]], sums[there]
                 own = phrase_numbers(words)
                 spread = _among(own, crowded.value)
