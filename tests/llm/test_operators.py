@@ -384,3 +384,34 @@ def test_pipeline_stages_keep_the_columns(spark):
         assert 0 < docs.count() <= rows, name
     tokens_ = corpus_pipeline.encode_texts(spark, docs, _tables())
     assert tokens_.where("not decodes").count() == 0
+
+
+def test_notices_equal_an_exact_scan():
+    """Notices with some words changed, in made-up text, against comparing every notice with every text."""
+    rng = random.Random(9)
+    grams = lambda text: {tuple(words[k : k + 5]) for words in [re.findall("[a-z0-9]+", text.lower())] for k in range(len(words) - 4)}
+    notices = {name: grams(text) for name, text in licences.NOTICES.items()}
+    telling = {name: set().union(*map(grams, parts)) for name, parts in licences.TELLING_PARTS.items()}
+    texts = []
+    for _ in range(400):
+        words = rng.choice(list(licences.NOTICES.values())).split()
+        words = [rng.choice(["other", "new"]) if rng.random() < rng.choice([0, 0.02, 0.05]) else word for word in words]
+        around = [" ".join(rng.choices(["some", "words", "of", "no", "licence"], k=rng.randint(0, 60))) for _ in range(2)]
+        texts.append(f"{around[0]} {' '.join(words)} {around[1]}")
+    index = licences.NoticeIndex(licences.NOTICES, licences.TELLING_PARTS)
+    found = {(text, index.names[notice]) for text, notice, _ in index.find(pa.array(texts), licences.LEAST_PERCENT)}
+    exact = {
+        (i, name) for i, text in enumerate(texts) for own in [grams(text)] for name, wanted in notices.items()
+        if 100 * len(wanted & own) >= licences.LEAST_PERCENT * len(wanted) and telling.get(name, set()) <= own
+    }
+    assert found <= exact
+    assert len(exact) > 200 and len(found) >= 0.99 * len(exact)
+
+
+def test_sources_come_near_their_targets(spark):
+    """Invented texts of 1 to 2000 words, most of them short, in three sources."""
+    rng = random.Random(2)
+    rows = [(i, "w " * int(2000 ** rng.random()), rng.choice("abc")) for i in range(1500)]
+    mixed = mixing.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken = mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert all(abs(row["taken"] / row["target"] - 1) < 0.01 for row in taken)

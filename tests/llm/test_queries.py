@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bankpulse.llm import packing, queries, tokens
 from tests.llm.test_operators import WORD, by_id, fold, made_up_texts
 from tests.llm.test_phrases import plain_collocations
@@ -123,3 +124,12 @@ def test_phrases_and_notices(spark, folder, texts):
     rows = [(text, ("de", "en", None)[i % 3]) for i, text in texts.items()]
     assert sorted(map(tuple, queries.set_phrases(spark, folder).collect())) == plain_collocations(rows, 2000, 30)
     assert queries.licence_notices(spark, folder).where(F.col("doc_id").isNull()).count() == 0
+
+
+def test_pipeline_keeps_one_of_equal_texts(spark, folder, texts):
+    """All stages over tables with nulls, blank and very long texts, and columns under clashing names."""
+    rows = corpus_pipeline.run(spark, folder).collect()
+    assert rows and all(row["decodes"] and row["n_tokens"] == len(row["token_ids"]) for row in rows)
+    kept = {row["doc_id"] for row in rows}
+    assert kept <= texts.keys()
+    assert len({fold(texts[i]) for i in kept}) == len(kept)
