@@ -110,7 +110,9 @@ class SummedReports:
     """The four daily reports as sums of what every batch adds, however late; no report is kept in state.
 
     With ``copies_within``, a transaction sent again within that time after its
-    first copy counts once.  Only the ids of that span are kept.
+    first copy counts once.  Only the ids of that span are kept, so a record is left out
+    when its broker time lies further than that behind the newest one read before: choose
+    a span longer than topic partitions can be apart.
     """
 
     spark: SparkSession
