@@ -154,6 +154,16 @@ def test_groups_of_long_near_copies_are_cut_by_their_ngrams(spark, monkeypatch):
     assert 2 <= max(most) <= 40
 
 
+def test_unrelated_texts_are_no_candidates(spark, monkeypatch):
+    """Invented texts that share a few words in a row with the next one, among millions of other n-grams."""
+    word = lambda start: F.concat(F.lit("w"), F.conv((F.col("id") * 960 + start).cast("string"), 10, 36))
+    texts = spark.range(12_000, numPartitions=8).select(F.col("id").alias("doc_id"), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(999)), word), " ").alias("text"))
+    compared = []
+    monkeypatch.setattr(shingles, "_links", lambda texts, members, *rest: compared.append(members.count()) or members.selectExpr("id a", "id b"))
+    assert shingles.near_copies(texts).where("doc_id = component_id").count() == 12_000
+    assert compared == [0]
+
+
 def test_components_over_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "TASK_LINKS", 40)
     links = [(i, i + 1) for i in range(100)] + [(i, i * 7 % 300 + 200) for i in range(200, 260)] + [(5, 5)]
