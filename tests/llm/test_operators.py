@@ -386,6 +386,20 @@ def test_quality_of_held_out_documents(spark, none):
     assert quality.fit_quality(docs, labels.where("false")).scores(pa.array(["word"])).tolist() == [pytest.approx(quality.SCORE_AT_THRESHOLD)]
 
 
+def test_quality_is_learned_from_every_label(spark):
+    """Made-up texts: long ones are good, short ones are bad."""
+    texts = spark.range(30_000).selectExpr("id doc_id", "repeat(concat('word', id % 7, ' '), if(id % 3 = 0, 40, 4)) text")
+    labels = texts.selectExpr("doc_id", "cast(doc_id % 3 = 0 as int) quality")
+    seen = []
+    fit = quality.LogisticRegression.fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality.LogisticRegression, "fit", lambda self, rows: seen.append(rows.count()) or fit(self, rows))
+        model = quality.fit_quality(texts, labels)
+    assert seen == [30_000]
+    good = quality.score_quality(texts, model).join(labels, "doc_id")
+    assert good.where("good != quality").count() == 0
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     docs = spark.read.parquet(f"{_tables()}/documents.parquet")
     rows = docs.count()
