@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankpulse.functions import timecols as tc
+from bankpulse.operators import models
 from bankpulse.operators.lookup import enrichable
 from bankpulse.plans import analytics
 from bankpulse.plans.context import Inputs
@@ -84,3 +85,10 @@ def test_segments_assign_nearest_centre(spark, odd):
     dist = np.stack([((z - c) ** 2).sum(axis=1) for _, c in centres.iterrows()], axis=1)
     nearest = centres.index.values[dist.argmin(axis=1)]
     assert (nearest == seg.segment.values).mean() > 0.9
+
+
+def test_profiles_are_found_once_for_all_steps_of_the_clustering(spark, sf001, monkeypatch):
+    stored, materialize = [], models.materialize
+    monkeypatch.setattr(models, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    assert models.spending_segments(Inputs(spark, sf001).enriched()).count() > 0
+    assert len(stored) == 1 and "log_volume" in stored[0]
