@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from bankpulse.llm import packing
-from bankpulse.llm.packing import Packer, WordTokens, default_tokenizer_file, pack_sequences, read_tokenizer
+from bankpulse.llm.packing import Packer, ShardIndex, WordTokens, default_tokenizer_file, pack_sequences, read_tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +77,16 @@ def test_neighbours_share_words_with_the_seed():
     assert sum(len(set(found)) == 1 for found in together.values()) >= 7
 
 
+def test_used_documents_take_no_more_time():
+    rng = np.random.default_rng(2)
+    documents = [rng.integers(0, 50, 30).astype(np.uint32) for _ in range(20)]
+    index, query, used = ShardIndex(documents, np.full(50, 1.0), 30.0), np.arange(0, 50, 3), np.arange(20) % 4 > 0
+    before = index.scores(query)
+    index.forget(used)
+    assert index.scores(query).tolist() == np.where(used, 0, before).tolist()
+    assert len(index.owner) == sum(len(set(words.tolist())) for words in documents[::4])
+
+
 def test_shards_carry_on_an_open_sequence():
     packer = Packer(np.full(300, 1.0), 10.0, size=32)
     for shard in range(5):
