@@ -2,7 +2,9 @@
 
 import pytest
 
+from bankpulse.functions.parsing import parse_transactions
 from bankpulse.plans import analytics, reports
+from bankpulse.sources.tables import Tables
 
 
 def plan_text(df):
@@ -32,3 +34,9 @@ def test_message_parsed_once(spark, sf01):
 def test_small_lookups_broadcast(spark, sf01):
     text = plan_text(reports.branch_daily_kpis(spark, sf01))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_times_given_as_text_are_not_asked_for_a_number(spark, sf01):
+    plan = parse_transactions(Tables(spark, sf01).messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.transaction_timestamp, StringType" in plan
+    assert "$.transaction_timestamp, LongType" not in plan
