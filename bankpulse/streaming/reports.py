@@ -18,7 +18,8 @@ from bankpulse.schemas import GRAINS, UNIFIED_REPORT_COLUMNS, Grain
 from bankpulse.streaming.changes import BatchFolders, start_batches
 from bankpulse.streaming.consumer import UNIFIED_SCHEMA, running_report_parts
 
-REPORT_KEYS = ["report", "entity_id", "attribute_1", "attribute_2", "start_time"]
+#: What tells report rows apart, and the texts that follow from the start time.
+REPORT_KEYS = ["report", "entity_id", "attribute_1", "attribute_2", "start_time", "end_time", "time_window"]
 
 #: Additive parts of the measures, as they are stored.
 PARTS = f"n_rows bigint, sum_amount {SUM_TYPE}, other_amount double, n_amounts bigint"

@@ -5,6 +5,9 @@ import pytest
 from bankpulse.functions.parsing import parse_transactions
 from bankpulse.plans import analytics, reports
 from bankpulse.sources.tables import Tables
+from bankpulse.streaming.changes import BatchFolders
+from bankpulse.streaming.consumer import UNIFIED_SCHEMA
+from bankpulse.streaming.reports import REPORT_KEYS
 
 
 def plan_text(df):
@@ -40,3 +43,10 @@ def test_times_given_as_text_are_not_asked_for_a_number(spark, sf01):
     plan = parse_transactions(Tables(spark, sf01).messages)._jdf.queryExecution().optimizedPlan().toString()
     assert "$.transaction_timestamp, StringType" in plan
     assert "$.transaction_timestamp, LongType" not in plan
+
+
+def test_newest_report_rows_are_found_without_sorting(spark, tmp_path):
+    table = BatchFolders(spark, str(tmp_path), UNIFIED_SCHEMA)
+    table.ensure()
+    text = plan_text(table.newest(REPORT_KEYS))
+    assert "HashAggregate" in text and "SortAggregate" not in text
