@@ -44,8 +44,13 @@ def land_raw_records(messages: DataFrame, path: str, checkpoint: str, available_
     return _trigger(writer, available_now, processing_time).start()
 
 
+def _classified(batch: DataFrame) -> DataFrame:
+    """The batch's records, parsed; only rejected ones keep their text, so that little is held between the two writes."""
+    return classify_messages(batch).withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text")))
+
+
 def _write_landing_batch(batch: DataFrame, batch_id: int, landed: str, quarantine: str) -> None:
-    classified = classify_messages(batch).persist()
+    classified = _classified(batch).persist()
     try:
         classified.where(F.col("reason").isNull()).select(
             *POSITION, *TRANSACTION_FIELDS, F.current_timestamp().alias("ingest_time")

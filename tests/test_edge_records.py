@@ -17,6 +17,7 @@ from bankpulse.plans.context import Inputs
 from bankpulse.schemas import CHANNEL
 from bankpulse.sources.dimensions import load_dimensions
 from bankpulse.sources.topic import read_topic_stream
+from bankpulse.streaming import landing
 from bankpulse.streaming.reports import WatermarkedKpiTable
 
 
@@ -32,6 +33,11 @@ def test_only_one_object_is_valid(spark):
     assert [row["reason"] for row in found] == [None] * len(good) + ["not_json_object"] * len(bad)
 
 
+def test_landing_holds_the_text_of_rejected_records_only(spark):
+    found = landing._classified(messages(spark, ['{"account_id":1}', "junk"])).orderBy("offset").collect()
+    assert [row["raw_text"] for row in found] == [None, "junk"]
+
+
 def test_time_text_may_not_end_in_a_line_break(spark):
     texts = [json.dumps({"transaction_timestamp": "2025-03-10T12:00:00Z" + end}) for end in ("", "\n")]
     found = classify_messages(messages(spark, texts)).orderBy("offset").collect()
